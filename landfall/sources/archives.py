@@ -24,6 +24,7 @@ import codecs
 import csv
 import hashlib
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -166,6 +167,11 @@ def extract_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     staged members exist from then on, and later jobs read the table instead
     of unpacking again.
     """
+    from pyspark import cloudpickle
+
+    # The executor code needs only the standard library and pyarrow; shipping
+    # this module by value spares executors an install of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = archives.sparkSession
     members_dir = f"{staging_dir.rstrip('/')}/members"
     fs, root = _filesystem(members_dir)
