@@ -228,3 +228,91 @@ def compensation_by_experience_job(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_distinct_respondents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_respondents(_responses(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables, registered as views under their
+# names, that state what the reports above return. ``[\t\n\x0B\f\r ]`` is the
+# whitespace class of the Spark (Java) pattern, spelled out for RE2.
+
+COHORT_PREDICATE_SQL = r"""regexp_matches(MainBranch, '(^|[\t\n\x0B\f\r ])(I used to be a developer|I am a developer)([\t\n\x0B\f\r ]|$)')
+    AND regexp_matches(Gender, '(^|[\t\n\x0B\f\r ])(Man|Woman)([\t\n\x0B\f\r ]|$)')"""
+
+NEWEST_POPULATION_SQL = f"""pop AS (
+  SELECT DISTINCT * FROM raw_responses
+  WHERE snapshot = (SELECT max(snapshot) FROM raw_responses)
+    AND {COHORT_PREDICATE_SQL}
+)"""
+
+
+def _items_sql(column: str) -> str:
+    return f"list_distinct(list_filter(string_split({column}, ';'), lambda x: x <> '' AND x <> 'NA'))"
+
+
+COHORT_BY_COUNTRY_SQL = f"""WITH {NEWEST_POPULATION_SQL}
+SELECT Country, count(*) AS rows, count(DISTINCT ResponseId) AS respondents FROM pop GROUP BY Country"""
+
+LANGUAGE_USAGE_COUNTS_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+items AS (SELECT DISTINCT ResponseId, language FROM (
+  SELECT ResponseId, unnest({_items_sql('LanguageHaveWorkedWith')}) AS language FROM pop))
+SELECT language, count(*) AS respondents,
+  count(*) / (SELECT count(DISTINCT ResponseId) FROM items) AS share
+FROM items GROUP BY language"""
+
+
+def _have_want_sql(have: str, want: str, item: str, with_both: bool) -> str:
+    both = (
+        f""",
+  count(DISTINCT CASE WHEN list_contains(h, {item}) AND list_contains(w, {item}) THEN ResponseId END) AS "both\""""
+        if with_both
+        else ""
+    )
+    return f"""WITH {NEWEST_POPULATION_SQL},
+per_row AS (SELECT ResponseId, coalesce({_items_sql(have)}, []) AS h, coalesce({_items_sql(want)}, []) AS w FROM pop),
+items AS (SELECT ResponseId, h, w, unnest(list_distinct(list_concat(h, w))) AS {item} FROM per_row)
+SELECT {item},
+  count(DISTINCT CASE WHEN list_contains(h, {item}) THEN ResponseId END) AS have,
+  count(DISTINCT CASE WHEN list_contains(w, {item}) THEN ResponseId END) AS want{both}
+FROM items GROUP BY {item}"""
+
+
+LANGUAGE_HAVE_WANT_OVERLAP_SQL = _have_want_sql("LanguageHaveWorkedWith", "LanguageWantToWorkWith", "language", True)
+DATABASE_USAGE_COUNTS_SQL = _have_want_sql("DatabaseHaveWorkedWith", "DatabaseWantToWorkWith", "database", False)
+
+DEVTYPE_COUNTS_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+items AS (SELECT DISTINCT ResponseId, dev_type FROM (
+  SELECT ResponseId, unnest({_items_sql('DevType')}) AS dev_type FROM pop))
+SELECT dev_type, count(*) AS respondents FROM items GROUP BY dev_type"""
+
+LANGUAGE_PAIR_COOCCURRENCE_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+numbered AS (SELECT row_number() OVER () AS row_id, * FROM pop),
+items AS (SELECT DISTINCT row_id, ResponseId, lang FROM (
+  SELECT row_id, ResponseId, unnest({_items_sql('LanguageHaveWorkedWith')}) AS lang FROM numbered)),
+pairs AS (
+  SELECT a.lang AS lang_a, b.lang AS lang_b, count(DISTINCT a.ResponseId) AS respondents
+  FROM items a JOIN items b ON a.row_id = b.row_id AND a.lang < b.lang
+  GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY respondents DESC, lang_a, lang_b) AS INTEGER) AS rank,
+  lang_a, lang_b, respondents
+FROM pairs ORDER BY rank LIMIT 50"""
+
+TOP_COUNTRIES_PER_SNAPSHOT_SQL = f"""WITH per AS (
+  SELECT snapshot, Country, count(DISTINCT ResponseId) AS respondents
+  FROM raw_responses WHERE Country IS NOT NULL AND {COHORT_PREDICATE_SQL}
+  GROUP BY snapshot, Country),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot ORDER BY respondents DESC, Country) AS INTEGER) AS rank FROM per)
+SELECT snapshot, rank, Country, respondents FROM ranked WHERE rank <= 3"""
+
+REMOTE_WORK_SHARE_BY_COUNTRY_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+agg AS (
+  SELECT Country,
+    count(*) FILTER (WHERE RemoteWork IS NOT NULL AND RemoteWork <> 'NA') AS answered,
+    count(*) FILTER (WHERE RemoteWork IS NOT NULL AND RemoteWork <> 'NA' AND RemoteWork = 'Fully remote') AS remote
+  FROM pop WHERE Country IS NOT NULL GROUP BY Country)
+SELECT Country, answered, remote, CASE WHEN answered > 0 THEN remote / answered END AS remote_share FROM agg"""
+
+COMPENSATION_BY_EXPERIENCE_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+vals AS (SELECT YearsCodePro,
+  CASE WHEN regexp_full_match(ConvertedCompYearly, '[0-9]+(\\.[0-9]+)?') THEN CAST(ConvertedCompYearly AS DOUBLE) END AS comp
+  FROM pop)
+SELECT YearsCodePro, count(comp) AS n, avg(comp) AS avg_comp FROM vals GROUP BY YearsCodePro"""

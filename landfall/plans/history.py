@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.cohort import in_cohort
 from landfall.operators.history import pair_sides, snapshot_pairs, state_changes
+from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.survey import ANSWER_COLUMNS
 from landfall.workspace import read_table
 
@@ -124,3 +125,66 @@ def snapshot_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_membership_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_membership_changes(_responses(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables that state what the reports return.
+
+_ALL = ", ".join(["ResponseId", "snapshot", *ANSWER_COLUMNS])
+_SNAPSHOT_PAIRS_SQL = """snaps AS (
+  SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS prev
+  FROM (SELECT DISTINCT snapshot FROM {table}))"""
+
+
+def _state_diff_sql(table: str, key: str, state: list[str], where: str, changed: str) -> str:
+    cols = ", ".join([key, *state])
+    return f"""WITH {_SNAPSHOT_PAIRS_SQL.format(table=table)},
+d AS (SELECT DISTINCT snapshot, {cols} FROM {table} WHERE {where}),
+cur AS (SELECT s.snapshot, {', '.join('d.' + c for c in [key, *state])} FROM d JOIN snaps s ON d.snapshot = s.snapshot WHERE s.prev IS NOT NULL),
+prv AS (SELECT s.snapshot, {', '.join('d.' + c for c in [key, *state])} FROM d JOIN snaps s ON d.snapshot = s.prev),
+diff AS (
+  SELECT snapshot, {key} FROM (SELECT * FROM cur EXCEPT SELECT * FROM prv)
+  UNION
+  SELECT snapshot, {key} FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur))
+SELECT f.snapshot, f.{key},
+  CASE WHEN p.{key} IS NULL THEN 'added' WHEN c.{key} IS NULL THEN 'removed' ELSE '{changed}' END AS change
+FROM diff f
+LEFT JOIN (SELECT DISTINCT snapshot, {key} FROM prv) p ON f.snapshot = p.snapshot AND f.{key} = p.{key}
+LEFT JOIN (SELECT DISTINCT snapshot, {key} FROM cur) c ON f.snapshot = c.snapshot AND f.{key} = c.{key}"""
+
+
+RESPONSE_SNAPSHOT_DIFF_SQL = _state_diff_sql("raw_responses", "ResponseId", ANSWER_COLUMNS, "TRUE", "changed")
+QUESTION_CATALOG_DIFF_SQL = _state_diff_sql("raw_questions", "qid", QUESTION_STATE, "qid IS NOT NULL", "reworded")
+
+LATEST_RESPONSE_VERSIONS_SQL = f"""SELECT DISTINCT {', '.join('r.' + c for c in ['ResponseId', 'snapshot', *ANSWER_COLUMNS])}
+FROM raw_responses r
+JOIN (SELECT ResponseId, max(snapshot) AS latest FROM raw_responses GROUP BY ResponseId) l
+  ON r.ResponseId = l.ResponseId AND r.snapshot = l.latest"""
+
+DUPLICATE_EXPORT_ROWS_SQL = f"""SELECT snapshot, ResponseId, count(*) AS copies FROM raw_responses
+GROUP BY {_ALL} HAVING count(*) >= 2"""
+
+RESUBMITTED_RESPONSE_IDS_SQL = f"""SELECT snapshot, ResponseId, count(*) AS versions, sum(n) AS rows FROM (
+  SELECT snapshot, ResponseId, count(*) AS n FROM raw_responses GROUP BY {_ALL})
+GROUP BY snapshot, ResponseId HAVING count(*) >= 2"""
+
+SNAPSHOT_GROWTH_SQL = f"""WITH {_SNAPSHOT_PAIRS_SQL.format(table='raw_responses')},
+ids AS (SELECT DISTINCT snapshot, ResponseId FROM raw_responses),
+firsts AS (SELECT min(snapshot) AS snapshot, ResponseId FROM ids GROUP BY ResponseId)
+SELECT s.snapshot,
+  (SELECT count(*) FROM raw_responses r WHERE r.snapshot = s.snapshot) AS rows,
+  (SELECT count(*) FROM ids i WHERE i.snapshot = s.snapshot) AS respondents,
+  (SELECT count(*) FROM firsts f WHERE f.snapshot = s.snapshot) AS new_respondents,
+  (SELECT count(*) FROM ids p WHERE p.snapshot = s.prev
+     AND NOT EXISTS (SELECT 1 FROM ids c WHERE c.snapshot = s.snapshot AND c.ResponseId = p.ResponseId)) AS dropped_respondents
+FROM snaps s"""
+
+COHORT_MEMBERSHIP_CHANGES_SQL = f"""WITH {_SNAPSHOT_PAIRS_SQL.format(table='raw_responses')},
+members AS (SELECT DISTINCT snapshot, ResponseId FROM raw_responses WHERE {COHORT_PREDICATE_SQL})
+SELECT s.snapshot,
+  (SELECT count(*) FROM members m WHERE m.snapshot = s.snapshot) AS cohort_size,
+  (SELECT count(*) FROM members m WHERE m.snapshot = s.snapshot
+     AND NOT EXISTS (SELECT 1 FROM members p WHERE p.snapshot = s.prev AND p.ResponseId = m.ResponseId)) AS entered,
+  (SELECT count(*) FROM members p WHERE p.snapshot = s.prev
+     AND NOT EXISTS (SELECT 1 FROM members m WHERE m.snapshot = s.snapshot AND m.ResponseId = p.ResponseId)) AS exited
+FROM snaps s WHERE s.prev IS NOT NULL"""

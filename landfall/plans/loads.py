@@ -23,9 +23,17 @@ from landfall.operators.cohort import cohort, exclude_values, newest_snapshot, s
 from landfall.operators.conflicts import skip_conflicts
 from landfall.operators.limits import TableContract, checked_render, enforce_lengths
 from landfall.operators.serial import with_serial_ids
+from landfall.plans.analytics import COHORT_PREDICATE_SQL
+from landfall.plans.staged import render_sql
 from landfall.sinks.csv import export_csv, read_text_table
 from landfall.sinks.tables import ParquetTable, question_table_schema, response_table_schema
-from landfall.survey import EXCLUDED_QUESTION_IDS, QUESTION_TABLE, QUESTION_TABLE_COLUMNS, RESPONSE_TABLE
+from landfall.survey import (
+    EXCLUDED_QUESTION_IDS,
+    QUESTION_TABLE,
+    QUESTION_TABLE_COLUMNS,
+    RESPONSE_TABLE,
+    RESPONSE_TABLE_COLUMNS,
+)
 from landfall.workspace import new_run_dir, read_table
 
 
@@ -272,3 +280,45 @@ def snapshot_history_backfill_job(spark: SparkSession, tables_dir: str) -> DataF
     contract, targets = _setup(spark, tables_dir)
     start = history_backfill(read_table(spark, tables_dir, "raw_responses"), targets.responses, contract)
     return appended_since(targets.responses, start).select("ResponseId", "snapshot", *contract.columns)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables that state what the loads leave in
+# their targets, for the loads whose output does not depend on id assignment.
+
+_EXCLUDED = ", ".join(f"'{q}'" for q in EXCLUDED_QUESTION_IDS)
+_NEWEST = "snapshot = (SELECT max(snapshot) FROM {t})"
+_SECOND = "snapshot = (SELECT max(snapshot) FROM {t} WHERE snapshot < (SELECT max(snapshot) FROM {t}))"
+
+STAGED_QUESTION_LOAD_SQL = f"""SELECT qname, question FROM raw_questions
+WHERE {_NEWEST.format(t='raw_questions')} AND qid IS NOT NULL AND qid NOT IN ({_EXCLUDED})"""
+
+OVERWRITE_QUESTION_TABLE_SQL = STAGED_QUESTION_LOAD_SQL
+
+
+def _enforced_sql(c: str) -> str:
+    n = (
+        "(SELECT max(max_length) FROM column_limits "
+        f"WHERE table_name = 'survey_responses' AND column_name = '{c}')"
+    )
+    return (
+        f"CASE WHEN length(rtrim({c}, ' ')) > {n} THEN error('value too long for {c}') "
+        f"WHEN length({c}) > {n} THEN substring({c}, 1, {n}) ELSE {c} END AS {c}"
+    )
+
+
+ENFORCE_LENGTH_LIMITS_SQL = f"""SELECT {', '.join(_enforced_sql(c) for c in RESPONSE_TABLE_COLUMNS)}
+FROM raw_responses WHERE {_NEWEST.format(t='raw_responses')} AND {COHORT_PREDICATE_SQL}"""
+
+_RENDERED = ", ".join(f"{render_sql(c)} AS {c}" for c in RESPONSE_TABLE_COLUMNS)
+
+APPEND_NAMED_COLUMNS_SQL = f"""SELECT snapshot, {_RENDERED} FROM raw_responses
+WHERE {_NEWEST.format(t='raw_responses')} AND {COHORT_PREDICATE_SQL}
+UNION ALL
+SELECT snapshot, {_RENDERED} FROM raw_responses
+WHERE {_SECOND.format(t='raw_responses')} AND {COHORT_PREDICATE_SQL}"""
+
+CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT {render_sql('snapshot')} AS snapshot, {_RENDERED} FROM raw_responses"
+
+NEWEST_COHORT_TEXT_SQL = f"""SELECT {_RENDERED} FROM raw_responses
+WHERE {_NEWEST.format(t='raw_responses')} AND {COHORT_PREDICATE_SQL}"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import contains_phrase, is_blank, render_text
 from landfall.operators.cohort import exclude_values, is_developer, has_gender_token
 from landfall.operators.limits import TableContract, length_violations, rendered_lengths
+from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.survey import (
     ANSWER_COLUMNS,
     DEVELOPER_PHRASES,
@@ -168,3 +169,84 @@ def column_length_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def length_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_length_violations(_responses(spark, tables_dir), _contract(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the staged tables that state what the jobs return.
+
+
+_WS = r"[\t\n\x0B\f\r ]"
+RENDER_SQL = "coalesce(regexp_replace(regexp_replace({c}, '^[\\x00-\\x20]+', ''), '[\\x00-\\x20]+$', ''), '')"
+
+
+def render_sql(column: str) -> str:
+    """DuckDB text of the load rendering: NULL as '', U+0000-U+0020 cut from both ends."""
+    return RENDER_SQL.format(c=column)
+
+
+_EXCLUDED = ", ".join(f"'{q}'" for q in EXCLUDED_QUESTION_IDS)
+
+EXCLUDE_QUESTION_IDS_SQL = f"""SELECT qid, snapshot, qname, question FROM raw_questions
+WHERE qid IS NOT NULL AND qid NOT IN ({_EXCLUDED})"""
+
+PROJECT_QUESTIONS_SQL = "SELECT qname, question FROM raw_questions"
+
+PROJECT_RESPONSE_COLUMNS_SQL = f"SELECT {', '.join(RESPONSE_TABLE_COLUMNS)} FROM raw_responses"
+
+DEVELOPER_PHRASE_FILTER_SQL = rf"""SELECT ResponseId, snapshot, MainBranch FROM raw_responses
+WHERE regexp_matches(MainBranch, '(^|{_WS})(I used to be a developer|I am a developer)({_WS}|$)')"""
+
+GENDER_TOKEN_FILTER_SQL = rf"""SELECT ResponseId, snapshot, Gender FROM raw_responses
+WHERE regexp_matches(Gender, '(^|{_WS})(Man|Woman)({_WS}|$)')"""
+
+PHRASE_MATCH_FLAG_SQL = rf"""SELECT DISTINCT 'MainBranch' AS column_name, MainBranch AS value,
+  regexp_matches(MainBranch, '(^|{_WS})(I used to be a developer|I am a developer)({_WS}|$)') AS matches
+FROM raw_responses WHERE MainBranch IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'Gender', Gender, regexp_matches(Gender, '(^|{_WS})(Man|Woman)({_WS}|$)')
+FROM raw_responses WHERE Gender IS NOT NULL"""
+
+RENDER_AS_TEXT_SQL = (
+    "SELECT ResponseId, snapshot, "
+    + ", ".join(f"{render_sql(c)} AS {c}" for c in RESPONSE_TABLE_COLUMNS)
+    + " FROM raw_responses"
+)
+
+COHORT_FILTER_FUNNEL_SQL = rf"""SELECT snapshot, count(*) AS rows,
+  count(*) FILTER (WHERE regexp_matches(MainBranch, '(^|{_WS})(I used to be a developer|I am a developer)({_WS}|$)')) AS developer_rows,
+  count(*) FILTER (WHERE {COHORT_PREDICATE_SQL}) AS cohort_rows
+FROM raw_responses GROUP BY snapshot"""
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT snapshot, '{c}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {c} = 'NA') AS na,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '[\\x00-\\x20]*')) AS blank
+FROM raw_responses GROUP BY snapshot"""
+    for c in ANSWER_COLUMNS
+)
+
+_LIMITS_SQL = """lim AS (
+  SELECT DISTINCT column_name, max_length FROM column_limits
+  WHERE table_name = 'survey_responses' AND ordinal > 0 AND max_length IS NOT NULL)"""
+
+_RENDERED_CELLS_SQL = "cells AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT ResponseId, snapshot, '{c}' AS column_name, {render_sql(c)} AS v FROM raw_responses"
+    for c in RESPONSE_TABLE_COLUMNS
+) + ")"
+
+COLUMN_LENGTH_PROFILE_SQL = f"""WITH {_LIMITS_SQL},
+{_RENDERED_CELLS_SQL}
+SELECT l.column_name, CAST(l.max_length AS INTEGER) AS max_length,
+  CAST(max(length(v)) AS INTEGER) AS longest,
+  count(*) FILTER (WHERE length(v) > l.max_length) AS over_limit,
+  count(DISTINCT CASE WHEN length(v) > l.max_length THEN v END) AS distinct_over
+FROM lim l JOIN cells c ON c.column_name = l.column_name
+GROUP BY l.column_name, l.max_length"""
+
+LENGTH_VIOLATIONS_SQL = f"""WITH {_LIMITS_SQL},
+{_RENDERED_CELLS_SQL}
+SELECT c.ResponseId, c.snapshot, c.column_name, CAST(length(v) AS INTEGER) AS length,
+  CAST(l.max_length AS INTEGER) AS max_length
+FROM lim l JOIN cells c ON c.column_name = l.column_name
+WHERE length(v) > l.max_length"""

@@ -75,3 +75,22 @@ def serial_id_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_duplicate_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_duplicate_loads(read_table(spark, tables_dir, "response_store"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the response store that state what the reports return.
+
+STORE_LOAD_SUMMARY_SQL = """SELECT snapshot, count(*) AS rows, count(DISTINCT ResponseId) AS respondents,
+  min(response_id) AS min_response_id, max(response_id) AS max_response_id
+FROM response_store GROUP BY snapshot"""
+
+SERIAL_ID_GAPS_SQL = """SELECT id + 1 AS gap_start, next_id - 1 AS gap_end FROM (
+  SELECT id, lead(id) OVER (ORDER BY id) AS next_id
+  FROM (SELECT DISTINCT response_id AS id FROM response_store WHERE response_id IS NOT NULL))
+WHERE next_id > id + 1"""
+
+STORE_DUPLICATE_LOADS_SQL = f"""SELECT ResponseId, count(*) AS copies,
+  count(DISTINCT ({', '.join(RESPONSE_TABLE_COLUMNS)})) AS versions,
+  min(response_id) AS first_response_id, max(response_id) AS last_response_id
+FROM response_store WHERE ResponseId IS NOT NULL
+GROUP BY ResponseId HAVING count(*) >= 2"""
