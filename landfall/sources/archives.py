@@ -27,6 +27,7 @@ import io
 import sys
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -129,7 +130,17 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                     "header": header,
                     "staged_file": final_name,
                 })
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, NotImplementedError, RuntimeError, EOFError, OSError) as exc:
+    except (
+        zipfile.BadZipFile,
+        zipfile.LargeZipFile,
+        zlib.error,
+        NotImplementedError,
+        RuntimeError,
+        EOFError,
+        ValueError,
+        OSError,
+    ) as exc:
+        # Truncated archives, bad checksums and damaged compressed streams.
         return [{**base, "archive_status": "corrupt", "error": f"{type(exc).__name__}: {exc}"}]
     return rows
 
