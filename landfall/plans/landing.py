@@ -109,7 +109,7 @@ def extract_archive_members_job(spark: SparkSession, tables_dir: str) -> DataFra
 def strict_utf8_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = ExtractedArchives(spark, landing_archives(spark, tables_dir)).manifest
     csv_members = manifest.where(
-        (F.col("archive_status") == "read") & F.lower(F.col("member")).endswith(".csv")
+        (F.col("archive_status") == "read") & F.col("member").endswith(".csv")
     )
     return csv_members.select("path", "member", F.col("valid_utf8").alias("valid"), "chars")
 

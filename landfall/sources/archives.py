@@ -88,8 +88,6 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
         handle = io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else data
         with zipfile.ZipFile(handle) as zf:
             for index, info in enumerate(zf.infolist()):
-                if info.is_dir():
-                    continue
                 digest = hashlib.sha256()
                 decoder = codecs.getincrementaldecoder("utf-8")("strict")
                 valid, chars, size = True, 0, 0
@@ -116,7 +114,7 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                         valid = False
                 fs.move(temp, final)
                 header = None
-                if valid and info.filename.lower().endswith(".csv"):
+                if valid and info.filename.endswith(".csv"):
                     header = _read_header(zf, info)
                 rows.append({
                     **base,
