@@ -31,7 +31,8 @@ def pair_sides(df: DataFrame, pairs: DataFrame) -> DataFrame:
     Output adds ``is_current`` and ``is_previous`` (0 or 1); ``snapshot`` is the
     later snapshot of the pair the row is compared in.
     """
-    current = df.join(pairs.select("snapshot"), "snapshot").select(
+    # One row per snapshot: broadcast, so no snapshot's rows meet in one task.
+    current = df.join(F.broadcast(pairs.select("snapshot")), "snapshot").select(
         "*", F.lit(1).alias("is_current"), F.lit(0).alias("is_previous")
     )
     shifted = (

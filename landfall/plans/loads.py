@@ -208,7 +208,10 @@ def overwrite_question_table_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def upsert_from_snapshot(store: DataFrame, cohort_rows: DataFrame, contract: TableContract, target: ParquetTable) -> None:
-    """Merge a cohort into a response table by ResponseId, written in one job.
+    """Merge a cohort into a response table by ResponseId, published as one new version.
+
+    ``store`` is the table's current content; ``target`` may be the same table,
+    since the merge is written as a new version while the old one is read.
 
     Per ResponseId the source row with the greatest rendered values wins (one
     aggregate, partially applied per task). Stored rows of that respondent
@@ -242,9 +245,9 @@ def upsert_store_from_snapshot_job(spark: SparkSession, tables_dir: str) -> Data
     contract = _contract(spark, tables_dir)
     store = read_table(spark, tables_dir, "response_store")
     rows = cohort(newest_snapshot(read_table(spark, tables_dir, "raw_responses")))
-    target = ParquetTable(spark, f"{new_run_dir(spark, 'upsert')}/{RESPONSE_TABLE}", response_table_schema(contract.columns))
-    upsert_from_snapshot(store, rows, contract, target)
-    return target.read()
+    targets = fresh_targets(spark, store, contract)
+    upsert_from_snapshot(targets.responses.read(), rows, contract, targets.responses)
+    return targets.responses.read()
 
 
 def history_backfill(responses: DataFrame, table: ParquetTable, contract: TableContract) -> int:
