@@ -4,6 +4,8 @@ from landfall.functions.text import (
     CONTROL_CHARS,
     answer_items,
     contains_phrase,
+    decode_utf8,
+    is_utf8,
     is_blank,
     java_quote,
     number_value,
@@ -13,7 +15,7 @@ from landfall.functions.text import (
 from landfall.functions.stamps import name_stamp, stamp_name, utc_wall_clock
 
 __all__ = [
-    "CONTROL_CHARS", "answer_items", "contains_phrase", "is_blank", "java_quote",
+    "CONTROL_CHARS", "answer_items", "contains_phrase", "decode_utf8", "is_utf8", "is_blank", "java_quote",
     "number_value", "phrase_pattern", "render_text", "name_stamp", "stamp_name",
     "utc_wall_clock",
 ]

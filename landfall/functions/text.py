@@ -70,3 +70,15 @@ def number_value(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(r"^[0-9]+(?:\.[0-9]+)?\z"), c.cast("double"))
+
+
+def decode_utf8(col: Column | str) -> Column:
+    """Binary to text as strict UTF-8: an invalid byte sequence fails the job."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.decode(c, "UTF-8")
+
+
+def is_utf8(col: Column | str) -> Column:
+    """Whether a binary value is well-formed UTF-8."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.is_valid_utf8(c.cast("string"))

@@ -28,12 +28,17 @@ def in_cohort() -> Column:
     return is_developer() & has_gender_token()
 
 
+def keep_matching(df: DataFrame, column: str, phrases: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` holds one of ``phrases`` as a whitespace-bounded run."""
+    return df.where(contains_phrase(column, phrases))
+
+
 def keep_developers(df: DataFrame, phrases: Sequence[str] = DEVELOPER_PHRASES) -> DataFrame:
-    return df.where(contains_phrase("MainBranch", phrases))
+    return keep_matching(df, "MainBranch", phrases)
 
 
 def keep_gender_tokens(df: DataFrame, tokens: Sequence[str] = GENDER_TOKENS) -> DataFrame:
-    return df.where(contains_phrase("Gender", tokens))
+    return keep_matching(df, "Gender", tokens)
 
 
 def cohort(df: DataFrame) -> DataFrame:

@@ -70,6 +70,17 @@ def extract_newest(spark: SparkSession, archives: DataFrame, path: str | None =
     return path, extracted
 
 
+def read_newest_member(spark: SparkSession, archives: DataFrame, member: str, columns: list[str]) -> DataFrame:
+    """One member of the newest archive as text columns bound by header name.
+
+    Fails clearly when the newest archive cannot be loaded; never falls back
+    to an older archive.
+    """
+    path, extracted = extract_newest(spark, archives)
+    files = member_files(extracted.catalogue, member)
+    return values_by_name(scan_members(spark, files), columns)
+
+
 def require_columns(header: list[str], names: list[str], path: str, member: str) -> None:
     absent = [n for n in names if n not in header]
     if absent:
@@ -235,8 +246,7 @@ def csv_schema_inference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, extracted = extract_newest(spark, landing_archives(spark, tables_dir))
-    return values_by_name(extracted.records(RESPONSE_MEMBER), RESPONSE_HEADER)
+    return read_newest_member(spark, landing_archives(spark, tables_dir), RESPONSE_MEMBER, RESPONSE_HEADER)
 
 
 def text_table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,17 @@ def csv_reader(spark: SparkSession):
     )
 
 
+def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
+    """Read CSV files in the export dialect, typed by ``schema`` or inferred from all values.
+
+    Several files are bound to one header by position; to bind each file by
+    its own header names, scan staged members with ``scan_members``.
+    """
+    reader = csv_reader(spark)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(paths)
+
+
 def archive_catalogue(manifest: DataFrame) -> DataFrame:
     """One row per archive: read status, both members' state, headers and staged files."""
     m = F.col("member")

@@ -109,3 +109,13 @@ def test_stamps_ignore_session_zone(spark, zone):
         assert ts.select(stamp_name("t")).first()[0] == "data_20241210021320.zip"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_strict_utf8(spark):
+    from landfall.functions.text import decode_utf8, is_utf8
+
+    df = spark.createDataFrame([(bytearray("é ok".encode()),), (bytearray(b"bad \xff"),)], "b binary")
+    assert [r[0] for r in df.select(is_utf8("b")).collect()] == [True, False]
+    assert df.limit(1).select(decode_utf8("b")).first()[0] == "é ok"
+    with pytest.raises(Exception, match="MALFORMED|Invalid"):
+        df.select(decode_utf8("b")).collect()
