@@ -186,6 +186,26 @@ def approx_distinct_respondents(responses: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def cohort_by_age_and_country(responses: DataFrame) -> DataFrame:
+    """Newest-cohort respondents per country and age bracket, with the bracket's share of its country.
+
+    The window runs over the aggregated rows, one per (country, bracket).
+    """
+    per = (
+        newest_population(responses)
+        .select("Country", "Age", "ResponseId")
+        .distinct()
+        .groupBy("Country", "Age")
+        .agg(F.count(F.lit(1)).alias("respondents"))
+    )
+    total = F.sum("respondents").over(Window.partitionBy("Country"))
+    return per.withColumn("share_of_country", F.col("respondents") / total)
+
+
+def cohort_by_age_and_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_by_age_and_country(_responses(spark, tables_dir))
+
+
 def cohort_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_by_country(_responses(spark, tables_dir))
 
@@ -316,3 +336,9 @@ vals AS (SELECT YearsCodePro,
   CASE WHEN regexp_full_match(ConvertedCompYearly, '[0-9]+(\\.[0-9]+)?') THEN CAST(ConvertedCompYearly AS DOUBLE) END AS comp
   FROM pop)
 SELECT YearsCodePro, count(comp) AS n, avg(comp) AS avg_comp FROM vals GROUP BY YearsCodePro"""
+
+COHORT_BY_AGE_AND_COUNTRY_SQL = f"""WITH {NEWEST_POPULATION_SQL},
+per AS (SELECT Country, Age, count(DISTINCT ResponseId) AS respondents FROM pop GROUP BY Country, Age)
+SELECT Country, Age, respondents,
+  respondents / sum(respondents) OVER (PARTITION BY Country) AS share_of_country
+FROM per"""

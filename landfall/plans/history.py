@@ -95,6 +95,44 @@ def cohort_membership_changes(responses: DataFrame) -> DataFrame:
     )
 
 
+def answer_edit_rates(responses: DataFrame, columns: list[str] = ANSWER_COLUMNS) -> DataFrame:
+    """How often respondents edit each answer between consecutive exports.
+
+    A respondent is compared when it has exactly one distinct row in both the
+    snapshot and the one before; an answer changed when the two values differ
+    (NULLs equal). Both sides hold one row per (snapshot, ResponseId), so the
+    join cannot gather a hot key.
+    """
+    rows = responses.select("snapshot", "ResponseId", *columns).distinct()
+    single = (
+        rows.groupBy("snapshot", "ResponseId")
+        .agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*columns)).alias("a"))
+        .where(F.col("n") == 1)
+        .select("snapshot", "ResponseId", "a")
+    )
+    pairs = snapshot_pairs(responses)
+    before = (
+        single.withColumnRenamed("snapshot", "previous")
+        .join(F.broadcast(pairs), "previous")
+        .select("snapshot", "ResponseId", F.col("a").alias("b"))
+    )
+    both = single.join(before, ["snapshot", "ResponseId"])
+    counts = both.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("compared"),
+        *[F.count_if(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).alias(f"c{i}") for i, c in enumerate(columns)],
+    )
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("changed")) for i, c in enumerate(columns)])
+    out = counts.select("snapshot", "compared", F.explode(entries).alias("e"))
+    return out.select(
+        "snapshot", "e.column_name", "compared", "e.changed",
+        (F.col("e.changed") / F.col("compared")).alias("change_rate"),
+    )
+
+
+def answer_edit_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_edit_rates(_responses(spark, tables_dir))
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_responses")
 
@@ -188,3 +226,20 @@ SELECT s.snapshot,
   (SELECT count(*) FROM members p WHERE p.snapshot = s.prev
      AND NOT EXISTS (SELECT 1 FROM members m WHERE m.snapshot = s.snapshot AND m.ResponseId = p.ResponseId)) AS exited
 FROM snaps s WHERE s.prev IS NOT NULL"""
+
+ANSWER_EDIT_RATES_SQL = f"""WITH {_SNAPSHOT_PAIRS_SQL.format(table='raw_responses')},
+d AS (SELECT DISTINCT {_ALL} FROM raw_responses),
+single AS (SELECT * FROM d WHERE (snapshot, ResponseId) IN (
+  SELECT (snapshot, ResponseId) FROM d GROUP BY snapshot, ResponseId HAVING count(*) = 1)),
+both_sides AS (
+  SELECT s.snapshot, {', '.join(f'cur.{c} AS a_{c}, prv.{c} AS b_{c}' for c in ANSWER_COLUMNS)}
+  FROM snaps s
+  JOIN single cur ON cur.snapshot = s.snapshot
+  JOIN single prv ON prv.snapshot = s.prev AND prv.ResponseId = cur.ResponseId)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT snapshot, '{c}' AS column_name, count(*) AS compared,
+  count(*) FILTER (WHERE a_{c} IS DISTINCT FROM b_{c}) AS changed,
+  count(*) FILTER (WHERE a_{c} IS DISTINCT FROM b_{c}) / count(*) AS change_rate
+FROM both_sides GROUP BY snapshot"""
+    for c in ANSWER_COLUMNS
+)

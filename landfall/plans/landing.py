@@ -137,6 +137,20 @@ def landing_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_validation(archives, ExtractedArchives(spark, archives))
 
 
+def unloaded_archives(archives: DataFrame, extracted: ExtractedArchives, store: DataFrame) -> DataFrame:
+    """Loadable archives whose snapshot the response table does not hold yet: the load lag."""
+    status = extracted.catalogue.select("path", archive_status(extracted.catalogue).alias("status"))
+    ok = archives.select("path", "modification_time").join(status.where(F.col("status") == "ok"), "path")
+    named = ok.select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("snapshot"), "modification_time")
+    loaded = store.select("snapshot").where(F.col("snapshot").isNotNull()).distinct()
+    return named.join(loaded, "snapshot", "left_anti").select("path", "snapshot", "modification_time")
+
+
+def unloaded_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    archives = landing_archives(spark, tables_dir)
+    return unloaded_archives(archives, ExtractedArchives(spark, archives), read_table(spark, tables_dir, "response_store"))
+
+
 # ---------------------------------------------------------------- member scans
 
 

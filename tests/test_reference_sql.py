@@ -15,6 +15,8 @@ CASES = [
     (analytics.top_countries_per_snapshot_job, analytics.TOP_COUNTRIES_PER_SNAPSHOT_SQL),
     (analytics.remote_work_share_by_country_job, analytics.REMOTE_WORK_SHARE_BY_COUNTRY_SQL),
     (analytics.compensation_by_experience_job, analytics.COMPENSATION_BY_EXPERIENCE_SQL),
+    (analytics.cohort_by_age_and_country_job, analytics.COHORT_BY_AGE_AND_COUNTRY_SQL),
+    (history.answer_edit_rates_job, history.ANSWER_EDIT_RATES_SQL),
     (staged.exclude_question_ids_job, staged.EXCLUDE_QUESTION_IDS_SQL),
     (staged.project_questions_job, staged.PROJECT_QUESTIONS_SQL),
     (staged.project_response_columns_job, staged.PROJECT_RESPONSE_COLUMNS_SQL),
