@@ -28,7 +28,7 @@ from landfall.survey import (
     RESPONSE_MEMBER,
     RESPONSE_TABLE_COLUMNS,
 )
-from landfall.workspace import new_run_dir, read_table
+from landfall.workspace import csv_piece_bytes, new_run_dir, read_table
 
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -37,10 +37,12 @@ DOUBLE_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 class ExtractedArchives:
     """Archives unpacked into one run's staging folder, with their catalogue."""
 
-    def __init__(self, spark: SparkSession, archives: DataFrame, purpose: str = "extract"):
+    def __init__(self, spark: SparkSession, archives: DataFrame, purpose: str = "extract", chunk_bytes: int | None = None):
         self.spark = spark
         self.run_dir = new_run_dir(spark, purpose)
-        self.manifest = extract_archives(archives, self.run_dir)
+        if chunk_bytes is None:
+            chunk_bytes = csv_piece_bytes(spark)
+        self.manifest = extract_archives(archives, self.run_dir, chunk_bytes)
         self.catalogue = archive_catalogue(self.manifest)
 
     def records(self, member: str, usable_only: bool = True) -> DataFrame:

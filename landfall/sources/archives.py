@@ -12,6 +12,11 @@ member for an archive that is empty or cannot be read. The manifest is written
 as a table under the staging folder; the staged members are then scanned with
 Spark's own CSV reader.
 
+With ``chunk_bytes`` set, the body of each CSV member is also cut into pieces
+of about that size at line breaks outside quoted fields, each prefixed with
+the header record, so Spark parses one large member in many tasks. Quote parity marks those breaks only in
+well-formed CSV, so cutting is opt-in; the whole member is staged as well.
+
 Staged names derive from a digest of the archive path and the member's index,
 never from the member name. A member is written under a hidden temporary name
 and renamed into place, so a retried or speculative task leaves one complete
@@ -49,6 +54,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("chars", T.LongType()),
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("staged_file", T.StringType()),
+    T.StructField("pieces", T.ArrayType(T.StringType())),
 ])
 
 
@@ -76,7 +82,92 @@ def _read_header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[str]:
         return next(csv.reader(text), [])
 
 
-def _extract_one(path: str, data, staging: str) -> list[dict]:
+class _BodySplitter:
+    """Cuts a CSV member's body into header-prefixed pieces at line breaks outside quotes.
+
+    Every piece starts with the member's header record, so the CSV reader
+    treats it exactly like the whole member (line-separator detection
+    included), and ends with a record's line break. Quote and line-break
+    bytes never occur inside multi-byte UTF-8 sequences, so the bytes can be
+    scanned directly.
+    """
+
+    def __init__(self, fs, root: str, name: str, limit: int):
+        self.fs, self.root, self.name, self.limit = fs, root, name, max(1, limit)
+        self.odd = False
+        self.in_header = True
+        self.header = bytearray()
+        self.out = None
+        self.temp = None
+        self.size = 0
+        self.pieces: list[str] = []
+
+    def _open(self) -> None:
+        final = f"{self.name}_{len(self.pieces):05d}"
+        self.temp = f"{self.root}/.{final}.{uuid.uuid4().hex}.tmp"
+        self.out = self.fs.open_output_stream(self.temp)
+        self.out.write(bytes(self.header))
+        self.pieces.append(final)
+        self.size = 0
+
+    def _close(self) -> None:
+        if self.out is not None:
+            self.out.close()
+            self.fs.move(self.temp, f"{self.root}/{self.pieces[-1]}")
+            self.out = None
+
+    def _emit(self, block: bytes, a: int, b: int) -> None:
+        if self.out is None:
+            self._open()
+        self.out.write(block[a:b])
+        self.size += b - a
+        if block.count(b'"', a, b) & 1:
+            self.odd = not self.odd
+
+    def _skip_header(self, block: bytes) -> int:
+        pos = 0
+        while self.in_header:
+            nl = block.find(b"\n", pos)
+            end = len(block) if nl < 0 else nl + 1
+            self.header += block[pos:end]
+            if block.count(b'"', pos, end) & 1:
+                self.odd = not self.odd
+            pos = end
+            if nl < 0:
+                return pos
+            if not self.odd:
+                self.in_header = False
+        return pos
+
+    def feed(self, block: bytes) -> None:
+        pos = self._skip_header(block) if self.in_header else 0
+        n = len(block)
+        while pos < n:
+            if self.out is None or self.size < self.limit:
+                room = self.limit - (self.size if self.out is not None else 0)
+                end = min(n, pos + max(room, 1))
+                self._emit(block, pos, end)
+                pos = end
+                continue
+            nl = block.find(b"\n", pos)
+            while nl >= 0:
+                outside = not (self.odd ^ bool(block.count(b'"', pos, nl) & 1))
+                self._emit(block, pos, nl + 1)
+                pos = nl + 1
+                if outside:
+                    self._close()
+                    break
+                nl = block.find(b"\n", pos)
+            else:
+                self._emit(block, pos, n)
+                pos = n
+
+    def finish(self) -> list[str]:
+        self._close()
+        return self.pieces
+
+
+def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None) -> list[dict]:
     """Manifest rows for one archive; ``data`` is bytes or a seekable file."""
     base = {"path": path}
     if data is None or (isinstance(data, (bytes, bytearray)) and len(data) == 0):
@@ -94,6 +185,9 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                 final_name = f"{key}_{index:05d}"
                 final = f"{root}/{final_name}"
                 temp = f"{root}/.{final_name}.{uuid.uuid4().hex}.tmp"
+                splitter = None
+                if chunk_bytes and info.filename.endswith(".csv"):
+                    splitter = _BodySplitter(fs, root, final_name, chunk_bytes)
                 with zf.open(info) as member, fs.open_output_stream(temp) as out:
                     while True:
                         block = member.read(BLOCK_BYTES)
@@ -102,6 +196,8 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                         size += len(block)
                         digest.update(block)
                         out.write(block)
+                        if splitter is not None:
+                            splitter.feed(block)
                         if valid:
                             try:
                                 chars += len(decoder.decode(block))
@@ -113,6 +209,7 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                     except UnicodeDecodeError:
                         valid = False
                 fs.move(temp, final)
+                pieces = splitter.finish() if splitter is not None else None
                 header = None
                 if valid and info.filename.endswith(".csv"):
                     header = _read_header(zf, info)
@@ -127,6 +224,7 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
                     "chars": chars if valid else None,
                     "header": header,
                     "staged_file": final_name,
+                    "pieces": pieces,
                 })
     except (
         zipfile.BadZipFile,
@@ -143,12 +241,13 @@ def _extract_one(path: str, data, staging: str) -> list[dict]:
     return rows
 
 
-def _extractor(staging: str, by_path: bool):
+def _extractor(staging: str, by_path: bool, chunk_bytes: int | None):
     schema = pa.schema([
         ("path", pa.string()), ("archive_status", pa.string()), ("error", pa.string()),
         ("member", pa.string()), ("member_index", pa.int32()), ("size", pa.int64()),
         ("sha256", pa.string()), ("valid_utf8", pa.bool_()), ("chars", pa.int64()),
         ("header", pa.list_(pa.string())), ("staged_file", pa.string()),
+        ("pieces", pa.list_(pa.string())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +259,15 @@ def _extractor(staging: str, by_path: bool):
                     fs, inner = _filesystem(path)
                     fs_cache.setdefault(id(fs), fs)
                     with fs.open_input_file(inner) as handle:
-                        rows = _extract_one(path, handle if handle.size() else None, staging)
+                        rows = _extract_one(path, handle if handle.size() else None, staging, chunk_bytes)
                 else:
-                    rows = _extract_one(path, batch.column("content")[i].as_py(), staging)
+                    rows = _extract_one(path, batch.column("content")[i].as_py(), staging, chunk_bytes)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return run
 
 
-def extract_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
+def extract_archives(archives: DataFrame, staging_dir: str, chunk_bytes: int | None = None) -> DataFrame:
     """Unpack every archive of ``archives`` into ``staging_dir`` and return the manifest.
 
     ``archives`` needs ``path`` and either ``content`` or paths that executors
@@ -191,10 +290,15 @@ def extract_archives(archives: DataFrame, staging_dir: str) -> DataFrame:
     if by_path:
         # Only paths travel through this shuffle; it spreads archives over tasks.
         source = source.repartition("path")
-    manifest = source.mapInArrow(_extractor(members_dir, by_path), MANIFEST_SCHEMA)
+    manifest = source.mapInArrow(_extractor(members_dir, by_path, chunk_bytes), MANIFEST_SCHEMA)
     out = f"{staging_dir.rstrip('/')}/manifest"
     manifest.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).withColumn("staged_path", F.concat(F.lit(members_dir + "/"), "staged_file"))
+    prefix = F.lit(members_dir + "/")
+    return (
+        spark.read.parquet(out)
+        .withColumn("staged_path", F.concat(prefix, "staged_file"))
+        .withColumn("piece_paths", F.transform("pieces", lambda p: F.concat(prefix, p)))
+    )
 
 
 def readable_members(manifest: DataFrame) -> DataFrame:

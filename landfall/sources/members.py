@@ -74,6 +74,8 @@ def archive_catalogue(manifest: DataFrame) -> DataFrame:
         of(RESPONSE_MEMBER, "header").alias("responses_header"),
         of(QUESTION_MEMBER, "staged_path").alias("questions_file"),
         of(RESPONSE_MEMBER, "staged_path").alias("responses_file"),
+        of(QUESTION_MEMBER, "piece_paths").alias("questions_pieces"),
+        of(RESPONSE_MEMBER, "piece_paths").alias("responses_pieces"),
     )
 
 
@@ -109,9 +111,12 @@ def is_usable() -> Column:
 
 @dataclass(frozen=True)
 class MemberFile:
+    """A staged member: the whole file, its header, and the body pieces when it was cut."""
+
     path: str
     staged_path: str
     header: list[str]
+    pieces: list[str] | None = None
 
 
 def member_files(catalogue: DataFrame, member: str, usable_only: bool = True) -> list[MemberFile]:
@@ -125,13 +130,18 @@ def member_files(catalogue: DataFrame, member: str, usable_only: bool = True) ->
         rows = rows.where(is_usable())
     rows = rows.where(F.col(f"{prefix}_file").isNotNull() & F.col(f"{prefix}_header").isNotNull())
     return [
-        MemberFile(r["path"], r[f"{prefix}_file"], list(r[f"{prefix}_header"]))
-        for r in rows.select("path", f"{prefix}_file", f"{prefix}_header").collect()
+        MemberFile(
+            r["path"],
+            r[f"{prefix}_file"],
+            list(r[f"{prefix}_header"]),
+            list(r[f"{prefix}_pieces"]) if r[f"{prefix}_pieces"] is not None else None,
+        )
+        for r in rows.select("path", f"{prefix}_file", f"{prefix}_header", f"{prefix}_pieces").collect()
     ]
 
 
 def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
-    """All records of the given staged members.
+    """All records of the given staged members, from their pieces where they were cut.
 
     Columns: path, header, width, fields (array of text by position), fields_read
     (the record's own field count) and the record's raw text when it is ragged.
@@ -148,11 +158,13 @@ def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
             [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
             + [T.StructField(CORRUPT, T.StringType())]
         )
+        # Whole members, or their header-prefixed pieces where they were cut.
+        paths = [p for f in group for p in (f.pieces if f.pieces is not None else [f.staged_path])]
         df = (
             csv_reader(spark)
             .schema(schema)
             .option("columnNameOfCorruptRecord", CORRUPT)
-            .csv([f.staged_path for f in group])
+            .csv(paths)
         )
         # Spark refuses scans that need only the corrupt-record column, so the
         # ragged marker is defined together with the first field.
@@ -170,7 +182,11 @@ def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
         records = records.unionByName(s)
     # One row per archive: a bounded lookup from staged file to archive and header.
     lookup = spark.createDataFrame(
-        [(f.staged_path.rsplit("/", 1)[-1], f.path, f.header) for f in files],
+        [
+            (p.rsplit("/", 1)[-1], f.path, f.header)
+            for f in files
+            for p in (f.pieces if f.pieces is not None else [f.staged_path])
+        ],
         "staged_file string, path string, header array<string>",
     )
     joined = records.join(F.broadcast(lookup), "staged_file")

@@ -29,3 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/landfall/{purpose}-{uuid.uuid4().hex}"
+
+
+PIECE_BYTES_CONF = "spark.landfall.csvPieceBytes"
+
+
+def csv_piece_bytes(spark: SparkSession) -> int | None:
+    """Size to cut CSV members into for parallel parsing, from the session; None keeps them whole.
+
+    Cutting relies on quote parity, which is sound for well-formed CSV only,
+    so it is off unless ``spark.landfall.csvPieceBytes`` is set.
+    """
+    value = spark.conf.get(PIECE_BYTES_CONF, None)
+    return int(value) if value else None

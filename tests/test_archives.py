@@ -202,3 +202,41 @@ def test_newest_archive_must_be_usable(spark):
     archives = survey_archives(landing, LANDING)
     with pytest.raises(UnusableArchiveError, match="corrupt"):
         L.extract_newest(spark, archives)
+
+
+def test_cut_members_scan_like_whole_ones(spark, extracted):
+    archives, whole = extracted
+    cut = L.ExtractedArchives(spark, archives, chunk_bytes=40)
+    pieces = [r["pieces"] for r in cut.manifest.where(F.col("member") == RESPONSE_MEMBER).collect() if r["pieces"]]
+    assert any(len(p) >= 3 for p in pieces)
+
+    def rows(ex):
+        return sorted(tuple(r) for r in L.values_by_name(ex.records(RESPONSE_MEMBER), RESPONSE_HEADER, ["path"]).collect())
+
+    assert rows(cut) == rows(whole)
+    assert sorted(tuple(r) for r in L.malformed_rows(cut).collect()) == sorted(tuple(r) for r in L.malformed_rows(whole).collect())
+    assert sorted(tuple(r) for r in L.member_row_counts(cut).collect()) == sorted(tuple(r) for r in L.member_row_counts(whole).collect())
+
+
+def test_pieces_reassemble_the_member(tmp_path):
+    from pyarrow import fs as pafs
+
+    from landfall.sources.archives import _BodySplitter
+
+    # Made-up member with quoted line breaks, doubled quotes and CRLF endings.
+    header = b'\xef\xbb\xbfa,"b\nc",d\r\n'
+    body = b"".join(
+        f'{i},"x\r\ny ""{i}"", z",{"w" * (i % 7)}\r\n'.encode() for i in range(200)
+    )
+    splitter = _BodySplitter(pafs.LocalFileSystem(), str(tmp_path), "m", 97)
+    data = header + body
+    for k in range(0, len(data), 13):
+        splitter.feed(data[k:k + 13])
+    names = splitter.finish()
+    parts = [(tmp_path / n).read_bytes() for n in names]
+    assert len(parts) > 10
+    assert all(part.startswith(header) for part in parts)
+    bodies = [part[len(header):] for part in parts]
+    assert b"".join(bodies) == body
+    for piece in bodies:
+        assert piece.endswith(b"\r\n") and piece.count(b'"') % 2 == 0
