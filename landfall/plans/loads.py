@@ -34,7 +34,7 @@ from landfall.survey import (
     RESPONSE_TABLE,
     RESPONSE_TABLE_COLUMNS,
 )
-from landfall.workspace import new_run_dir, read_table
+from landfall.workspace import new_run_dir, read_table, shared_dir
 
 
 @dataclass
@@ -266,7 +266,9 @@ def history_backfill(responses: DataFrame, table: ParquetTable, contract: TableC
     taken = table.read().select("ResponseId").where(F.col("ResponseId").isNotNull()).distinct()
     firsts = rows.join(first, ["ResponseId", "snapshot"], "left_semi").join(taken, "ResponseId", "left_anti")
     chosen = firsts.groupBy("ResponseId", "snapshot").agg(F.max(F.struct(*cols)).alias("v"))
-    plan = chosen.select("ResponseId", "snapshot", *[F.col(f"v.{c}").alias(c) for c in cols]).checkpoint(eager=True)
+    plan = chosen.select("ResponseId", "snapshot", *[F.col(f"v.{c}").alias(c) for c in cols])
+    shared_dir(plan.sparkSession)
+    plan = plan.checkpoint(eager=True)
     start = table.max_value("response_id")
     steps = [r["snapshot"] for r in plan.select("snapshot").distinct().orderBy("snapshot").collect()]
     for step in steps:

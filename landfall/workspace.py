@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Staged archive members, written tables and checkpoints go below it, so
-    every executor can read them and they outlive a lost executor.
+    every executor can read them and they outlive a lost executor. When the
+    setting is unset and Spark runs in local mode, where the driver's disk is
+    every executor's disk, a fresh temporary folder is named instead; on a
+    cluster an unset setting is an error.
     """
-    directory = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
+        directory = sc.getCheckpointDir()
     return directory.rstrip("/")
 
 
