@@ -17,6 +17,7 @@ from landfall.sources.members import (
     UnusableArchiveError,
     archive_catalogue,
     archive_status,
+    is_usable,
     member_files,
     scan_members,
     values_by_name,
@@ -157,16 +158,11 @@ def unloaded_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_row_counts(extracted: ExtractedArchives) -> DataFrame:
+    """CSV records after the header in both members of every usable archive."""
+    usable = extracted.catalogue.where(is_usable()).select("path")
     counts = []
     for member in (QUESTION_MEMBER, RESPONSE_MEMBER):
-        files = extracted.catalogue.where(
-            F.col("archive_status") == "read"
-        )
         recs = extracted.records(member).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
-        usable = files.where(
-            (F.col("has_questions") == 1) & (F.col("has_responses") == 1)
-            & F.col("questions_utf8") & F.col("responses_utf8")
-        ).select("path")
         counts.append(
             usable.join(recs, "path", "left").select(
                 "path", F.lit(member).alias("member"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
@@ -180,8 +176,6 @@ def member_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_drift(catalogue: DataFrame, expected: list[str] = RESPONSE_HEADER) -> DataFrame:
-    from landfall.sources.members import is_usable
-
     exp = F.array(*[F.lit(c) for c in expected])
     header = F.col("responses_header")
     present_in_file = F.filter(header, lambda x: F.array_contains(exp, x))
@@ -199,8 +193,6 @@ def header_drift_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_rows(extracted: ExtractedArchives) -> DataFrame:
-    from landfall.sources.members import is_usable
-
     recs = extracted.records(RESPONSE_MEMBER)
     per = recs.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
@@ -254,8 +246,6 @@ def infer_column_types(records: DataFrame, catalogue_headers: DataFrame) -> Data
 
 
 def csv_schema_inference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from landfall.sources.members import is_usable
-
     extracted = ExtractedArchives(spark, landing_archives(spark, tables_dir))
     headers = extracted.catalogue.where(is_usable()).select("path", F.col("responses_header").alias("header"))
     return infer_column_types(extracted.records(RESPONSE_MEMBER), headers)
