@@ -15,20 +15,32 @@ from landfall.functions.stamps import base_name, name_stamp
 from landfall.survey import ARCHIVE_PREFIX, ARCHIVE_SUFFIX
 
 
-def landing_from_directory(spark: SparkSession, directory: str, with_content: bool = False) -> DataFrame:
-    """List a landing directory, non-recursively, with Spark's binary-file source.
-
-    Without ``with_content`` only file metadata is read; extraction then opens
-    each archive on an executor by its path.
+def landing_from_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """List a landing directory, non-recursively: (path, modification_time, length).
+
+    Spark's binary-file source drops zero-byte files, which would hide an
+    empty newest archive and let an older one load, so the listing is taken
+    from the file system itself. It holds file metadata only, one row per file
+    directly in the directory; extraction opens each archive on an executor
+    by its path.
     """
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(directory)
-        .withColumnRenamed("modificationTime", "modification_time")
-    )
-    cols = ["path", "modification_time", "length"] + (["content"] if with_content else [])
-    return df.select(*cols)
+    import datetime as dt
+
+    from pyarrow import fs as pafs
+
+    from landfall.sources.archives import _filesystem
+
+    fs, root = _filesystem(directory)
+    prefix = directory.rstrip("/")
+    rows = []
+    for info in fs.get_file_info(pafs.FileSelector(root.rstrip("/") or "/", recursive=False)):
+        if info.type != pafs.FileType.File:
+            continue
+        mtime = info.mtime
+        if mtime is not None and mtime.tzinfo is None:
+            mtime = mtime.replace(tzinfo=dt.timezone.utc)
+        rows.append((f"{prefix}/{info.base_name}", mtime, int(info.size)))
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint")
 
 
 def _normalise(path: Column) -> Column:
