@@ -99,20 +99,11 @@ def language_pair_cooccurrence(responses: DataFrame, top: int = 50) -> DataFrame
     pop = newest_population(responses)
     items = F.array_sort(answer_items("LanguageHaveWorkedWith"))
     rows = pop.select("ResponseId", items.alias("items"))
-    pairs = rows.select(
-        "ResponseId",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda a, i: F.transform(
-                        F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("lang_a"), b.alias("lang_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    ).select("ResponseId", "p.lang_a", "p.lang_b")
+    # Each item pairs with the items after it in the sorted row; posexplode,
+    # slice and explode stay in generated code, unlike lambda functions.
+    firsts = rows.select("ResponseId", "items", F.posexplode("items").alias("i", "lang_a"))
+    rest = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
+    pairs = firsts.select("ResponseId", "lang_a", F.explode(rest).alias("lang_b"))
     counted = pairs.distinct().groupBy("lang_a", "lang_b").agg(F.count(F.lit(1)).alias("respondents"))
     best = counted.orderBy(F.desc("respondents"), "lang_a", "lang_b").limit(top)
     # The window runs over at most ``top`` rows left by the limit.
