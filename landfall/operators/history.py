@@ -44,24 +44,46 @@ def pair_sides(df: DataFrame, pairs: DataFrame) -> DataFrame:
     return current.unionByName(previous)
 
 
+def snapshot_order(df: DataFrame, column: str = "snapshot") -> DataFrame:
+    """(snapshot, previous, next) for every snapshot; one row per export."""
+    names = df.select(column).distinct()
+    w = Window.orderBy(column)
+    return names.select(
+        F.col(column).alias("snapshot"),
+        F.lag(column).over(w).alias("previous"),
+        F.lead(column).over(w).alias("next"),
+    )
+
+
 def state_changes(df: DataFrame, key: str, compared: list[str], first_change: str = "changed") -> DataFrame:
     """Keys whose set of distinct compared tuples differs from the previous snapshot.
 
     Returns (snapshot, key, change) with change 'added', 'removed' or ``first_change``.
+
+    Wide rows are shuffled once: each distinct (key, tuple) is grouped with
+    the set of snapshots holding it, which is bounded by the number of
+    exports. A tuple that is in a snapshot but not in the one before, or not
+    in the one after, marks its key as changed there. Presence of keys comes
+    from the narrow (snapshot, key) pairs.
     """
-    pairs = snapshot_pairs(df)
-    sides = pair_sides(df.select("snapshot", key, *compared), pairs)
-    per_tuple = sides.groupBy("snapshot", key, *compared).agg(
+    order = F.broadcast(snapshot_order(df))
+    tuples = df.groupBy(key, *compared).agg(F.collect_set("snapshot").alias("snaps"))
+    held = tuples.select(key, "snaps", F.explode("snaps").alias("snapshot")).join(order, "snapshot")
+    appeared = held.where(
+        F.col("previous").isNotNull() & ~F.array_contains("snaps", F.col("previous"))
+    ).select("snapshot", key)
+    vanished = held.where(
+        F.col("next").isNotNull() & ~F.array_contains("snaps", F.col("next"))
+    ).select(F.col("next").alias("snapshot"), key)
+    marked = appeared.unionByName(vanished).distinct()
+
+    ids = df.select("snapshot", key).distinct()
+    presence = pair_sides(ids, snapshot_pairs(df)).groupBy("snapshot", key).agg(
         F.max("is_current").alias("now"), F.max("is_previous").alias("before")
     )
-    per_key = per_tuple.groupBy("snapshot", key).agg(
-        F.max("now").alias("now"),
-        F.max("before").alias("before"),
-        F.max((F.col("now") != F.col("before")).cast("int")).alias("differs"),
-    )
     change = (
         F.when(F.col("before") == 0, F.lit("added"))
         .when(F.col("now") == 0, F.lit("removed"))
-        .when(F.col("differs") == 1, F.lit(first_change))
+        .otherwise(F.lit(first_change))
     )
-    return per_key.select("snapshot", key, change.alias("change")).where(F.col("change").isNotNull())
+    return marked.join(presence, ["snapshot", key]).select("snapshot", key, change.alias("change"))

@@ -58,7 +58,7 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _filesystem(uri: str):
+def filesystem(uri: str):
     """A pyarrow filesystem and the path inside it for a local path or URI."""
     from pyarrow import fs as pafs
 
@@ -172,7 +172,7 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None)
     base = {"path": path}
     if data is None or (isinstance(data, (bytes, bytearray)) and len(data) == 0):
         return [{**base, "archive_status": "empty", "error": "zero-byte file"}]
-    fs, root = _filesystem(staging)
+    fs, root = filesystem(staging)
     key = archive_key(path)
     rows = []
     try:
@@ -256,7 +256,7 @@ def _extractor(staging: str, by_path: bool, chunk_bytes: int | None):
             paths = batch.column("path").to_pylist()
             for i, path in enumerate(paths):
                 if by_path:
-                    fs, inner = _filesystem(path)
+                    fs, inner = filesystem(path)
                     fs_cache.setdefault(id(fs), fs)
                     with fs.open_input_file(inner) as handle:
                         rows = _extract_one(path, handle if handle.size() else None, staging, chunk_bytes)
@@ -282,7 +282,7 @@ def extract_archives(archives: DataFrame, staging_dir: str, chunk_bytes: int | N
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = archives.sparkSession
     members_dir = f"{staging_dir.rstrip('/')}/members"
-    fs, root = _filesystem(members_dir)
+    fs, root = filesystem(members_dir)
     fs.create_dir(root, recursive=True)
     by_path = "content" not in archives.columns
     cols = ["path"] if by_path else ["path", "content"]

@@ -28,9 +28,9 @@ def landing_from_directory(spark: SparkSession, directory: str) -> DataFrame:
 
     from pyarrow import fs as pafs
 
-    from landfall.sources.archives import _filesystem
+    from landfall.sources.archives import filesystem
 
-    fs, root = _filesystem(directory)
+    fs, root = filesystem(directory)
     prefix = directory.rstrip("/")
     rows = []
     for info in fs.get_file_info(pafs.FileSelector(root.rstrip("/") or "/", recursive=False)):
