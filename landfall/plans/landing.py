@@ -38,15 +38,25 @@ DOUBLE_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 class ExtractedArchives:
     """Archives unpacked into one run's staging folder, with their catalogue."""
 
-    def __init__(self, spark: SparkSession, archives: DataFrame, purpose: str = "extract", chunk_bytes: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        archives: DataFrame,
+        purpose: str = "extract",
+        chunk_bytes: int | None = None,
+        stage: bool = True,
+    ):
         self.spark = spark
         self.run_dir = new_run_dir(spark, purpose)
         if chunk_bytes is None:
             chunk_bytes = csv_piece_bytes(spark)
-        self.manifest = extract_archives(archives, self.run_dir, chunk_bytes)
+        self.staged = stage
+        self.manifest = extract_archives(archives, self.run_dir, chunk_bytes, stage)
         self.catalogue = archive_catalogue(self.manifest)
 
     def records(self, member: str, usable_only: bool = True) -> DataFrame:
+        if not self.staged:
+            raise ValueError("members were only checked, not staged; extract with stage=True to scan them")
         return scan_members(self.spark, member_files(self.catalogue, member, usable_only))
 
 
@@ -121,7 +131,7 @@ def extract_archive_members_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def strict_utf8_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    manifest = ExtractedArchives(spark, landing_archives(spark, tables_dir)).manifest
+    manifest = ExtractedArchives(spark, landing_archives(spark, tables_dir), "check", stage=False).manifest
     csv_members = manifest.where(
         (F.col("archive_status") == "read") & F.col("member").endswith(".csv")
     )
@@ -137,7 +147,7 @@ def landing_validation(archives: DataFrame, extracted: ExtractedArchives) -> Dat
 
 def landing_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = landing_archives(spark, tables_dir)
-    return landing_validation(archives, ExtractedArchives(spark, archives))
+    return landing_validation(archives, ExtractedArchives(spark, archives, "check", stage=False))
 
 
 def unloaded_archives(archives: DataFrame, extracted: ExtractedArchives, store: DataFrame) -> DataFrame:
@@ -151,7 +161,8 @@ def unloaded_archives(archives: DataFrame, extracted: ExtractedArchives, store:
 
 def unloaded_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = landing_archives(spark, tables_dir)
-    return unloaded_archives(archives, ExtractedArchives(spark, archives), read_table(spark, tables_dir, "response_store"))
+    checked = ExtractedArchives(spark, archives, "check", stage=False)
+    return unloaded_archives(archives, checked, read_table(spark, tables_dir, "response_store"))
 
 
 # ---------------------------------------------------------------- member scans
@@ -189,7 +200,7 @@ def header_drift(catalogue: DataFrame, expected: list[str] = RESPONSE_HEADER) ->
 
 
 def header_drift_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return header_drift(ExtractedArchives(spark, landing_archives(spark, tables_dir)).catalogue)
+    return header_drift(ExtractedArchives(spark, landing_archives(spark, tables_dir), "check", stage=False).catalogue)
 
 
 def malformed_rows(extracted: ExtractedArchives) -> DataFrame:

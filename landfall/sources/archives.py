@@ -167,7 +167,7 @@ class _BodySplitter:
         return self.pieces
 
 
-def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None) -> list[dict]:
+def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None, stage: bool = True) -> list[dict]:
     """Manifest rows for one archive; ``data`` is bytes or a seekable file."""
     base = {"path": path}
     if data is None or (isinstance(data, (bytes, bytearray)) and len(data) == 0):
@@ -186,16 +186,18 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None)
                 final = f"{root}/{final_name}"
                 temp = f"{root}/.{final_name}.{uuid.uuid4().hex}.tmp"
                 splitter = None
-                if chunk_bytes and info.filename.endswith(".csv"):
+                if stage and chunk_bytes and info.filename.endswith(".csv"):
                     splitter = _BodySplitter(fs, root, final_name, chunk_bytes)
-                with zf.open(info) as member, fs.open_output_stream(temp) as out:
+                out = fs.open_output_stream(temp) if stage else None
+                with zf.open(info) as member:
                     while True:
                         block = member.read(BLOCK_BYTES)
                         if not block:
                             break
                         size += len(block)
                         digest.update(block)
-                        out.write(block)
+                        if out is not None:
+                            out.write(block)
                         if splitter is not None:
                             splitter.feed(block)
                         if valid:
@@ -208,7 +210,9 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None)
                         chars += len(decoder.decode(b"", final=True))
                     except UnicodeDecodeError:
                         valid = False
-                fs.move(temp, final)
+                if out is not None:
+                    out.close()
+                    fs.move(temp, final)
                 pieces = splitter.finish() if splitter is not None else None
                 header = None
                 if valid and info.filename.endswith(".csv"):
@@ -223,7 +227,7 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None)
                     "valid_utf8": valid,
                     "chars": chars if valid else None,
                     "header": header,
-                    "staged_file": final_name,
+                    "staged_file": final_name if stage else None,
                     "pieces": pieces,
                 })
     except (
@@ -241,7 +245,7 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None)
     return rows
 
 
-def _extractor(staging: str, by_path: bool, chunk_bytes: int | None):
+def _extractor(staging: str, by_path: bool, chunk_bytes: int | None, stage: bool):
     schema = pa.schema([
         ("path", pa.string()), ("archive_status", pa.string()), ("error", pa.string()),
         ("member", pa.string()), ("member_index", pa.int32()), ("size", pa.int64()),
@@ -259,17 +263,23 @@ def _extractor(staging: str, by_path: bool, chunk_bytes: int | None):
                     fs, inner = filesystem(path)
                     fs_cache.setdefault(id(fs), fs)
                     with fs.open_input_file(inner) as handle:
-                        rows = _extract_one(path, handle if handle.size() else None, staging, chunk_bytes)
+                        rows = _extract_one(path, handle if handle.size() else None, staging, chunk_bytes, stage)
                 else:
-                    rows = _extract_one(path, batch.column("content")[i].as_py(), staging, chunk_bytes)
+                    rows = _extract_one(path, batch.column("content")[i].as_py(), staging, chunk_bytes, stage)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return run
 
 
-def extract_archives(archives: DataFrame, staging_dir: str, chunk_bytes: int | None = None) -> DataFrame:
+def extract_archives(
+    archives: DataFrame, staging_dir: str, chunk_bytes: int | None = None, stage: bool = True
+) -> DataFrame:
     """Unpack every archive of ``archives`` into ``staging_dir`` and return the manifest.
 
+    With ``stage`` false the members are only read and checked (digest,
+    checksum, UTF-8, header) and nothing but the manifest is written, which is
+    all a validation needs.
+
     ``archives`` needs ``path`` and either ``content`` or paths that executors
     can open. The manifest is written once, as a table, before it is returned:
     staged members exist from then on, and later jobs read the table instead
@@ -290,7 +300,7 @@ def extract_archives(archives: DataFrame, staging_dir: str, chunk_bytes: int | N
     if by_path:
         # Only paths travel through this shuffle; it spreads archives over tasks.
         source = source.repartition("path")
-    manifest = source.mapInArrow(_extractor(members_dir, by_path, chunk_bytes), MANIFEST_SCHEMA)
+    manifest = source.mapInArrow(_extractor(members_dir, by_path, chunk_bytes, stage), MANIFEST_SCHEMA)
     out = f"{staging_dir.rstrip('/')}/manifest"
     manifest.write.mode("errorifexists").parquet(out)
     prefix = F.lit(members_dir + "/")

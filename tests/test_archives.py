@@ -240,3 +240,17 @@ def test_pieces_reassemble_the_member(tmp_path):
     assert b"".join(bodies) == body
     for piece in bodies:
         assert piece.endswith(b"\r\n") and piece.count(b'"') % 2 == 0
+
+
+def test_check_only_extraction_agrees(spark, extracted):
+    archives, staged = extracted
+    checked = L.ExtractedArchives(spark, archives, "check", stage=False)
+    cols = ["path", "archive_status", "member", "size", "sha256", "valid_utf8", "chars", "header"]
+    assert sorted(map(tuple, checked.manifest.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, staged.manifest.select(*cols).collect()), key=repr
+    )
+    assert checked.manifest.where(F.col("staged_file").isNotNull()).count() == 0
+    got = {_name(r["path"]): r["status"] for r in L.landing_validation(archives, checked).collect()}
+    assert got == EXPECTED_STATUS
+    with pytest.raises(ValueError, match="not staged"):
+        checked.records(RESPONSE_MEMBER)
