@@ -298,11 +298,24 @@ def extract_archives(
     cols = ["path"] if by_path else ["path", "content"]
     source = archives.select(*cols)
     if by_path:
-        # Only paths travel through this shuffle; it spreads archives over tasks.
-        source = source.repartition("path")
+        # Only paths travel through this shuffle. Range partitioning with an
+        # explicit count puts about one archive in each task; adaptive
+        # execution would otherwise merge the tiny path-only shuffle into one.
+        source = source.repartitionByRange(max(1, source.count()), "path")
     manifest = source.mapInArrow(_extractor(members_dir, by_path, chunk_bytes, stage), MANIFEST_SCHEMA)
     out = f"{staging_dir.rstrip('/')}/manifest"
-    manifest.write.mode("errorifexists").parquet(out)
+    # One archive per Arrow batch, so a task holds at most one archive's bytes
+    # at a time; the setting is restored once the manifest is written.
+    batch_conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(batch_conf, None)
+    spark.conf.set(batch_conf, "1")
+    try:
+        manifest.write.mode("errorifexists").parquet(out)
+    finally:
+        if previous is None:
+            spark.conf.unset(batch_conf)
+        else:
+            spark.conf.set(batch_conf, previous)
     prefix = F.lit(members_dir + "/")
     return (
         spark.read.parquet(out)
