@@ -50,7 +50,7 @@ class TableContract:
         return [c for c in self.columns if c in self.limits]
 
 
-def rendered_lengths(df: DataFrame, contract: TableContract) -> Column:
+def rendered_lengths(contract: TableContract) -> Column:
     """Array of (column_name, rendered, length, max_length) for the limited columns."""
     return F.array(*[
         F.struct(
@@ -65,7 +65,7 @@ def rendered_lengths(df: DataFrame, contract: TableContract) -> Column:
 
 def length_violations(df: DataFrame, contract: TableContract, keep: list[str]) -> DataFrame:
     """One row per rendered value longer than its column's limit."""
-    checks = F.filter(rendered_lengths(df, contract), lambda s: s["length"] > s["max_length"])
+    checks = F.filter(rendered_lengths(contract), lambda s: s["length"] > s["max_length"])
     return df.select(*keep, F.explode(checks).alias("v")).select(
         *keep,
         F.col("v.column_name").alias("column_name"),
@@ -118,7 +118,3 @@ def enforce_lengths(df: DataFrame, contract: TableContract) -> DataFrame:
         else:
             out.append(F.col(c))
     return df.select(*out)
-
-
-def render_columns(df: DataFrame, columns: list[str]) -> list[Column]:
-    return [render_text(c).alias(c) for c in columns]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.archives import extract_archives, readable_members
+from landfall.sources.archives import extract_archives, readable_members, unreadable_archives
 from landfall.sources.landing import (
     newest_archive,
     newest_archive_by_stamp,
@@ -31,6 +33,8 @@ from landfall.survey import (
 )
 from landfall.workspace import csv_piece_bytes, new_run_dir, read_table
 
+log = logging.getLogger(__name__)
+
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -127,7 +131,11 @@ def out_of_order_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def extract_archive_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readable_members(ExtractedArchives(spark, landing_archives(spark, tables_dir)).manifest)
+    """Members of every readable archive, staged in shared storage; unreadable ones are logged."""
+    manifest = ExtractedArchives(spark, landing_archives(spark, tables_dir)).manifest
+    for row in unreadable_archives(manifest).collect():
+        log.warning("archive %s is unreadable (%s): %s", row["path"], row["archive_status"], row["error"])
+    return readable_members(manifest)
 
 
 def strict_utf8_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def column_null_profile(responses: DataFrame, columns: list[str] = ANSWER_COLUMN
 
 
 def column_length_profile(responses: DataFrame, contract: TableContract) -> DataFrame:
-    entries = responses.select(F.explode(rendered_lengths(responses, contract)).alias("e")).select("e.*")
+    entries = responses.select(F.explode(rendered_lengths(contract)).alias("e")).select("e.*")
     over = F.col("length") > F.col("max_length")
     return entries.groupBy("column_name", "max_length").agg(
         F.max("length").cast("int").alias("longest"),
