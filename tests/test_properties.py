@@ -37,3 +37,34 @@ def test_render_agrees_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(render_text("v")).collect()]
     assert got == ["" if v is None else v.strip(CONTROL_CHARS) for v in values]
+
+
+ROWS = st.lists(
+    st.tuples(st.sampled_from(["s1", "s2", "s3", "s4"]), st.integers(1, 4), st.sampled_from([None, "a", "b"]),
+              st.sampled_from([None, "x"])),
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows=ROWS)
+def test_state_changes_agree_with_python(spark, rows):
+    from landfall.operators.history import state_changes
+
+    df = spark.createDataFrame(rows, "snapshot string, k long, v string, w string")
+    got = sorted(tuple(r) for r in state_changes(df, "k", ["v", "w"]).collect())
+    snaps = sorted({r[0] for r in rows})
+    state = {}
+    for s, k, v, w in rows:
+        state.setdefault((s, k), set()).add((v, w))
+    expected = []
+    for prev, cur in zip(snaps, snaps[1:]):
+        for k in sorted({k for (s, k) in state if s in (prev, cur)}):
+            before, now = state.get((prev, k)), state.get((cur, k))
+            if before is None:
+                expected.append((cur, k, "added"))
+            elif now is None:
+                expected.append((cur, k, "removed"))
+            elif before != now:
+                expected.append((cur, k, "changed"))
+    assert got == sorted(expected)
