@@ -254,3 +254,11 @@ def test_check_only_extraction_agrees(spark, extracted):
     assert got == EXPECTED_STATUS
     with pytest.raises(ValueError, match="not staged"):
         checked.records(RESPONSE_MEMBER)
+
+
+def test_unloaded_archives(spark, extracted):
+    archives, ex = extracted
+    # Made-up store that already holds one of the loadable archives.
+    store = spark.createDataFrame([("data_20240101000000.zip",), (None,)], "snapshot string")
+    got = sorted(_name(r["path"]) for r in L.unloaded_archives(archives, ex, store).collect())
+    assert got == sorted(n for n, s in EXPECTED_STATUS.items() if s == "ok" and n != "data_20240101000000.zip")
