@@ -136,3 +136,31 @@ def test_question_catalog_load_matches_python(spark, tables):
                    if cell(r.get("qid")) is not None and r["qid"] not in excluded)
     got = Counter(tuple(r) for r in survey_load.question_catalog_load_job(spark, tables).collect())
     assert got == want
+
+
+def test_all_archive_scans_match_python(spark, tables):
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""SELECT path, content FROM read_parquet('{tables}/landing_files.parquet')
+            WHERE path LIKE '/data/survey_bucket/data\\_%.zip' ESCAPE '\\' AND path NOT LIKE '/data/survey_bucket/%/%'"""
+    ).fetchall()
+    want, counts, ragged = Counter(), {}, {}
+    for path, content in rows:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                members = {n: zf.read(n) for n in zf.namelist()}
+            texts = {n: members[n].decode("utf-8-sig") for n in ("survey_results_schema.csv", RESPONSE_MEMBER)}
+        except (zipfile.BadZipFile, KeyError, UnicodeDecodeError, ValueError):
+            continue
+        for name, text in texts.items():
+            records = [r for r in csv.reader(io.StringIO(text, newline="")) if r != []]
+            header, body = records[0], records[1:]
+            counts[(path, name)] = len(body)
+            if name == RESPONSE_MEMBER:
+                ragged[path] = (len(body), sum(len(r) < len(header) for r in body), sum(len(r) > len(header) for r in body))
+                for r in body:
+                    rec = dict(zip(header, r))
+                    want[(path, *[None if rec.get(c) in (None, "") else rec[c].replace("\r\n", "\n") for c in RESPONSE_HEADER])] += 1
+    assert Counter(tuple(r) for r in landing.archive_response_scan_job(spark, tables).collect()) == want
+    assert {(r["path"], r["member"]): r["records"] for r in landing.member_row_counts_job(spark, tables).collect()} == counts
+    assert {r["path"]: tuple(r)[1:] for r in landing.malformed_row_report_job(spark, tables).collect()} == ragged
