@@ -70,3 +70,14 @@ def test_serial_id_gaps_across_buckets(spark):
         if b > a + 1:
             expected.append((a + 1, b - 1))
     assert got == expected
+
+
+def test_one_per_key_is_deterministic(spark):
+    from landfall.operators.conflicts import one_per_key
+
+    rows = [(1, "b", 2), (1, "a", 9), (1, "c", 1), (2, None, 5), (2, "z", 0)]
+    df = spark.createDataFrame(rows, "k long, v string, n int")
+    for parts in (1, 3, 5):
+        got = sorted(tuple(r) for r in one_per_key(df.repartition(parts), ["k"]).collect())
+        assert got == [(1, "a", 9), (2, None, 5)]
+    assert sorted(tuple(r) for r in one_per_key(df, ["k"], prefer=["n"]).collect()) == [(1, "c", 1), (2, "z", 0)]
