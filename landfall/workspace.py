@@ -22,7 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     every executor's disk, a fresh temporary folder is named instead; on a
     cluster an unset setting is an error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions expose no SparkContext; the setting must be named.
+        directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory:
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        return directory.rstrip("/")
     directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         if not sc.master.startswith("local"):
