@@ -14,12 +14,32 @@ from landfall.workspace import read_table
 QUESTION_STATE = ["qname", "question", "force_resp", "type", "selector"]
 
 
-def response_snapshot_diff(responses: DataFrame) -> DataFrame:
-    return state_changes(responses, "ResponseId", ANSWER_COLUMNS)
+def last_two_snapshots(df: DataFrame) -> DataFrame:
+    """Rows of the newest snapshot and the one before it, nothing else.
+
+    Both names are scalar subqueries, so a table partitioned by snapshot is
+    read for those two partitions only.
+    """
+    latest = df.select(F.max("snapshot")).scalar()
+    before = df.where(F.col("snapshot") < latest).select(F.max("snapshot")).scalar()
+    return df.where((F.col("snapshot") == latest) | (F.col("snapshot") == before))
+
+
+def response_snapshot_diff(responses: DataFrame, newest_only: bool = False) -> DataFrame:
+    """Respondents added, removed or changed between consecutive exports.
+
+    With ``newest_only`` only the newest export is compared with the one
+    before, the daily increment, reading just those two snapshots.
+    """
+    rows = last_two_snapshots(responses) if newest_only else responses
+    return state_changes(rows, "ResponseId", ANSWER_COLUMNS)
 
 
-def question_catalog_diff(questions: DataFrame) -> DataFrame:
-    return state_changes(questions.where(F.col("qid").isNotNull()), "qid", QUESTION_STATE, "reworded")
+def question_catalog_diff(questions: DataFrame, newest_only: bool = False) -> DataFrame:
+    """Questions added, removed or reworded between consecutive catalogues."""
+    rows = questions.where(F.col("qid").isNotNull())
+    rows = last_two_snapshots(rows) if newest_only else rows
+    return state_changes(rows, "qid", QUESTION_STATE, "reworded")
 
 
 def latest_response_versions(responses: DataFrame) -> DataFrame:

@@ -81,3 +81,15 @@ def test_one_per_key_is_deterministic(spark):
         got = sorted(tuple(r) for r in one_per_key(df.repartition(parts), ["k"]).collect())
         assert got == [(1, "a", 9), (2, None, 5)]
     assert sorted(tuple(r) for r in one_per_key(df, ["k"], prefer=["n"]).collect()) == [(1, "c", 1), (2, "z", 0)]
+
+
+def test_newest_only_diff_equals_the_newest_slice(spark, data_dir):
+    from landfall.plans.history import question_catalog_diff, response_snapshot_diff
+    from landfall.workspace import read_table
+
+    tables = f"{data_dir}/odd"
+    for table, fn in (("raw_responses", response_snapshot_diff), ("raw_questions", question_catalog_diff)):
+        df = read_table(spark, tables, table)
+        newest = df.select(F.max("snapshot")).first()[0]
+        full = sorted(tuple(r) for r in fn(df).where(F.col("snapshot") == newest).collect())
+        assert full and sorted(tuple(r) for r in fn(df, newest_only=True).collect()) == full
