@@ -80,6 +80,7 @@ def stage_responses(
     contract: TableContract,
     keys: list[str] | None = None,
     check_limits: bool = True,
+    order_by: list[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """Render, check and number a batch without writing it.
 
@@ -87,8 +88,9 @@ def stage_responses(
     snapshot. Values are rendered as text and, with ``check_limits``, checked
     against the contract while the batch is checkpointed, so an over-long
     value fails here, before anything is written. With ``keys``, rows whose
-    key is in the table or earlier in the batch are skipped. Returns the
-    staged rows and the greatest id before them.
+    key is in the table or earlier in the batch are skipped. With
+    ``order_by`` the ids follow that ordering. Returns the staged rows and the
+    greatest id before them.
     """
     carried = [c for c in ("ResponseId", "snapshot") if c in batch.columns]
     render = checked_render(contract) if check_limits else [render_text(c).alias(c) for c in contract.columns]
@@ -96,7 +98,7 @@ def stage_responses(
     if keys:
         text = skip_conflicts(text, table.read(), keys)
     start = table.max_value("response_id")
-    return with_serial_ids(text, "response_id", start), start
+    return with_serial_ids(text, "response_id", start, order_by), start
 
 
 def append_responses(
@@ -105,9 +107,10 @@ def append_responses(
     contract: TableContract,
     keys: list[str] | None = None,
     check_limits: bool = True,
+    order_by: list[str] | None = None,
 ) -> int:
     """Stage a batch and append it in one job; returns the greatest id before it."""
-    staged, start = stage_responses(table, batch, contract, keys, check_limits)
+    staged, start = stage_responses(table, batch, contract, keys, check_limits, order_by)
     table.append(staged)
     return start
 

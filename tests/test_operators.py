@@ -93,3 +93,10 @@ def test_newest_only_diff_equals_the_newest_slice(spark, data_dir):
         newest = df.select(F.max("snapshot")).first()[0]
         full = sorted(tuple(r) for r in fn(df).where(F.col("snapshot") == newest).collect())
         assert full and sorted(tuple(r) for r in fn(df, newest_only=True).collect()) == full
+
+
+def test_serial_ids_follow_an_ordering(spark):
+    df = spark.createDataFrame([(i * 7 % 101, f"v{i}") for i in range(101)], "k int, v string").repartition(5)
+    rows = with_serial_ids(df, "rid", 1000, order_by=["k"]).collect()
+    by_key = sorted((r["k"], r["rid"]) for r in rows)
+    assert [rid for _, rid in by_key] == list(range(1001, 1102))
