@@ -85,14 +85,15 @@ def stage_responses(
     """Render, check and number a batch without writing it.
 
     ``batch`` carries the contract's columns and optionally ResponseId and
-    snapshot. Values are rendered as text and, with ``check_limits``, checked
+    snapshot, which are kept where the target declares them. Values are rendered as text and, with ``check_limits``, checked
     against the contract while the batch is checkpointed, so an over-long
     value fails here, before anything is written. With ``keys``, rows whose
     key is in the table or earlier in the batch are skipped. With
     ``order_by`` the ids follow that ordering. Returns the staged rows and the
     greatest id before them.
     """
-    carried = [c for c in ("ResponseId", "snapshot") if c in batch.columns]
+    declared = table.schema.fieldNames()
+    carried = [c for c in ("ResponseId", "snapshot") if c in batch.columns and c in declared]
     render = checked_render(contract) if check_limits else [render_text(c).alias(c) for c in contract.columns]
     text = batch.select(*carried, *render)
     if keys:
