@@ -3,13 +3,16 @@
     python -m landfall run cohort_by_country /warehouse/survey --output /reports/cohort_by_country
     python -m landfall load /data/survey_bucket --tables /warehouse/targets
     python -m landfall refresh /data/survey_bucket --tables /warehouse/targets --checkpoint /chk/refresh
+    python -m landfall load /data/survey_bucket --jdbc-url jdbc:postgresql://db/survey --jdbc-properties db.properties
 
 ``run`` executes one job over a folder of staged tables and writes its result
 as Parquet (or shows it). ``load`` replaces the question table and appends the
 developer cohort of the newest archive of a landing folder. ``refresh`` does
 the same for every archive that landed since its last run, tracked in its
 checkpoint, and does nothing when none did. Both keep the two tables under
-``--tables`` as versioned Parquet folders.
+``--tables`` as versioned Parquet folders, or, with ``--jdbc-url``, in a
+database, the connection settings (user, password, ...) read from a
+``key=value`` properties file; there the database assigns the serial ids.
 """
 
 from __future__ import annotations
@@ -44,6 +47,31 @@ def targets_in(spark: SparkSession, folder: str, contract: TableContract) -> Tar
     )
 
 
+def read_properties(path: str | None) -> dict[str, str]:
+    """``key=value`` lines; blank lines and lines starting with '#' are skipped."""
+    if not path:
+        return {}
+    props = {}
+    with open(path, encoding="utf-8") as f:
+        for line in f:
+            line = line.strip()
+            if line and not line.startswith("#") and "=" in line:
+                key, value = line.split("=", 1)
+                props[key.strip()] = value.strip()
+    return props
+
+
+def jdbc_targets(spark: SparkSession, url: str, properties: dict[str, str], contract: TableContract,
+                 with_source: bool) -> Targets:
+    from landfall.sinks.jdbc import JdbcTable
+
+    return Targets(
+        JdbcTable(spark, url, QUESTION_TABLE, question_table_schema(), properties),
+        JdbcTable(spark, url, RESPONSE_TABLE, response_table_schema(contract.columns, with_source), properties,
+                  assigns_ids="response_id"),
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="landfall")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,7 +82,12 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("load", "refresh"):
         p = sub.add_parser(name)
         p.add_argument("landing_dir")
-        p.add_argument("--tables", required=True, help="folder of the question and response tables")
+        where = p.add_mutually_exclusive_group(required=True)
+        where.add_argument("--tables", help="folder of the question and response tables")
+        where.add_argument("--jdbc-url", help="load a database instead, e.g. jdbc:postgresql://host/db")
+        p.add_argument("--jdbc-properties", help="key=value file with user, password and driver settings")
+        p.add_argument("--plain-ddl", action="store_true",
+                       help="the response table has no ResponseId and snapshot columns (load only)")
         if name == "refresh":
             p.add_argument("--checkpoint", required=True, help="the refresh's progress, on shared storage")
     args = parser.parse_args(argv)
@@ -70,7 +103,13 @@ def main(argv: list[str] | None = None) -> None:
     from landfall.sources.landing import landing_from_directory, survey_archives
 
     contract = TableContract.responses()
-    targets = targets_in(spark, args.tables, contract)
+    if args.jdbc_url:
+        if args.command == "refresh" and args.plain_ddl:
+            parser.error("refresh needs the ResponseId and snapshot columns to skip replayed archives")
+        targets = jdbc_targets(spark, args.jdbc_url, read_properties(args.jdbc_properties), contract,
+                               with_source=not args.plain_ddl)
+    else:
+        targets = targets_in(spark, args.tables, contract)
     if args.command == "load":
         archives = survey_archives(landing_from_directory(spark, args.landing_dir), args.landing_dir)
         for table, rows, snapshot in survey_load.load_survey(spark, archives, targets, contract):

@@ -39,3 +39,16 @@ def test_load_then_refresh_into_tables(spark):
     main(["refresh", landing, "--tables", tables, "--checkpoint", os.path.join(tables, "_refresh")])
     assert targets.responses.read().count() == 2
     assert targets.questions.read().count() == 1
+
+
+def test_properties_file_and_jdbc_targets(spark, tmp_path):
+    from landfall.cli import jdbc_targets, read_properties
+
+    path = tmp_path / "db.properties"
+    # Made-up connection settings.
+    path.write_text("# made up\nuser = loader\npassword=not-a-real-secret\n\n")
+    props = read_properties(str(path))
+    assert props == {"user": "loader", "password": "not-a-real-secret"}
+    targets = jdbc_targets(spark, "jdbc:postgresql://db.invalid/survey", props, TableContract.responses(), False)
+    assert targets.responses.assigns_ids == "response_id"
+    assert targets.responses.schema.fieldNames()[:2] == ["response_id", "Country"]
