@@ -55,17 +55,53 @@ def snapshot_order(df: DataFrame, column: str = "snapshot") -> DataFrame:
     )
 
 
-def state_changes(df: DataFrame, key: str, compared: list[str], first_change: str = "changed") -> DataFrame:
+# Snapshots up to which a tuple's presence fits in one 64-bit mask.
+MASK_SNAPSHOTS = 62
+
+
+def state_changes(
+    df: DataFrame,
+    key: str,
+    compared: list[str],
+    first_change: str = "changed",
+    mask_snapshots: int = MASK_SNAPSHOTS,
+) -> DataFrame:
     """Keys whose set of distinct compared tuples differs from the previous snapshot.
 
     Returns (snapshot, key, change) with change 'added', 'removed' or ``first_change``.
 
     Wide rows are shuffled once: each distinct (key, tuple) is grouped with
-    the set of snapshots holding it, which is bounded by the number of
-    exports. A tuple that is in a snapshot but not in the one before, or not
-    in the one after, marks its key as changed there. Presence of keys comes
-    from the narrow (snapshot, key) pairs.
+    the snapshots holding it. With at most ``mask_snapshots`` snapshots (the
+    snapshot names are read to the driver, one per export) those are bits of
+    one long, a fixed-width aggregate; the tuple's presence changes between
+    snapshot j-1 and j where bits j-1 and j differ. Per key, the OR of those
+    change bits and of the presence bits tells added, removed or changed.
+    With more snapshots the set of snapshot names is collected instead.
     """
+    names = [r[0] for r in df.select("snapshot").distinct().orderBy("snapshot").collect()]
+    if len(names) > mask_snapshots:
+        return _state_changes_by_sets(df, key, compared, first_change)
+    spark = df.sparkSession
+    index = spark.createDataFrame(list(enumerate(names)), "i int, snapshot string")
+    full = (1 << len(names)) - 1
+    masks = (
+        df.join(F.broadcast(index), "snapshot")
+        .groupBy(key, *compared)
+        .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("m"))
+    )
+    # Bit j set where the tuple is in snapshot j but not j-1, or the reverse (j >= 1).
+    moved = F.expr(f"(m ^ shiftleft(m, 1)) & {full} & ~1L")
+    per_key = masks.groupBy(key).agg(F.bit_or("m").alias("present"), F.bit_or(moved).alias("moved"))
+    steps = F.expr(f"filter(sequence(1, {max(len(names) - 1, 1)}), j -> (shiftright(moved, j) & 1) = 1)")
+    rows = per_key.where(F.col("moved") != 0).select(key, "present", F.explode(steps).alias("i"))
+    now = F.expr("(shiftright(present, i) & 1) = 1")
+    before = F.expr("(shiftright(present, i - 1) & 1) = 1")
+    change = F.when(~before, F.lit("added")).when(~now, F.lit("removed")).otherwise(F.lit(first_change))
+    return rows.join(F.broadcast(index), "i").select("snapshot", key, change.alias("change"))
+
+
+def _state_changes_by_sets(df: DataFrame, key: str, compared: list[str], first_change: str) -> DataFrame:
+    """The same comparison for any number of snapshots, carrying snapshot-name sets."""
     order = F.broadcast(snapshot_order(df))
     tuples = df.groupBy(key, *compared).agg(F.collect_set("snapshot").alias("snaps"))
     held = tuples.select(key, "snaps", F.explode("snaps").alias("snapshot")).join(order, "snapshot")

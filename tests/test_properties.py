@@ -53,6 +53,8 @@ def test_state_changes_agree_with_python(spark, rows):
 
     df = spark.createDataFrame(rows, "snapshot string, k long, v string, w string")
     got = sorted(tuple(r) for r in state_changes(df, "k", ["v", "w"]).collect())
+    by_sets = sorted(tuple(r) for r in state_changes(df, "k", ["v", "w"], mask_snapshots=0).collect())
+    assert by_sets == got
     snaps = sorted({r[0] for r in rows})
     state = {}
     for s, k, v, w in rows:
