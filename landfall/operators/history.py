@@ -8,6 +8,8 @@ all compared columns treats NULLs as equal and keeps map-side aggregation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,49 @@ def snapshot_order(df: DataFrame, column: str = "snapshot") -> DataFrame:
 MASK_SNAPSHOTS = 62
 
 
+def snapshot_index(df: DataFrame) -> list[str]:
+    """Snapshot names in order, read to the driver: one short name per export."""
+    return [r[0] for r in df.select("snapshot").distinct().orderBy("snapshot").collect()]
+
+
+def presence_masks(df: DataFrame, names: list[str], key: str, by: list[str] | None = None) -> DataFrame:
+    """(key, *by, m): bit i of ``m`` set when the group occurs in snapshot ``names[i]``.
+
+    ``names`` must hold at most MASK_SNAPSHOTS names. The OR is a fixed-width
+    aggregate, partially applied in every task.
+    """
+    index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, snapshot string")
+    return (
+        df.join(F.broadcast(index), "snapshot")
+        .groupBy(key, *(by or []))
+        .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("m"))
+    )
+
+
+def per_snapshot_bits(masks: DataFrame, names: list[str], flags: dict[str, str], first: int = 0) -> DataFrame:
+    """Count, per snapshot index i >= ``first``, the masks for which each flag holds.
+
+    ``flags`` maps an output column to a SQL condition over ``m`` and ``i``;
+    ``bit(k)`` inside it means bit k of ``m``. Each mask explodes to the
+    indices where some flag holds, at most one row per snapshot.
+    """
+    def sql(cond: str) -> str:
+        return re.sub(r"bit\(([^()]*)\)", r"((shiftright(m, \1) & 1) = 1)", cond)
+
+    any_flag = " OR ".join(f"({sql(c)})" for c in flags.values())
+    last = len(names) - 1
+    exploded = masks.select(
+        "m", F.explode(F.expr(f"filter(sequence({first}, {max(last, first)}), i -> {any_flag})")).alias("i")
+    )
+    counts = exploded.groupBy("i").agg(*[F.count_if(F.expr(sql(c))).alias(name) for name, c in flags.items()])
+    index = masks.sparkSession.createDataFrame(
+        [(i, n) for i, n in enumerate(names) if i >= first], "i int, snapshot string"
+    )
+    return index.join(counts, "i", "left").select(
+        "snapshot", *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in flags]
+    )
+
+
 def state_changes(
     df: DataFrame,
     key: str,
@@ -78,17 +123,12 @@ def state_changes(
     change bits and of the presence bits tells added, removed or changed.
     With more snapshots the set of snapshot names is collected instead.
     """
-    names = [r[0] for r in df.select("snapshot").distinct().orderBy("snapshot").collect()]
+    names = snapshot_index(df)
     if len(names) > mask_snapshots:
         return _state_changes_by_sets(df, key, compared, first_change)
-    spark = df.sparkSession
-    index = spark.createDataFrame(list(enumerate(names)), "i int, snapshot string")
+    index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, snapshot string")
     full = (1 << len(names)) - 1
-    masks = (
-        df.join(F.broadcast(index), "snapshot")
-        .groupBy(key, *compared)
-        .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("m"))
-    )
+    masks = presence_masks(df, names, key, compared)
     # Bit j set where the tuple is in snapshot j but not j-1, or the reverse (j >= 1).
     moved = F.expr(f"(m ^ shiftleft(m, 1)) & {full} & ~1L")
     per_key = masks.groupBy(key).agg(F.bit_or("m").alias("present"), F.bit_or(moved).alias("moved"))

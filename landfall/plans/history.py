@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.cohort import in_cohort
-from landfall.operators.history import pair_sides, snapshot_pairs, state_changes
+from landfall.operators.history import (
+    MASK_SNAPSHOTS,
+    pair_sides,
+    per_snapshot_bits,
+    presence_masks,
+    snapshot_index,
+    snapshot_pairs,
+    state_changes,
+)
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.survey import ANSWER_COLUMNS
 from landfall.workspace import read_table
@@ -70,8 +78,26 @@ def resubmitted_response_ids(responses: DataFrame) -> DataFrame:
 
 
 def snapshot_growth(responses: DataFrame) -> DataFrame:
-    ids = responses.select("snapshot", "ResponseId").distinct()
+    """Rows, respondents, newcomers and dropped respondents per export.
+
+    Up to MASK_SNAPSHOTS exports, each respondent's presence is one bit mask
+    and every figure is a bit test on it; beyond that, distinct
+    (snapshot, respondent) pairs are compared with the export before.
+    """
     per = responses.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
+    names = snapshot_index(responses)
+    if len(names) <= MASK_SNAPSHOTS:
+        masks = presence_masks(responses, names, "ResponseId")
+        counts = per_snapshot_bits(masks, names, {
+            "respondents": "bit(i)",
+            # present here and in no earlier export
+            "new_respondents": "bit(i) AND (m & (shiftleft(1L, i) - 1)) = 0",
+            "dropped_respondents": "i > 0 AND bit(i - 1) AND NOT bit(i)",
+        })
+        return per.join(counts, "snapshot").select(
+            "snapshot", "rows", "respondents", "new_respondents", "dropped_respondents"
+        )
+    ids = responses.select("snapshot", "ResponseId").distinct()
     respondents = ids.groupBy("snapshot").agg(F.count(F.lit(1)).alias("respondents"))
     first_seen = (
         ids.groupBy("ResponseId").agg(F.min("snapshot").alias("snapshot"))
@@ -99,7 +125,17 @@ def snapshot_growth(responses: DataFrame) -> DataFrame:
 
 
 def cohort_membership_changes(responses: DataFrame) -> DataFrame:
-    members = responses.where(in_cohort()).select("snapshot", "ResponseId").distinct()
+    """Respondents entering and leaving the developer cohort between consecutive exports."""
+    members = responses.where(in_cohort()).select("snapshot", "ResponseId")
+    names = snapshot_index(responses)
+    if len(names) <= MASK_SNAPSHOTS:
+        masks = presence_masks(members, names, "ResponseId")
+        return per_snapshot_bits(masks, names, {
+            "cohort_size": "bit(i)",
+            "entered": "bit(i) AND NOT bit(i - 1)",
+            "exited": "bit(i - 1) AND NOT bit(i)",
+        }, first=1)
+    members = members.distinct()
     pairs = snapshot_pairs(responses)
     sides = pair_sides(members, pairs).groupBy("snapshot", "ResponseId").agg(
         F.max("is_current").alias("now"), F.max("is_previous").alias("before")

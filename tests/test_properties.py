@@ -70,3 +70,36 @@ def test_state_changes_agree_with_python(spark, rows):
             elif before != now:
                 expected.append((cur, k, "changed"))
     assert got == sorted(expected)
+
+
+def test_growth_and_membership_agree_with_python(spark, monkeypatch):
+    import random
+
+    import landfall.plans.history as history
+    from landfall.survey import ANSWER_COLUMNS
+
+    rng = random.Random(7)
+    snaps = ["s1", "s2", "s3", "s4", "s5"]
+    rows = []
+    for rid in range(1, 60):
+        for s in snaps:
+            if rng.random() < 0.6:
+                dev = rng.random() < 0.7
+                for _ in range(rng.choice([1, 1, 2])):
+                    vals = {c: None for c in ANSWER_COLUMNS}
+                    vals.update(MainBranch="I am a developer" if dev else "I am learning", Gender="Man")
+                    rows.append((rid, s, *[vals[c] for c in ANSWER_COLUMNS]))
+    schema = "ResponseId long, snapshot string, " + ", ".join(f"{c} string" for c in ANSWER_COLUMNS)
+    df = spark.createDataFrame(rows, schema)
+    present = {s: {r[0] for r in rows if r[1] == s} for s in snaps}
+    cohort = {s: {r[0] for r in rows if r[1] == s and r[2] == "I am a developer"} for s in snaps}
+    growth = []
+    for k, s in enumerate(snaps):
+        earlier = set().union(*[present[x] for x in snaps[:k]]) if k else set()
+        dropped = len(present[snaps[k - 1]] - present[s]) if k else 0
+        growth.append((s, sum(1 for r in rows if r[1] == s), len(present[s]), len(present[s] - earlier), dropped))
+    changes = [(s, len(cohort[s]), len(cohort[s] - cohort[p]), len(cohort[p] - cohort[s])) for p, s in zip(snaps, snaps[1:])]
+    for limit in (62, 0):
+        monkeypatch.setattr(history, "MASK_SNAPSHOTS", limit)
+        assert sorted(tuple(r) for r in history.snapshot_growth(df).collect()) == growth
+        assert sorted(tuple(r) for r in history.cohort_membership_changes(df).collect()) == changes
