@@ -63,14 +63,49 @@ def latest_response_versions(responses: DataFrame) -> DataFrame:
     return rows.join(latest, ["ResponseId", "snapshot"], "left_semi").select(*cols)
 
 
+# Candidate keys broadcast to filter rows; beyond this many a shuffle join is used.
+CANDIDATE_BROADCAST_KEYS = 2_000_000
+
+
+def rows_with_repeated_key(df: DataFrame, key: list) -> DataFrame:
+    """Rows of ``df`` whose key (columns or expressions) occurs at least twice.
+
+    Only the narrow key is shuffled to count; the candidate keys are then
+    broadcast to filter the rows, after checking how many there are, or
+    joined by a shuffle when there are more than CANDIDATE_BROADCAST_KEYS.
+    """
+    keyed = df.select("*", *[k.alias(f"_k{i}") if not isinstance(k, str) else F.col(k).alias(f"_k{i}")
+                             for i, k in enumerate(key)])
+    names = [f"_k{i}" for i in range(len(key))]
+    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*names)
+    if repeated.count() <= CANDIDATE_BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return keyed.join(repeated, names, "left_semi").drop(*names)
+
+
 def duplicate_export_rows(responses: DataFrame) -> DataFrame:
+    """Rows exported more than once, identical in every column.
+
+    A 64-bit hash of the row finds the candidates cheaply; they are then
+    grouped on the real columns, so a hash collision cannot create a
+    duplicate.
+    """
     cols = ["ResponseId", "snapshot", *ANSWER_COLUMNS]
-    groups = responses.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = rows_with_repeated_key(responses.select(*cols), [F.xxhash64(*cols)])
+    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("snapshot", "ResponseId", "copies")
 
 
 def resubmitted_response_ids(responses: DataFrame) -> DataFrame:
-    per_version = responses.groupBy("snapshot", "ResponseId", *ANSWER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Respondents with two or more different rows in one export.
+
+    Only (snapshot, ResponseId) keys with at least two rows are candidates,
+    found on the narrow key before any wide row is grouped.
+    """
+    candidates = rows_with_repeated_key(
+        responses.select("snapshot", "ResponseId", *ANSWER_COLUMNS), ["snapshot", "ResponseId"]
+    )
+    per_version = candidates.groupBy("snapshot", "ResponseId", *ANSWER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = per_version.groupBy("snapshot", "ResponseId").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").cast("bigint").alias("rows")
     )

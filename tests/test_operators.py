@@ -100,3 +100,17 @@ def test_serial_ids_follow_an_ordering(spark):
     rows = with_serial_ids(df, "rid", 1000, order_by=["k"]).collect()
     by_key = sorted((r["k"], r["rid"]) for r in rows)
     assert [rid for _, rid in by_key] == list(range(1001, 1102))
+
+
+def test_repeated_rows_without_broadcast(spark, data_dir, monkeypatch):
+    import landfall.plans.history as history
+    from landfall.workspace import read_table
+
+    raw = read_table(spark, f"{data_dir}/odd", "raw_responses")
+    with_broadcast = {
+        n: sorted(tuple(r) for r in getattr(history, n)(raw).collect())
+        for n in ("duplicate_export_rows", "resubmitted_response_ids")
+    }
+    monkeypatch.setattr(history, "CANDIDATE_BROADCAST_KEYS", 0)
+    for n, rows in with_broadcast.items():
+        assert rows and sorted(tuple(r) for r in getattr(history, n)(raw).collect()) == rows
