@@ -67,20 +67,26 @@ def latest_response_versions(responses: DataFrame) -> DataFrame:
 CANDIDATE_BROADCAST_KEYS = 2_000_000
 
 
-def rows_with_repeated_key(df: DataFrame, key: list) -> DataFrame:
-    """Rows of ``df`` whose key (columns or expressions) occurs at least twice.
+def split_by_repeated_key(df: DataFrame, key: list) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key occurs once, rows whose key occurs at least twice).
 
-    Only the narrow key is shuffled to count; the candidate keys are then
-    broadcast to filter the rows, after checking how many there are, or
+    Only the narrow key is shuffled to count; the repeated keys are then
+    broadcast to split the rows, after checking how many there are, or
     joined by a shuffle when there are more than CANDIDATE_BROADCAST_KEYS.
     """
-    keyed = df.select("*", *[k.alias(f"_k{i}") if not isinstance(k, str) else F.col(k).alias(f"_k{i}")
-                             for i, k in enumerate(key)])
+    keyed = df.select("*", *[(F.col(k) if isinstance(k, str) else k).alias(f"_k{i}") for i, k in enumerate(key)])
     names = [f"_k{i}" for i in range(len(key))]
     repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*names)
     if repeated.count() <= CANDIDATE_BROADCAST_KEYS:
         repeated = F.broadcast(repeated)
-    return keyed.join(repeated, names, "left_semi").drop(*names)
+    once = keyed.join(repeated, names, "left_anti").drop(*names)
+    more = keyed.join(repeated, names, "left_semi").drop(*names)
+    return once, more
+
+
+def rows_with_repeated_key(df: DataFrame, key: list) -> DataFrame:
+    """Rows of ``df`` whose key (columns or expressions) occurs at least twice."""
+    return split_by_repeated_key(df, key)[1]
 
 
 def duplicate_export_rows(responses: DataFrame) -> DataFrame:
@@ -192,15 +198,20 @@ def answer_edit_rates(responses: DataFrame, columns: list[str] = ANSWER_COLUMNS)
     A respondent is compared when it has exactly one distinct row in both the
     snapshot and the one before; an answer changed when the two values differ
     (NULLs equal). Both sides hold one row per (snapshot, ResponseId), so the
-    join cannot gather a hot key.
+    join cannot gather a hot key; a hot key's many rows are grouped only
+    among the few repeated keys, with map-side partial aggregation.
     """
-    rows = responses.select("snapshot", "ResponseId", *columns).distinct()
-    single = (
-        rows.groupBy("snapshot", "ResponseId")
-        .agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*columns)).alias("a"))
-        .where(F.col("n") == 1)
+    # A key with one row is single; a repeated key is single when its
+    # smallest and greatest rows agree. Only repeated keys group wide rows.
+    rows = responses.select("snapshot", "ResponseId", F.struct(*columns).alias("a"))
+    once, repeated = split_by_repeated_key(rows, ["snapshot", "ResponseId"])
+    same = (
+        repeated.groupBy("snapshot", "ResponseId")
+        .agg(F.min("a").alias("a"), F.max("a").alias("z"))
+        .where(F.col("a") == F.col("z"))
         .select("snapshot", "ResponseId", "a")
     )
+    single = once.unionByName(same)
     pairs = snapshot_pairs(responses)
     before = (
         single.withColumnRenamed("snapshot", "previous")
