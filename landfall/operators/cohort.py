@@ -70,5 +70,10 @@ def exclude_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFra
 
 
 def newest_population(responses: DataFrame) -> DataFrame:
-    """Distinct cohort rows of the newest snapshot: exact repeats count once."""
+    """Distinct cohort rows of the newest snapshot: exact repeats count once.
+
+    A plain distinct over one snapshot: splitting rows by a narrow row hash
+    first (see ``operators.repeats``) measured slower here, as it reads the
+    snapshot three times to save one shuffle of it.
+    """
     return cohort(newest_snapshot(responses)).distinct()

@@ -103,6 +103,7 @@ def test_serial_ids_follow_an_ordering(spark):
 
 
 def test_repeated_rows_without_broadcast(spark, data_dir, monkeypatch):
+    import landfall.operators.repeats as repeats
     import landfall.plans.history as history
     from landfall.workspace import read_table
 
@@ -111,6 +112,6 @@ def test_repeated_rows_without_broadcast(spark, data_dir, monkeypatch):
         n: sorted(tuple(r) for r in getattr(history, n)(raw).collect())
         for n in ("duplicate_export_rows", "resubmitted_response_ids")
     }
-    monkeypatch.setattr(history, "CANDIDATE_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(repeats, "CANDIDATE_BROADCAST_KEYS", 0)
     for n, rows in with_broadcast.items():
         assert rows and sorted(tuple(r) for r in getattr(history, n)(raw).collect()) == rows
