@@ -4,7 +4,6 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from landfall.operators.limits import TableContract
 from landfall.plans.landing import ExtractedArchives, landing_validation
