@@ -40,6 +40,7 @@ def jobs() -> dict:
 
 
 def targets_in(spark: SparkSession, folder: str, contract: TableContract) -> Targets:
+    """Question and response tables kept as versioned Parquet folders under ``folder``."""
     folder = folder.rstrip("/")
     return Targets(
         ParquetTable(spark, f"{folder}/{QUESTION_TABLE}", question_table_schema()),
@@ -63,6 +64,7 @@ def read_properties(path: str | None) -> dict[str, str]:
 
 def jdbc_targets(spark: SparkSession, url: str, properties: dict[str, str], contract: TableContract,
                  with_source: bool) -> Targets:
+    """Question and response tables in a database reached over JDBC; the database assigns ids."""
     from landfall.sinks.jdbc import JdbcTable
 
     return Targets(
@@ -73,6 +75,7 @@ def jdbc_targets(spark: SparkSession, url: str, properties: dict[str, str], cont
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="landfall")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run one job over a folder of staged tables")

@@ -17,14 +17,17 @@ from landfall.survey import DEVELOPER_PHRASES, GENDER_TOKENS
 
 
 def is_developer(phrases: Sequence[str] = DEVELOPER_PHRASES) -> Column:
+    """True where MainBranch names a current or former developer; NULL counts as false."""
     return F.coalesce(contains_phrase("MainBranch", phrases), F.lit(False))
 
 
 def has_gender_token(tokens: Sequence[str] = GENDER_TOKENS) -> Column:
+    """True where Gender holds the token Man or Woman; NULL counts as false."""
     return F.coalesce(contains_phrase("Gender", tokens), F.lit(False))
 
 
 def in_cohort() -> Column:
+    """Both cohort rules at once."""
     return is_developer() & has_gender_token()
 
 
@@ -34,10 +37,12 @@ def keep_matching(df: DataFrame, column: str, phrases: Sequence[str]) -> DataFra
 
 
 def keep_developers(df: DataFrame, phrases: Sequence[str] = DEVELOPER_PHRASES) -> DataFrame:
+    """Rows whose MainBranch names a current or former developer."""
     return keep_matching(df, "MainBranch", phrases)
 
 
 def keep_gender_tokens(df: DataFrame, tokens: Sequence[str] = GENDER_TOKENS) -> DataFrame:
+    """Rows whose Gender holds one of the tokens."""
     return keep_matching(df, "Gender", tokens)
 
 

@@ -22,6 +22,7 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_by_country(responses: DataFrame) -> DataFrame:
+    """Newest-cohort size per country (NULL its own group): rows and distinct respondents."""
     pop = newest_population(responses)
     return pop.groupBy("Country").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -38,6 +39,7 @@ def item_respondents(pop: DataFrame, answer: str, item_name: str) -> DataFrame:
 
 
 def language_usage_counts(responses: DataFrame) -> DataFrame:
+    """Respondents per language they have worked with, and their share of all who named at least one."""
     pop = newest_population(responses)
     pairs = item_respondents(pop, "LanguageHaveWorkedWith", "language")
     answered = pairs.select(F.count_distinct("ResponseId")).scalar()
@@ -68,6 +70,7 @@ def _have_want(pop: DataFrame, have: str, want: str, item_name: str) -> DataFram
 
 
 def language_have_want_overlap(responses: DataFrame) -> DataFrame:
+    """Per language: respondents who used it, who want it, and who named it in both in one answer row."""
     per = _have_want(newest_population(responses), "LanguageHaveWorkedWith", "LanguageWantToWorkWith", "language")
     return per.groupBy("language").agg(
         F.sum("in_have").cast("bigint").alias("have"),
@@ -77,6 +80,7 @@ def language_have_want_overlap(responses: DataFrame) -> DataFrame:
 
 
 def database_usage_counts(responses: DataFrame) -> DataFrame:
+    """Per database: respondents who have worked with it and who want to."""
     per = _have_want(newest_population(responses), "DatabaseHaveWorkedWith", "DatabaseWantToWorkWith", "database")
     return per.groupBy("database").agg(
         F.sum("in_have").cast("bigint").alias("have"),
@@ -85,6 +89,7 @@ def database_usage_counts(responses: DataFrame) -> DataFrame:
 
 
 def devtype_counts(responses: DataFrame) -> DataFrame:
+    """Respondents per developer role; a role such as 'Developer, back-end' is one item."""
     pairs = item_respondents(newest_population(responses), "DevType", "dev_type")
     return pairs.groupBy("dev_type").agg(F.count(F.lit(1)).alias("respondents"))
 
@@ -112,6 +117,7 @@ def language_pair_cooccurrence(responses: DataFrame, top: int = 50) -> DataFrame
 
 
 def top_countries_per_snapshot(responses: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` countries with the most cohort respondents in every snapshot, ties by name."""
     per = (
         cohort(responses)
         .where(F.col("Country").isNotNull())
@@ -130,6 +136,7 @@ def top_countries_per_snapshot(responses: DataFrame, top: int = 3) -> DataFrame:
 
 
 def remote_work_share_by_country(responses: DataFrame) -> DataFrame:
+    """Per country, the share of answered RemoteWork values that are exactly 'Fully remote'."""
     pop = newest_population(responses).where(F.col("Country").isNotNull())
     answered = F.col("RemoteWork").isNotNull() & (F.col("RemoteWork") != F.lit("NA"))
     agg = pop.groupBy("Country").agg(
@@ -161,6 +168,7 @@ def compensation_quantiles_by_country(responses: DataFrame, accuracy: int = 1000
 
 
 def compensation_by_experience(responses: DataFrame) -> DataFrame:
+    """Count and mean of numeric yearly compensation per YearsCodePro answer (NULL its own group)."""
     pop = newest_population(responses)
     vals = pop.select("YearsCodePro", number_value("ConvertedCompYearly").alias("comp"))
     return vals.groupBy("YearsCodePro").agg(

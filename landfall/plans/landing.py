@@ -65,6 +65,7 @@ class ExtractedArchives:
 
 
 def landing_archives(spark: SparkSession, tables_dir: str, directory: str = DEFAULT_LANDING_DIR) -> DataFrame:
+    """The survey archives of ``landing_files`` in the landing directory."""
     return survey_archives(read_table(spark, tables_dir, "landing_files"), directory)
 
 
@@ -99,6 +100,7 @@ def read_newest_member(spark: SparkSession, archives: DataFrame, member: str, co
 
 
 def require_columns(header: list[str], names: list[str], path: str, member: str) -> None:
+    """Fail clearly when a member's header lacks any of ``names``."""
     absent = [n for n in names if n not in header]
     if absent:
         raise UnusableArchiveError(f"{member} of {path} lacks column(s): {', '.join(absent)}")
@@ -147,6 +149,7 @@ def strict_utf8_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_validation(archives: DataFrame, extracted: ExtractedArchives) -> DataFrame:
+    """Every archive with its first defect, or 'ok' when it can be loaded."""
     status = extracted.catalogue.select("path", archive_status(extracted.catalogue).alias("status"))
     return archives.select("path", "modification_time", "length").join(status, "path", "left").select(
         "path", "modification_time", "length", F.coalesce("status", F.lit("corrupt")).alias("status")
@@ -195,6 +198,7 @@ def member_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_drift(catalogue: DataFrame, expected: list[str] = RESPONSE_HEADER) -> DataFrame:
+    """Per usable archive: expected response columns missing, unexpected ones, and whether the shared ones moved."""
     exp = F.array(*[F.lit(c) for c in expected])
     header = F.col("responses_header")
     present_in_file = F.filter(header, lambda x: F.array_contains(exp, x))
@@ -212,6 +216,7 @@ def header_drift_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_rows(extracted: ExtractedArchives) -> DataFrame:
+    """Per usable archive: response records, and how many have too few or too many fields."""
     recs = extracted.records(RESPONSE_MEMBER)
     per = recs.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),

@@ -117,6 +117,7 @@ def append_responses(
 
 
 def appended_since(table: ParquetTable, start: int) -> DataFrame:
+    """Rows of a response table with ids above ``start``: what a load appended."""
     return table.read().where(F.col("response_id") > start)
 
 

@@ -26,25 +26,30 @@ from landfall.workspace import read_table
 
 
 def exclude_question_ids(questions: DataFrame) -> DataFrame:
+    """Catalogue rows with a qid that is not one of the excluded ids (exact, case-sensitive)."""
     kept = exclude_values(questions, "qid", EXCLUDED_QUESTION_IDS)
     return kept.select("qid", "snapshot", "qname", "question")
 
 
 def project_questions(questions: DataFrame) -> DataFrame:
+    """Question name and text of every catalogue row, repeats and NULLs kept."""
     return questions.select(*QUESTION_TABLE_COLUMNS)
 
 
 def project_response_columns(responses: DataFrame, columns: list[str] = RESPONSE_TABLE_COLUMNS) -> DataFrame:
+    """The response table's columns, in table order, of every staged row, untouched."""
     return responses.select(*columns)
 
 
 def developer_phrase_filter(responses: DataFrame) -> DataFrame:
+    """Staged rows whose MainBranch names a current or former developer."""
     return responses.where(contains_phrase("MainBranch", DEVELOPER_PHRASES)).select(
         "ResponseId", "snapshot", "MainBranch"
     )
 
 
 def gender_token_filter(responses: DataFrame) -> DataFrame:
+    """Staged rows whose Gender holds the token Man or Woman."""
     return responses.where(contains_phrase("Gender", GENDER_TOKENS)).select("ResponseId", "snapshot", "Gender")
 
 
@@ -61,10 +66,12 @@ def phrase_match_flag(responses: DataFrame) -> DataFrame:
 
 
 def render_as_text(responses: DataFrame, columns: list[str] = RESPONSE_TABLE_COLUMNS) -> DataFrame:
+    """Staged rows with the response table's columns rendered as a load stores them."""
     return responses.select("ResponseId", "snapshot", *[render_text(c).alias(c) for c in columns])
 
 
 def cohort_filter_funnel(responses: DataFrame) -> DataFrame:
+    """Per snapshot: all rows, rows passing the developer rule, and rows passing both rules."""
     dev = is_developer()
     return responses.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -102,6 +109,7 @@ def column_null_profile(responses: DataFrame, columns: list[str] = ANSWER_COLUMN
 
 
 def column_length_profile(responses: DataFrame, contract: TableContract) -> DataFrame:
+    """Per bounded column: its limit, the longest rendered value, and how many values and distinct values exceed it."""
     entries = responses.select(F.explode(rendered_lengths(contract)).alias("e")).select("e.*")
     over = F.col("length") > F.col("max_length")
     return entries.groupBy("column_name", "max_length").agg(
@@ -112,6 +120,7 @@ def column_length_profile(responses: DataFrame, contract: TableContract) -> Data
 
 
 def staged_length_violations(responses: DataFrame, contract: TableContract) -> DataFrame:
+    """Every rendered staged value longer than its column allows, with its length and limit."""
     return length_violations(responses, contract, ["ResponseId", "snapshot"])
 
 

@@ -13,6 +13,7 @@ GAP_BUCKET_BITS = 20
 
 
 def store_load_summary(store: DataFrame) -> DataFrame:
+    """Per loading snapshot (NULL for legacy loads): rows, distinct respondents and the id range."""
     return store.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("ResponseId").alias("respondents"),
@@ -47,6 +48,7 @@ def serial_id_gaps(store: DataFrame, id_column: str = "response_id") -> DataFram
 
 
 def store_duplicate_loads(store: DataFrame, columns: list[str] = RESPONSE_TABLE_COLUMNS) -> DataFrame:
+    """Respondents stored more than once: copies, distinct versions and the first and last id."""
     per_version = (
         store.where(F.col("ResponseId").isNotNull())
         .groupBy("ResponseId", *columns)

@@ -15,6 +15,7 @@ from landfall.sources.members import csv_reader
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as header CSV files in the export dialect; one file only with ``single_file``."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.option("header", True)

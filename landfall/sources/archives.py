@@ -73,6 +73,7 @@ def filesystem(uri: str):
 
 
 def archive_key(path: str) -> str:
+    """A stable digest of an archive path, used to name its staged members."""
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:32]
 
 

@@ -203,4 +203,5 @@ def value_by_name(name: str) -> Column:
 
 
 def values_by_name(records: DataFrame, names: list[str], keep: list[str] = ()) -> DataFrame:
+    """Records as text columns chosen by header name, with ``keep`` columns first."""
     return records.select(*keep, *[value_by_name(n) for n in names])
