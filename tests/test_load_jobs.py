@@ -164,3 +164,10 @@ def test_all_archive_scans_match_python(spark, tables):
     assert Counter(tuple(r) for r in landing.archive_response_scan_job(spark, tables).collect()) == want
     assert {(r["path"], r["member"]): r["records"] for r in landing.member_row_counts_job(spark, tables).collect()} == counts
     assert {r["path"]: tuple(r)[1:] for r in landing.malformed_row_report_job(spark, tables).collect()} == ragged
+
+
+def test_newest_archive_cohort_is_what_the_load_appends(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    cohort = Counter(tuple(r) for r in survey_load.newest_archive_cohort_job(spark, tables).collect())
+    loaded = Counter(tuple(r)[1:] for r in survey_load.response_cohort_load_job(spark, tables).collect())
+    assert cohort and cohort == loaded
