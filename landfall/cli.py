@@ -4,9 +4,11 @@
     python -m landfall load /data/survey_bucket --tables /warehouse/targets
     python -m landfall refresh /data/survey_bucket --tables /warehouse/targets --checkpoint /chk/refresh
     python -m landfall load /data/survey_bucket --jdbc-url jdbc:postgresql://db/survey --jdbc-properties db.properties
+    python -m landfall validate /data/survey_bucket
 
 ``run`` executes one job over a folder of staged tables and writes its result
-as Parquet (or shows it). ``load`` replaces the question table and appends the
+as Parquet (or shows it). ``validate`` lists every archive of a landing folder
+with its first defect, or 'ok', without staging anything. ``load`` replaces the question table and appends the
 developer cohort of the newest archive of a landing folder. ``refresh`` does
 the same for every archive that landed since its last run, tracked in its
 checkpoint, and does nothing when none did. Both keep the two tables under
@@ -82,6 +84,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(jobs()))
     run.add_argument("tables_dir")
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    check = sub.add_parser("validate", help="classify every archive of a landing folder before loading")
+    check.add_argument("landing_dir")
     for name in ("load", "refresh"):
         p = sub.add_parser(name)
         p.add_argument("landing_dir")
@@ -105,6 +109,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     from landfall.sources.landing import landing_from_directory, survey_archives
 
+    if args.command == "validate":
+        archives = survey_archives(landing_from_directory(spark, args.landing_dir), args.landing_dir)
+        checked = landing.ExtractedArchives(spark, archives, "check", stage=False)
+        landing.landing_validation(archives, checked).orderBy("modification_time", "path").show(1000, truncate=False)
+        return
     contract = TableContract.responses()
     if args.jdbc_url:
         if args.command == "refresh" and args.plain_ddl:

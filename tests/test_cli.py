@@ -52,3 +52,14 @@ def test_properties_file_and_jdbc_targets(spark, tmp_path):
     targets = jdbc_targets(spark, "jdbc:postgresql://db.invalid/survey", props, TableContract.responses(), False)
     assert targets.responses.assigns_ids == "response_id"
     assert targets.responses.schema.fieldNames()[:2] == ["response_id", "Country"]
+
+
+def test_validate_prints_statuses(spark, capsys):
+    landing = tempfile.mkdtemp(prefix="cli-validate-")
+    with open(os.path.join(landing, "data_20240101000000.zip"), "wb") as f:
+        f.write(b"")
+    with open(os.path.join(landing, "data_20240102000000.zip"), "wb") as f:
+        f.write(zip_bytes({QUESTION_MEMBER: question_csv([("QID1", "Q1", "made-up question")])}))
+    main(["validate", landing])
+    out = capsys.readouterr().out
+    assert "empty" in out and "missing_member" in out
