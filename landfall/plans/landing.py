@@ -40,7 +40,11 @@ DOUBLE_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 class ExtractedArchives:
-    """Archives unpacked into one run's staging folder, with their catalogue."""
+    """Archives unpacked into one run's staging folder, with their catalogue.
+
+    With ``stage`` false the members are only checked and cannot be scanned.
+    ``chunk_bytes`` defaults to the session's ``spark.landfall.csvPieceBytes``.
+    """
 
     def __init__(
         self,
@@ -59,6 +63,7 @@ class ExtractedArchives:
         self.catalogue = archive_catalogue(self.manifest)
 
     def records(self, member: str, usable_only: bool = True) -> DataFrame:
+        """All CSV records of ``member`` in the (usable) archives, by position."""
         if not self.staged:
             raise ValueError("members were only checked, not staged; extract with stage=True to scan them")
         return scan_members(self.spark, member_files(self.catalogue, member, usable_only))

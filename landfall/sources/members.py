@@ -10,6 +10,10 @@ Files are grouped by header width and each group is read with exactly that
 many positional columns plus the corrupt-record column. Spark fills that
 column only for records with too few or too many fields, which the ragged-row
 report relies on; such records are still padded with NULLs or cut to width.
+
+A member cut into header-prefixed pieces during extraction is read from its
+pieces, which parse exactly like the whole member, so one large member is
+spread over many tasks.
 """
 
 from __future__ import annotations
