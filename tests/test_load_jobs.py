@@ -171,3 +171,30 @@ def test_newest_archive_cohort_is_what_the_load_appends(spark, data_dir):
     cohort = Counter(tuple(r) for r in survey_load.newest_archive_cohort_job(spark, tables).collect())
     loaded = Counter(tuple(r)[1:] for r in survey_load.response_cohort_load_job(spark, tables).collect())
     assert cohort and cohort == loaded
+
+
+def test_inferred_types_agree_with_spark_inference(spark, tables):
+    from pyspark.sql import functions as F
+
+    from landfall.sources.members import is_usable, member_files, read_csv
+
+    extracted = landing.ExtractedArchives(spark, landing.landing_archives(spark, tables))
+    headers = extracted.catalogue.where(is_usable()).select("path", F.col("responses_header").alias("header"))
+    mine = {(r["path"], r["column_name"]): r["data_type"]
+            for r in landing.infer_column_types(extracted.records(RESPONSE_MEMBER), headers).collect()}
+    # Spark's own inference trims values; a value with edge spaces is no number here.
+    edged = {
+        (r["path"], r["column_name"])
+        for r in extracted.records(RESPONSE_MEMBER)
+        .select("path", F.posexplode("fields").alias("pos", "v"), "header")
+        .where(F.col("v").rlike(r"^\s|\s$"))
+        .select("path", F.element_at("header", F.col("pos") + 1).alias("column_name"))
+        .distinct()
+        .collect()
+    }
+    for f in member_files(extracted.catalogue, RESPONSE_MEMBER):
+        for field in read_csv(spark, f.staged_path).schema.fields:
+            key = (f.path, field.name)
+            expected = "string" if key in edged else field.dataType.simpleString()
+            assert mine[key] == expected, key
+    assert edged
