@@ -15,6 +15,11 @@ either:
 With ``assigns_ids`` the database fills the serial column itself (an
 identity or SERIAL column), so it is left out of every insert.
 
+Tables declared with unquoted names have lower-case columns in PostgreSQL
+and most other databases. With ``fold_case`` (the default) the staging table
+and the publishing statement use lower-case column names, so a DataFrame
+column ``Country`` lands in the column ``country``.
+
 The JDBC driver of the database must be on the Spark driver's and the
 executors' class path.
 """
@@ -52,6 +57,7 @@ class JdbcTable:
         assigns_ids: str | None = None,
         batch_size: int = 10_000,
         connect: Callable[[], object] | None = None,
+        fold_case: bool = True,
     ):
         self.spark = spark
         self.url = url
@@ -60,6 +66,7 @@ class JdbcTable:
         self.properties = dict(properties or {})
         self.assigns_ids = assigns_ids
         self.batch_size = batch_size
+        self.fold_case = fold_case
         self._connect = connect or self._jvm_connection
 
     # -- connections ---------------------------------------------------
@@ -92,7 +99,8 @@ class JdbcTable:
     # -- table operations ---------------------------------------------
 
     def _columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields if f.name != self.assigns_ids]
+        names = [f.name for f in self.schema.fields if f.name != self.assigns_ids]
+        return [n.lower() for n in names] if self.fold_case else names
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Columns of ``df`` by name, in table order and type; the id column is left out when the database assigns it."""
@@ -126,7 +134,10 @@ class JdbcTable:
     def append(self, df: DataFrame) -> None:
         """Append all of ``df`` or, on any failure, nothing."""
         staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        self._write(self.conform(df), staging, "errorifexists")
+        rows = self.conform(df)
+        if self.fold_case:
+            rows = rows.toDF(*[c.lower() for c in rows.columns])
+        self._write(rows, staging, "errorifexists")
         try:
             self._execute_in_transaction(self.publish_statements(staging))
         finally:

@@ -61,9 +61,9 @@ def test_append_stages_then_publishes_in_one_transaction(spark):
     table.append(batch)
     staging, mode, columns = written[0]
     assert staging.startswith("public.survey_responses_staging_") and mode == "errorifexists"
-    assert "response_id" not in columns and columns[:2] == ["ResponseId", "snapshot"]
+    assert "response_id" not in columns and columns[:3] == ["responseid", "snapshot", "country"]
     execs = [e[1] for e in log if e[0] == "exec"]
-    assert execs[0].startswith('INSERT INTO "public"."survey_responses" ("ResponseId", "snapshot", "Country"')
+    assert execs[0].startswith('INSERT INTO "public"."survey_responses" ("responseid", "snapshot", "country"')
     assert f'FROM {quote_table(staging)}' in execs[0]
     assert execs[1] == f"DROP TABLE {quote_table(staging)}"
     assert log.count(("commit",)) == 2 and ("rollback",) not in log
@@ -97,3 +97,12 @@ def test_loads_keep_only_declared_source_columns(spark):
     assert start == 0 and staged.columns == ["Country", "response_id"]
     plain.append(staged)
     assert [tuple(r) for r in plain.read().select("response_id", "Country").collect()] == [(1, "Atlantis")]
+
+
+def test_case_kept_when_asked(spark):
+    log = []
+    table, written = _table(spark, log)
+    table.fold_case = False
+    table.append(spark.createDataFrame([(1, "x")], "ResponseId long, Country string"))
+    assert written[0][2][:3] == ["ResponseId", "snapshot", "Country"]
+    assert '("ResponseId", "snapshot", "Country"' in [e[1] for e in log if e[0] == "exec"][0]
