@@ -14,9 +14,18 @@ from pyspark.sql import types as T
 from landfall.sources.members import csv_reader
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as header CSV files in the export dialect; one file only with ``single_file``."""
-    out = df.coalesce(1) if single_file else df
+def export_csv(df: DataFrame, path: str, single_file: bool = False, min_files: int | None = None) -> None:
+    """Write ``df`` as header CSV files in the export dialect; one file only with ``single_file``.
+
+    Multi-line CSV is re-read one file per task, so with ``min_files`` a
+    DataFrame of fewer partitions is first spread round-robin over that many;
+    one that already has enough partitions is written as it is.
+    """
+    out = df
+    if single_file:
+        out = df.coalesce(1)
+    elif min_files and df.rdd.getNumPartitions() < min_files:
+        out = df.repartition(min_files)
     (
         out.write.option("header", True)
         .option("quote", '"')

@@ -17,6 +17,6 @@ def test_export_reads_back_rendered_text(spark, rows, single):
     df = spark.createDataFrame(rows, "a string, b string")
     rendered = df.select(render_text("a").alias("a"), render_text("b").alias("b"))
     path = f"{new_run_dir(spark, 'roundtrip-test')}/out"
-    export_csv(rendered.repartition(3), path, single_file=single)
+    export_csv(rendered.repartition(3), path, single_file=single, min_files=5)
     back = read_text_table(spark, path, ["a", "b"])
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rendered.collect())
