@@ -94,22 +94,37 @@ def devtype_counts(responses: DataFrame) -> DataFrame:
     return pairs.groupBy("dev_type").agg(F.count(F.lit(1)).alias("respondents"))
 
 
+def _row_pairs(rows: DataFrame) -> DataFrame:
+    """(ResponseId, lang_a, lang_b) for every pair of different items in one answer row.
+
+    Each item pairs with the items after it in the sorted row; posexplode,
+    slice and explode stay in generated code, unlike lambda functions.
+    """
+    firsts = rows.select("ResponseId", "items", F.posexplode("items").alias("i", "lang_a"))
+    rest = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
+    return firsts.select("ResponseId", "lang_a", F.explode(rest).alias("lang_b"))
+
+
 def language_pair_cooccurrence(responses: DataFrame, top: int = 50) -> DataFrame:
     """The ``top`` language pairs listed together by the most respondents.
 
     Pairs are formed inside one answer row only, from its sorted distinct
     items, so the work per row is bounded by that row's own answer; rows are
-    never paired with each other.
+    never paired with each other. A respondent with one cohort row lists each
+    pair once, so those pairs are counted with map-side aggregation straight
+    away; only respondents with several rows (found on the narrow ResponseId)
+    go through a distinct of (respondent, pair).
     """
+    from landfall.operators.repeats import split_by_repeated_key
+
     pop = newest_population(responses)
-    items = F.array_sort(answer_items("LanguageHaveWorkedWith"))
-    rows = pop.select("ResponseId", items.alias("items"))
-    # Each item pairs with the items after it in the sorted row; posexplode,
-    # slice and explode stay in generated code, unlike lambda functions.
-    firsts = rows.select("ResponseId", "items", F.posexplode("items").alias("i", "lang_a"))
-    rest = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
-    pairs = firsts.select("ResponseId", "lang_a", F.explode(rest).alias("lang_b"))
-    counted = pairs.distinct().groupBy("lang_a", "lang_b").agg(F.count(F.lit(1)).alias("respondents"))
+    rows = pop.select("ResponseId", F.array_sort(answer_items("LanguageHaveWorkedWith")).alias("items"))
+    single, several = split_by_repeated_key(rows, ["ResponseId"])
+    direct = _row_pairs(single).groupBy("lang_a", "lang_b").agg(F.count(F.lit(1)).alias("n"))
+    deduped = _row_pairs(several).distinct().groupBy("lang_a", "lang_b").agg(F.count(F.lit(1)).alias("n"))
+    counted = direct.unionByName(deduped).groupBy("lang_a", "lang_b").agg(
+        F.sum("n").cast("bigint").alias("respondents")
+    )
     best = counted.orderBy(F.desc("respondents"), "lang_a", "lang_b").limit(top)
     # The window runs over at most ``top`` rows left by the limit.
     rank = F.row_number().over(Window.orderBy(F.desc("respondents"), "lang_a", "lang_b"))
