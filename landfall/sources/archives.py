@@ -167,6 +167,12 @@ class _BodySplitter:
         self._close()
         return self.pieces
 
+    def abandon(self) -> None:
+        """Close an open piece without publishing it."""
+        if self.out is not None:
+            self.out.close()
+            self.out = None
+
 
 def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None, stage: bool = True) -> list[dict]:
     """Manifest rows for one archive; ``data`` is bytes or a seekable file."""
@@ -190,22 +196,31 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None,
                 if stage and chunk_bytes and info.filename.endswith(".csv"):
                     splitter = _BodySplitter(fs, root, final_name, chunk_bytes)
                 out = fs.open_output_stream(temp) if stage else None
-                with zf.open(info) as member:
-                    while True:
-                        block = member.read(BLOCK_BYTES)
-                        if not block:
-                            break
-                        size += len(block)
-                        digest.update(block)
-                        if out is not None:
-                            out.write(block)
-                        if splitter is not None:
-                            splitter.feed(block)
-                        if valid:
-                            try:
-                                chars += len(decoder.decode(block))
-                            except UnicodeDecodeError:
-                                valid = False
+                try:
+                    with zf.open(info) as member:
+                        while True:
+                            block = member.read(BLOCK_BYTES)
+                            if not block:
+                                break
+                            size += len(block)
+                            digest.update(block)
+                            if out is not None:
+                                out.write(block)
+                            if splitter is not None:
+                                splitter.feed(block)
+                            if valid:
+                                try:
+                                    chars += len(decoder.decode(block))
+                                except UnicodeDecodeError:
+                                    valid = False
+                except BaseException:
+                    # A damaged member: release the streams; the hidden
+                    # temporary files are never read.
+                    if out is not None:
+                        out.close()
+                    if splitter is not None:
+                        splitter.abandon()
+                    raise
                 if valid:
                     try:
                         chars += len(decoder.decode(b"", final=True))
