@@ -137,12 +137,13 @@ class JdbcTable:
         rows = self.conform(df)
         if self.fold_case:
             rows = rows.toDF(*[c.lower() for c in rows.columns])
-        self._write(rows, staging, "errorifexists")
         try:
+            self._write(rows, staging, "errorifexists")
             self._execute_in_transaction(self.publish_statements(staging))
         finally:
-            # The staging table was created by this call; it is always dropped.
-            self._execute_in_transaction([f"DROP TABLE {quote_table(staging)}"])
+            # The staging table has a fresh name and is created by this call
+            # only, so it is always dropped, also after a failed write.
+            self._execute_in_transaction([f"DROP TABLE IF EXISTS {quote_table(staging)}"])
 
     def overwrite(self, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Replace the table (drop, create, fill) with Spark's JDBC writer."""

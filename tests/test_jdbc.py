@@ -65,7 +65,7 @@ def test_append_stages_then_publishes_in_one_transaction(spark):
     execs = [e[1] for e in log if e[0] == "exec"]
     assert execs[0].startswith('INSERT INTO "public"."survey_responses" ("responseid", "snapshot", "country"')
     assert f'FROM {quote_table(staging)}' in execs[0]
-    assert execs[1] == f"DROP TABLE {quote_table(staging)}"
+    assert execs[1] == f"DROP TABLE IF EXISTS {quote_table(staging)}"
     assert log.count(("commit",)) == 2 and ("rollback",) not in log
 
 
@@ -106,3 +106,17 @@ def test_case_kept_when_asked(spark):
     table.append(spark.createDataFrame([(1, "x")], "ResponseId long, Country string"))
     assert written[0][2][:3] == ["ResponseId", "snapshot", "Country"]
     assert '("ResponseId", "snapshot", "Country"' in [e[1] for e in log if e[0] == "exec"][0]
+
+
+def test_failed_staging_write_still_drops_the_staging_table(spark):
+    log = []
+    table, _ = _table(spark, log)
+
+    def failing_write(df, name, mode):
+        raise RuntimeError("made-up write failure")
+
+    table._write = failing_write
+    with pytest.raises(RuntimeError, match="made-up write"):
+        table.append(spark.createDataFrame([(1,)], "ResponseId long"))
+    execs = [e[1] for e in log if e[0] == "exec"]
+    assert len(execs) == 1 and execs[0].startswith("DROP TABLE IF EXISTS")
