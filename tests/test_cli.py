@@ -49,6 +49,7 @@ def test_properties_file_and_jdbc_targets(spark, tmp_path):
     path.write_text("# made up\nuser = loader\npassword=not-a-real-secret\n\n")
     props = read_properties(str(path))
     assert props == {"user": "loader", "password": "not-a-real-secret"}
+    # Made-up database address; nothing connects to it.
     targets = jdbc_targets(spark, "jdbc:postgresql://db.invalid/survey", props, TableContract.responses(), False)
     assert targets.responses.assigns_ids == "response_id"
     assert targets.responses.schema.fieldNames()[:2] == ["response_id", "Country"]

@@ -41,6 +41,7 @@ class FakeConnection:
 
 
 def _table(spark, log, fail_on=None):
+    # Made-up database address; nothing connects to it.
     table = JdbcTable(
         spark, "jdbc:postgresql://db.invalid/survey", "public.survey_responses", response_table_schema(),
         assigns_ids="response_id", connect=lambda: FakeConnection(log, fail_on),
