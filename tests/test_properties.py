@@ -103,3 +103,14 @@ def test_growth_and_membership_agree_with_python(spark, monkeypatch):
         monkeypatch.setattr(history, "MASK_SNAPSHOTS", limit)
         assert sorted(tuple(r) for r in history.snapshot_growth(df).collect()) == growth
         assert sorted(tuple(r) for r in history.cohort_membership_changes(df).collect()) == changes
+
+
+@settings(max_examples=10, deadline=None)
+@given(ids=st.lists(st.integers(0, 1 << 22), min_size=1, max_size=60))
+def test_serial_id_gaps_agree_with_python(spark, ids):
+    from landfall.plans.store import serial_id_gaps
+
+    df = spark.createDataFrame([(i,) for i in ids], "response_id long")
+    present = sorted(set(ids))
+    expected = [(a + 1, b - 1) for a, b in zip(present, present[1:]) if b > a + 1]
+    assert sorted(tuple(r) for r in serial_id_gaps(df).collect()) == expected
