@@ -8,4 +8,7 @@ import sys
 
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from landfall.sources import archives
+
+for module in (sys.modules[__name__], archives):
+    cloudpickle.register_pickle_by_value(module)

@@ -82,3 +82,16 @@ def mixed_documents_job(spark, tables_dir: str) -> DataFrame:
     return mix_documents(rows).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
     )
+
+
+def repeat_to_mix(documents: DataFrame) -> DataFrame:
+    """Whole rows of ``documents``, each as many times as ``mix_documents`` says; some not at all.
+
+    Rows that are equal in doc_id, source and text get equal copies.
+    """
+    shared_dir(documents.sparkSession)
+    row = F.xxhash64("doc_id", "source", "text")
+    rows = documents.select("doc_id", "source", word_count("text").alias("size"), row.alias("_row")).checkpoint()
+    copies = mix_documents(rows).where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
+    repeated = documents.withColumn("_row", row).join(copies, "_row")
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
