@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.joins import if_small
 from landfall.workspace import new_run_dir, read_table
 
 SHINGLE = 5
@@ -25,12 +26,6 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8 fingerprints differ in about 10 bits, and in more than 19 once in a thousand pairs.
 RADIUS = 19
 BITS = 64
-#: Tables of at most so many short rows are broadcast; longer ones are joined by a shuffle.
-BROADCAST_ROWS = 500_000
-
-
-def _if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def split_words(text: Column) -> Column:
@@ -103,13 +98,13 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = [spark.createDataFrame([], "text_hash long, first_word int, n_words int")]
     for length in sorted(r["run"] for r in sized.select("run").distinct().collect()):
         seeds = _runs(sized.where(F.col("run") == length).drop("run"), "words", length).withColumnRenamed("at", "offset").distinct()
-        hits = _runs(texts.select("text_hash", split_words(F.col("text")).alias("words")), "words", length).join(_if_small(seeds), "hash")
+        hits = _runs(texts.select("text_hash", split_words(F.col("text")).alias("words")), "words", length).join(if_small(seeds), "hash")
         found.append(hits.select("text_hash", (F.col("at") - F.col("offset")).alias("first_word"), "n_words"))
     places = reduce(DataFrame.unionByName, found).distinct().groupBy("text_hash")
     places = stored(places.agg(F.collect_set(F.struct("first_word", "n_words")).alias("places")), "places")
     n_words = F.least("_place.n_words", F.size("words"))
     windows = (
-        texts.join(_if_small(places), "text_hash")
+        texts.join(if_small(places), "text_hash")
         .select("text_hash", "places", split_words(F.col("text")).alias("words"))
         .withColumn("_place", F.explode("places"))
         # a window that would cross an edge of the text moves inside it
@@ -164,7 +159,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The ``documents`` that repeat no benchmark item, with their columns as they are."""
     leaks = _leaking_texts(documents, benchmark).select(F.col("text_hash").alias("_leaking")).distinct()
-    return documents.join(_if_small(leaks), _text_hash() == F.col("_leaking"), "left_anti")
+    return documents.join(if_small(leaks), _text_hash() == F.col("_leaking"), "left_anti")
 
 
 def benchmark_leaks_job(spark, tables_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ within each class. Two similar sets share a shingle near the start of both, so
 only such prefixes are indexed. A rare shingle is indexed by itself. Where a
 prefix reaches frequent ones, it is extended and neighbouring frequent shingles
 are indexed in pairs: few enough shingles differ that two common ones must
-stand next to each other in both sets. Candidates are verified exactly.
+stand next to each other in both sets.
+
+Large sets are cut into ranges of the hash space, each indexed by itself: in
+one of them at least, no more than its share of the differing shingles falls.
+Candidates must pass a bound on how many shingles differ, from bit maps of these
+parts, and are then verified exactly. At first each set only meets one random
+neighbour at each key. Only sets that those links leave apart then meet all
+others of their keys, so a large group of near copies needs few of its pairs.
 
 Frequency comes from a table of hashed counters over all shingles. It only
 decides the order, so collisions cost time, never links.
@@ -15,10 +22,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.graph import connected_components
+from landfall.llm.joins import if_small
 from landfall.llm.texts import Texts, map_texts, scramble, shingles, text_slices
 from landfall.workspace import new_run_dir, read_table
 
@@ -28,7 +36,7 @@ PERCENT = 80
 COUNTERS = 1 << 16
 FREQUENT = 2.0
 _LANES = 8
-_FREQUENT_BIT = np.uint64(1 << 63)
+_LANE_NAMES = [f"lane{i}" for i in range(_LANES)]
 
 
 def shingle_hashes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,23 +64,45 @@ def set_id(tokens: np.ndarray) -> int:
     return int(scramble(mixed ^ np.uint64(len(tokens))).view(np.int64)[0])
 
 
-def index_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, of which any other set at least ``percent`` similar, but not equal, shares one.
+def parity_map(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Bits that tell where in the hash space an odd number of tokens falls.
+
+    Two maps differ in at most as many bits as their sets differ in tokens.
+    """
+    return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little")
+
+
+def index_keys(rare: np.ndarray, frequent: np.ndarray, differing: int) -> np.ndarray:
+    """Keys of a set, one of which it shares with any other that differs by 1 to ``differing`` tokens.
+
+    ``rare`` and ``frequent`` are its tokens, ascending; more than twice ``differing``.
+    """
+    if not differing:
+        return rare[:0]
+    if len(rare) > differing:
+        return rare[: differing + 1]
+    # if no rare token is shared, each one is a difference; with more common tokens than gaps, two are neighbours
+    frequent = frequent[: 2 * (differing - len(rare)) + 2]
+    return np.concatenate([rare, scramble(frequent[:-1] * np.uint64(31) + frequent[1:])])
+
+
+def set_parts(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The ranges of a set: how many there are, which one it is, its tokens and its index keys.
 
-    ``tokens`` are ascending, frequent ones having the top bit set. With n
-    tokens, at most n * (100 - percent) / percent tokens are in only one of two similar sets.
+    Sets of 512 tokens or more are cut, so that a range holds 256 to 512 of
+    them. A set is also cut as the smaller sets similar to it are.
     """
     n = len(tokens)
     differing = (100 - percent) * n // percent
-    if not differing:
-        return tokens[:0]
-    prefix = n - -(-percent * n // 100) + 1
-    rare = int(np.searchsorted(tokens, _FREQUENT_BIT))
-    if rare >= prefix:
-        return tokens[:prefix]
-    # no rare token is shared here, so each one is a difference; one more common token than gaps makes neighbours
-    frequent = tokens[rare : rare + 2 * (differing - rare) + 2]
-    return np.concatenate([tokens[:rare], scramble(frequent[:-1] * np.uint64(31) + frequent[1:])])
+    cut = []
+    for level in sorted({max(0, size.bit_length() - 9) for size in (n, -(-percent * n // 100))}):
+        edges = np.arange(1, 1 << level, dtype=np.uint64) << np.uint64(63 - level)
+        bounds = [0, *np.searchsorted(tokens, edges).tolist(), n]
+        for j, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            own, often = tokens[a:b], frequent[a:b]
+            keys = index_keys(own[~often], own[often], differing >> level)
+            cut.append((1 << level, j, own, scramble(keys + np.uint64(((1 << level) + j) * 977))))
+    return cut
 
 
 def _frequent_counters(documents: DataFrame, length: int) -> np.ndarray:
@@ -95,33 +125,40 @@ def _frequent_counters(documents: DataFrame, length: int) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Each row's doc_id, set size, set_id, parity lanes and index keys.
+    """The shingle set of each row, as one row for each of its parts.
 
-    Equal sets have equal set_id. The lanes hold one bit for every 512th of the
-    hash space: whether an odd number of the set's shingles fall there.
+    Every part has the row's doc_id, n_shingles and set_id, which equal sets
+    share, its part_id, the number of parts that it is one of, its parity map as
+    integers, and its index keys. ``whole`` marks a row's first part.
     """
     frequent = _frequent_counters(documents, length)
-    lanes = [f"lane{i}" for i in range(_LANES)]
-    schema = ", ".join(["doc_id long", "n_shingles long", "set_id long", *(f"{x} long" for x in lanes), "keys array<long>"])
+    names = ["doc_id", "n_shingles", "set_id", "whole", "part_id", "parts", *_LANE_NAMES, "keys"]
+    kinds = ["long", "long", "long", "boolean", "long", "long", *["long"] * _LANES, "array<long>"]
 
     def make(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         hashes, bounds = shingle_hashes(texts, length)
-        sizes, ids, parity, keys = [], [], np.zeros((len(texts), 64 * _LANES), np.uint8), []
+        owner, sizes, ids, whole, parts, uses, lanes_of, keys = ([] for _ in range(8))
         for i in range(len(texts)):
             tokens = np.unique(hashes[bounds[i] : bounds[i + 1]])
-            sizes.append(len(tokens))
-            ids.append(set_id(tokens))
-            parity[i] = np.bincount((tokens >> np.uint64(32)).astype(np.int64) % len(parity[i]), minlength=len(parity[i])) & 1
-            often = frequent[tokens % np.uint64(COUNTERS)]
-            tokens = np.concatenate([tokens[~often], tokens[often] | _FREQUENT_BIT])
-            keys.append(index_keys(tokens, percent).view(np.int64))
-        packed = np.packbits(parity, axis=1).view(np.int64)
+            own_id = set_id(tokens)
+            for count, j, own, own_keys in set_parts(tokens, frequent[tokens % np.uint64(COUNTERS)], percent):
+                owner.append(i)
+                sizes.append(len(tokens))
+                ids.append(own_id)
+                whole.append(owner[-2:-1] != [i])
+                parts.append((own_id ^ (count + j) * 0x5851F42D4C957F2D) & (1 << 63) - 1)
+                uses.append(count)
+                lanes_of.append(parity_map(own, 64 * _LANES))
+                keys.append(own_keys.view(np.int64))
+        packed = np.stack(lanes_of).view(np.int64)
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-        columns = [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
+        columns = [batch.column("doc_id").cast(pa.int64()).take(pa.array(owner)), pa.array(sizes, pa.int64())]
+        columns += [pa.array(ids, pa.int64()), pa.array(whole), pa.array(parts, pa.int64()), pa.array(uses, pa.int64())]
         columns += [pa.array(np.ascontiguousarray(packed[:, i])) for i in range(_LANES)]
         columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys))))
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", *lanes, "keys"])
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
+    schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True))
     return map_texts(documents.select("doc_id", "text"), "text", make, schema, lower=True)
 
 
@@ -137,37 +174,51 @@ def _token_sets(documents: DataFrame, length: int) -> DataFrame:
     return map_texts(documents.select("text"), "text", make, "set_id long, tokens array<long>", lower=True)
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of set ids (a < b) that share a key, and may be similar by their sizes and parity lanes."""
-    lanes = [f"lane{i}" for i in range(_LANES)]
-    entries = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    index = entries.join(shared, "key").join(sets.select("set_id", "n_shingles", *lanes), "set_id")
-    other = index.withColumnsRenamed({c: f"_{c}" for c in index.columns})
-    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in lanes), F.lit(0))
-    sizes = F.col("n_shingles") + F.col("_n_shingles")
+def _index(parts: DataFrame) -> DataFrame:
+    """Parts by the keys that other parts share: key, part_id, and a ``neighbour`` at that key, chosen at random.
+
+    Rows stream through a sort by key, so a frequent key is never held in memory.
+    """
+    entries = parts.select(F.explode("keys").alias("key"), "part_id")
+    at_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "part_id"))
+    before, after = F.lag("part_id").over(at_key), F.lead("part_id").over(at_key)
     return (
-        index.join(
-            other,
-            (F.col("key") == F.col("_key"))
-            & (F.col("set_id") < F.col("_set_id"))
-            & (100 * F.least("n_shingles", "_n_shingles") >= percent * F.greatest("n_shingles", "_n_shingles"))
-            & ((100 + percent) * differing <= (100 - percent) * sizes),
-        )
-        .select(F.col("set_id").alias("a"), F.col("_set_id").alias("b"))
-        .distinct()
+        entries.select("key", "part_id", before.alias("neighbour"), after.alias("_after"))
+        .where((F.col("neighbour") != F.col("part_id")) | (F.col("_after") != F.col("part_id")))
+        .drop("_after")
+    )
+
+
+def _may_be_similar(percent: int):
+    """Whether the sizes and lanes of two parts, of which one has prefixed columns, allow for similar sets."""
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in _LANE_NAMES), F.lit(0))
+    fewer, more = F.least("n_shingles", "_n_shingles"), F.greatest("n_shingles", "_n_shingles")
+    return (100 * fewer >= percent * more) & ((100 + percent) * differing * F.col("parts") <= (100 - percent) * (fewer + more))
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("set_id", "_set_id").alias("a"), F.greatest("set_id", "_set_id").alias("b")).where("a < b").distinct()
+
+
+def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that are similar by their shingles themselves."""
+    return (
+        pairs.join(tokens.select(F.col("set_id").alias("a"), "tokens"), "a")
+        .join(tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("_tokens")), "b")
+        .withColumn("_common", F.size(F.array_intersect("tokens", "_tokens")))
+        .where(100 * F.col("_common") >= percent * (F.size("tokens") + F.size("_tokens") - F.col("_common")))
+        .select("a", "b")
     )
 
 
 def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Each row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id and n_links.
+    """Each row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Two documents link when the Jaccard similarity of their sets of
     ``length``-word shingles is at least ``percent``; ASCII case is ignored.
-    component_id is the smallest doc_id that links reach. Equal sets count as
-    one in n_links, the number of different sets a document is linked with.
-    Texts without words, NULL included, link with nothing. Repeated rows are
-    copies of each other. A row without doc_id can link others.
+    component_id is the smallest doc_id that links reach. Texts without words,
+    NULL included, link with nothing. Repeated rows are copies of each other. A
+    row without doc_id can link others.
     """
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "similar")
 
@@ -175,40 +226,43 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    row = F.coalesce("doc_id", F.lit(0))
     every = stored(shingle_sets(documents, length, percent), "sets")
-    row = F.coalesce("doc_id", F.lit(0)).alias("_row")
-    chosen = every.where("n_shingles > 0").groupBy("set_id").agg(F.min(row).alias("_row"))
-    single = every.withColumn("_row", row).join(chosen, ["set_id", "_row"], "left_semi").drop("_row")
-    pairs = stored(_candidates(single, percent), "candidates")
-
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = every.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min(row).alias("_row"))
-    texts = documents.join(wanted.select("_row").distinct(), F.coalesce("doc_id", F.lit(0)) == F.col("_row"), "left_semi")
-    tokens = stored(_token_sets(texts, length), "tokens").dropDuplicates(["set_id"])
-    common = F.size(F.array_intersect("tokens", "_tokens"))
-    links = stored(
-        pairs.join(tokens.select(F.col("set_id").alias("a"), "tokens"), "a")
-        .join(tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("_tokens")), "b")
-        .withColumn("_common", common)
-        .where(100 * F.col("_common") >= percent * (F.size("tokens") + F.size("_tokens") - F.col("_common")))
-        .select("a", "b"),
-        "links",
-    )
+    sets = every.where("whole").select("doc_id", "n_shingles", "set_id")
+    chosen = sets.groupBy("set_id").agg(F.min(row).alias("_row"))
+    parts = every.withColumn("_row", row).join(if_small(chosen), ["set_id", "_row"], "left_semi")
+    facts = parts.select("part_id", "set_id", "n_shingles", "parts", *_LANE_NAMES).dropDuplicates(["part_id"])
+    others = facts.withColumnsRenamed({c: f"_{c}" for c in facts.columns})
+    index = stored(_index(parts), "index")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        rows = chosen.join(if_small(members), "set_id", "left_semi").select("_row").distinct()
+        texts = documents.join(if_small(rows), row == F.col("_row"), "left_semi")
+        tokens = stored(_token_sets(texts, length), f"{name}-tokens").groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+        return stored(_verified(pairs, tokens, percent), f"{name}-links")
+
+    meetings = index.where("neighbour <> part_id").select("part_id", "neighbour").distinct()
+    met = meetings.join(facts, "part_id").join(others, F.col("neighbour") == F.col("_part_id")).where(_may_be_similar(percent))
+    links = verified(_pairs(met), "neighbour")
     components = connected_components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    nodes = components.join(degrees, "node").withColumnRenamed("node", "set_id")
-    placed = (
-        every.select("doc_id", "n_shingles", "set_id")
-        .join(nodes, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)))
-    )
+
+    grouped = facts.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = index.select("key", "part_id").distinct().join(grouped.withColumn("component", F.coalesce("component", "set_id")), "part_id")
+    across = grouped.withColumnsRenamed({c: f"_{c}" for c in grouped.columns})
+    apart = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
+    rest = verified(_pairs(grouped.join(across, apart & _may_be_similar(percent))), "other")
+    if not rest.isEmpty():
+        components = connected_components(links.unionByName(rest))
+
+    placed = sets.withColumnRenamed("set_id", "node").join(components, "node", "left")
+    placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("_smallest"))
     return placed.join(smallest, "component").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("_smallest")).alias("component_id"),
-        "n_links",
     )
 
 
