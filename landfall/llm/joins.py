@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Tables of at most so many short rows are broadcast; longer ones are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 50_000
 
 
 def if_small(df: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,15 +87,14 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parents = quoted.groupBy("key").agg(F.max(F.struct(-F.col("level"), "n", "original")).alias("_best"))
     parents = parents.select("key", F.col("_best.original.key").alias("parent"))
 
-    # each round doubles how far up a message has looked
-    paths = stored(parents.select("key", F.col("parent").alias("top"), F.lit(1).alias("depth")), "paths-0")
-    step = 0
-    while True:
-        above = paths.select(F.col("key").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
+    # each round doubles how far up a message has looked; those that have reached the top take no further part
+    moving, done, step = stored(parents.select("key", F.col("parent").alias("top"), F.lit(1).alias("depth")), "paths-0"), [], 0
+    while not moving.isEmpty():
+        seen = reduce(DataFrame.unionByName, done, moving)
+        above = seen.select(F.col("key").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
         step += 1
-        longer = paths.join(above, "top", "left")
-        paths = stored(
-            longer.select(
+        longer = stored(
+            moving.join(above, "top", "left").select(
                 "key",
                 F.coalesce("_top", "top").alias("top"),
                 (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
@@ -101,8 +102,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             ),
             f"paths-{step}",
         )
-        if paths.where("moved").isEmpty():
-            break
+        done.append(longer.where("not moved").drop("moved"))
+        moving = longer.where("moved").drop("moved")
+    paths = reduce(DataFrame.unionByName, done, moving)
     ids = single.select(F.col("key").alias("_key"), F.col("message_id").alias("_id"))
     return (
         single.join(parents, "key", "left")

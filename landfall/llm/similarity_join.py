@@ -231,7 +231,7 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
     sets = every.where("whole").select("doc_id", "n_shingles", "set_id")
     chosen = sets.groupBy("set_id").agg(F.min(row).alias("_row"))
     parts = every.withColumn("_row", row).join(if_small(chosen), ["set_id", "_row"], "left_semi")
-    facts = parts.select("part_id", "set_id", "n_shingles", "parts", *_LANE_NAMES).dropDuplicates(["part_id"])
+    facts = every.select("part_id", "set_id", "n_shingles", "parts", *_LANE_NAMES).dropDuplicates(["part_id"])
     others = facts.withColumnsRenamed({c: f"_{c}" for c in facts.columns})
     index = stored(_index(parts), "index")
 
