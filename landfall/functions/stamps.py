@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from landfall.survey import ARCHIVE_PREFIX, ARCHIVE_SUFFIX
 
-_STAMP_NAME = r"^data_([0-9]{14})\.zip$"
+_STAMP_NAME = r"^data_([0-9]{14})\.zip\z"
 
 
 def base_name(path: Column | str) -> Column:
     """The last path segment."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"([^/]*)$", 1)
+    return F.regexp_extract(c, r"([^/]*)\z", 1)
 
 
 def name_stamp(path: Column | str) -> Column:

@@ -25,7 +25,7 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
     if not phrases:
         raise ValueError("at least one phrase is needed")
     alternation = "|".join(java_quote(p) for p in phrases)
-    return f"(?:^|\\s)(?:{alternation})(?:\\s|$)"
+    return f"(?:^|\\s)(?:{alternation})(?:\\s|\\z)"
 
 
 def contains_phrase(col: Column | str, phrases: Sequence[str]) -> Column:
@@ -49,7 +49,8 @@ def render_text(col: Column | str) -> Column:
 def is_blank(col: Column | str) -> Column:
     """Non-null and made only of characters U+0000-U+0020 (or empty)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & (F.btrim(c, F.lit(CONTROL_CHARS)) == F.lit(""))
+    # cheap test first: only blank text, or text with a leading space or control character, sorts before '!'
+    return c.isNotNull() & (c < F.lit("!")) & (F.btrim(c, F.lit(CONTROL_CHARS)) == F.lit(""))
 
 
 def answer_items(col: Column | str) -> Column:

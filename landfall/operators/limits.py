@@ -117,4 +117,13 @@ def enforce_lengths(df: DataFrame, contract: TableContract) -> DataFrame:
             )
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return df.where(_within_limits(contract)).select(*out)
+
+
+def _within_limits(contract: TableContract) -> Column:
+    """Always true, or an error for an over-long value: a filter runs even when no column is read."""
+    kept = F.lit(True)
+    for c, n in contract.limits.items():
+        message = F.concat(F.lit(f"value too long for {c} (limit {n}): "), F.col(c))
+        kept &= F.when(F.char_length(F.rtrim(F.col(c))) > F.lit(n), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return kept

@@ -82,13 +82,19 @@ def resolve_newest(spark: SparkSession, archives: DataFrame) -> str:
     return row["path"]
 
 
-def extract_newest(spark: SparkSession, archives: DataFrame, path: str | None = None) -> tuple[str, ExtractedArchives]:
-    """Unpack only the newest archive and fail clearly if it cannot be loaded."""
+def extract_newest(
+    spark: SparkSession, archives: DataFrame, path: str | None = None, member: str | None = None
+) -> tuple[str, ExtractedArchives]:
+    """Unpack only the newest archive and fail clearly if it cannot be loaded.
+
+    With ``member``, only that member has to be there and readable.
+    """
     path = path or resolve_newest(spark, archives)
     extracted = ExtractedArchives(spark, archives.where(F.col("path") == path), "newest")
     status = extracted.catalogue.select(archive_status(extracted.catalogue).alias("s")).first()
     state = status["s"] if status else "missing"
-    if state not in ("ok", "missing_column"):
+    readable = member is not None and bool(member_files(extracted.catalogue, member, usable_only=False))
+    if state not in ("ok", "missing_column") and not readable:
         raise UnusableArchiveError(f"newest archive {path} cannot be loaded: {state}")
     return path, extracted
 
@@ -99,8 +105,8 @@ def read_newest_member(spark: SparkSession, archives: DataFrame, member: str, co
     Fails clearly when the newest archive cannot be loaded; never falls back
     to an older archive.
     """
-    path, extracted = extract_newest(spark, archives)
-    files = member_files(extracted.catalogue, member)
+    path, extracted = extract_newest(spark, archives, member=member)
+    files = member_files(extracted.catalogue, member, usable_only=False)
     return values_by_name(scan_members(spark, files), columns)
 
 

@@ -80,7 +80,11 @@ def archive_key(path: str) -> str:
 def _read_header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[str]:
     with zf.open(info) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-        return next(csv.reader(text), [])
+        csv.field_size_limit(sys.maxsize)
+        try:
+            return next(csv.reader(text), [])
+        except csv.Error:
+            return []
 
 
 class _BodySplitter:
@@ -254,11 +258,12 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None,
         RuntimeError,
         EOFError,
         ValueError,
-        OSError,
     ) as exc:
-        # Truncated archives, bad checksums and damaged compressed streams.
+        # Truncated archives, bad checksums and damaged compressed streams. An
+        # OSError comes from storage, not from the archive: it fails the task.
         return [{**base, "archive_status": "corrupt", "error": f"{type(exc).__name__}: {exc}"}]
-    return rows
+    # an archive without members is sound, and known by a row without one
+    return rows or [{**base, "archive_status": "read"}]
 
 
 def _extractor(staging: str, by_path: bool, chunk_bytes: int | None, stage: bool):

@@ -32,7 +32,8 @@ from landfall.survey import (
 )
 
 CORRUPT = "_corrupt_record"
-QUOTED_FIELD = '"[^"]*(?:""[^"]*)*"'
+#: A field with doubled quotes is two or more quoted runs in a row.
+QUOTED_FIELD = '"[^"]*"'
 
 
 class UnusableArchiveError(RuntimeError):
@@ -70,8 +71,8 @@ def archive_catalogue(manifest: DataFrame) -> DataFrame:
 
     return manifest.groupBy("path").agg(
         F.first("archive_status").alias("archive_status"),
-        F.max((m == QUESTION_MEMBER).cast("int")).alias("has_questions"),
-        F.max((m == RESPONSE_MEMBER).cast("int")).alias("has_responses"),
+        F.coalesce(F.max((m == QUESTION_MEMBER).cast("int")), F.lit(0)).alias("has_questions"),
+        F.coalesce(F.max((m == RESPONSE_MEMBER).cast("int")), F.lit(0)).alias("has_responses"),
         of(QUESTION_MEMBER, "valid_utf8").alias("questions_utf8"),
         of(RESPONSE_MEMBER, "valid_utf8").alias("responses_utf8"),
         of(QUESTION_MEMBER, "header").alias("questions_header"),
