@@ -5,10 +5,12 @@
     python -m landfall refresh /data/survey_bucket --tables /warehouse/targets --checkpoint /chk/refresh
     python -m landfall load /data/survey_bucket --jdbc-url jdbc:postgresql://db/survey --jdbc-properties db.properties
     python -m landfall validate /data/survey_bucket
+    python -m landfall stage /data/survey_bucket --tables /warehouse/survey
 
 ``run`` executes one job over a folder of staged tables and writes its result
 as Parquet (or shows it). ``validate`` lists every archive of a landing folder
-with its first defect, or 'ok', without staging anything. ``load`` replaces the question table and appends the
+with its first defect, or 'ok', without staging anything. ``stage`` adds the
+archives of a landing folder to the tables that ``run`` reads. ``load`` replaces the question table and appends the
 developer cohort of the newest archive of a landing folder. ``refresh`` does
 the same for every archive that landed since its last run, tracked in its
 checkpoint, and does nothing when none did. Both keep the two tables under
@@ -25,7 +27,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from landfall.operators.limits import TableContract
-from landfall.plans import analytics, history, landing, loads, staged, store, survey_load
+from landfall.plans import analytics, history, landing, loads, staged, staging, store, survey_load
 from landfall.plans.loads import Targets
 from landfall.sinks.tables import ParquetTable, question_table_schema, response_table_schema
 from landfall.survey import QUESTION_TABLE, RESPONSE_TABLE
@@ -34,7 +36,7 @@ from landfall.survey import QUESTION_TABLE, RESPONSE_TABLE
 def jobs() -> dict:
     """Every job of the plan modules, by name."""
     found = {}
-    for module in (analytics, staged, history, store, landing, loads, survey_load):
+    for module in (analytics, staged, history, store, landing, staging, loads, survey_load):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name[: -len("_job")]] = fn
@@ -86,6 +88,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
     check = sub.add_parser("validate", help="classify every archive of a landing folder before loading")
     check.add_argument("landing_dir")
+    stage = sub.add_parser("stage", help="add new archives to the staged tables that the jobs of 'run' read")
+    stage.add_argument("landing_dir")
+    stage.add_argument("--tables", required=True, help="folder of raw_responses and raw_questions")
     for name in ("load", "refresh"):
         p = sub.add_parser(name)
         p.add_argument("landing_dir")
@@ -112,7 +117,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "validate":
         archives = survey_archives(landing_from_directory(spark, args.landing_dir), args.landing_dir)
         checked = landing.ExtractedArchives(spark, archives, "check", stage=False)
-        landing.landing_validation(archives, checked).orderBy("modification_time", "path").show(1000, truncate=False)
+        for row in landing.landing_validation(archives, checked).orderBy("modification_time", "path").toLocalIterator():
+            print(row["status"], row["modification_time"], row["length"], row["path"], sep="\t")
+        return
+    if args.command == "stage":
+        archives = survey_archives(landing_from_directory(spark, args.landing_dir), args.landing_dir)
+        print(*staging.stage_snapshots(spark, archives, args.tables), sep="\n")
         return
     contract = TableContract.responses()
     if args.jdbc_url:

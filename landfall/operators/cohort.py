@@ -74,11 +74,15 @@ def exclude_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFra
     return df.where(c.isNotNull() & ~c.isin(list(values)))
 
 
-def newest_population(responses: DataFrame) -> DataFrame:
+def newest_population(responses: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Distinct cohort rows of the newest snapshot: exact repeats count once.
 
+    Reports that only count distinct respondents name the ``columns`` they
+    need, so that no others are shuffled.
+
     A plain distinct over one snapshot: splitting rows by a narrow row hash
     first (see ``operators.repeats``) measured slower here, as it reads the
     snapshot three times to save one shuffle of it.
     """
-    return cohort(newest_snapshot(responses)).distinct()
+    rows = cohort(newest_snapshot(responses))
+    return (rows.select(*columns) if columns else rows).distinct()

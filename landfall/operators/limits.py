@@ -6,6 +6,7 @@ first, so only the rendered value is measured.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,11 @@ class TableContract:
         return [c for c in self.columns if c in self.limits]
 
 
+def is_too_long(error: Exception) -> bool:
+    """Whether a job failed because a value broke its column's limit."""
+    return re.search(r"\[USER_RAISED_EXCEPTION\] value too long for \w+ \(limit \d+\): ", str(error)) is not None
+
+
 def rendered_lengths(contract: TableContract) -> Column:
     """Array of (column_name, rendered, length, max_length) for the limited columns."""
     return F.array(*[

@@ -40,7 +40,7 @@ def item_respondents(pop: DataFrame, answer: str, item_name: str) -> DataFrame:
 
 def language_usage_counts(responses: DataFrame) -> DataFrame:
     """Respondents per language they have worked with, and their share of all who named at least one."""
-    pop = newest_population(responses)
+    pop = newest_population(responses, ["ResponseId", "LanguageHaveWorkedWith"])
     pairs = item_respondents(pop, "LanguageHaveWorkedWith", "language")
     answered = pairs.select(F.count_distinct("ResponseId")).scalar()
     return (
@@ -71,7 +71,8 @@ def _have_want(pop: DataFrame, have: str, want: str, item_name: str) -> DataFram
 
 def language_have_want_overlap(responses: DataFrame) -> DataFrame:
     """Per language: respondents who used it, who want it, and who named it in both in one answer row."""
-    per = _have_want(newest_population(responses), "LanguageHaveWorkedWith", "LanguageWantToWorkWith", "language")
+    answers = ["LanguageHaveWorkedWith", "LanguageWantToWorkWith"]
+    per = _have_want(newest_population(responses, ["ResponseId", *answers]), *answers, "language")
     return per.groupBy("language").agg(
         F.sum("in_have").cast("bigint").alias("have"),
         F.sum("in_want").cast("bigint").alias("want"),
@@ -81,7 +82,8 @@ def language_have_want_overlap(responses: DataFrame) -> DataFrame:
 
 def database_usage_counts(responses: DataFrame) -> DataFrame:
     """Per database: respondents who have worked with it and who want to."""
-    per = _have_want(newest_population(responses), "DatabaseHaveWorkedWith", "DatabaseWantToWorkWith", "database")
+    answers = ["DatabaseHaveWorkedWith", "DatabaseWantToWorkWith"]
+    per = _have_want(newest_population(responses, ["ResponseId", *answers]), *answers, "database")
     return per.groupBy("database").agg(
         F.sum("in_have").cast("bigint").alias("have"),
         F.sum("in_want").cast("bigint").alias("want"),
@@ -90,7 +92,7 @@ def database_usage_counts(responses: DataFrame) -> DataFrame:
 
 def devtype_counts(responses: DataFrame) -> DataFrame:
     """Respondents per developer role; a role such as 'Developer, back-end' is one item."""
-    pairs = item_respondents(newest_population(responses), "DevType", "dev_type")
+    pairs = item_respondents(newest_population(responses, ["ResponseId", "DevType"]), "DevType", "dev_type")
     return pairs.groupBy("dev_type").agg(F.count(F.lit(1)).alias("respondents"))
 
 
@@ -117,7 +119,7 @@ def language_pair_cooccurrence(responses: DataFrame, top: int = 50) -> DataFrame
     """
     from landfall.operators.repeats import split_by_repeated_key
 
-    pop = newest_population(responses)
+    pop = newest_population(responses, ["ResponseId", "LanguageHaveWorkedWith"])
     rows = pop.select("ResponseId", F.array_sort(answer_items("LanguageHaveWorkedWith")).alias("items"))
     single, several = split_by_repeated_key(rows, ["ResponseId"])
     direct = _row_pairs(single).groupBy("lang_a", "lang_b").agg(F.count(F.lit(1)).alias("n"))
@@ -206,9 +208,7 @@ def cohort_by_age_and_country(responses: DataFrame) -> DataFrame:
     The window runs over the aggregated rows, one per (country, bracket).
     """
     per = (
-        newest_population(responses)
-        .select("Country", "Age", "ResponseId")
-        .distinct()
+        newest_population(responses, ["Country", "Age", "ResponseId"])
         .groupBy("Country", "Age")
         .agg(F.count(F.lit(1)).alias("respondents"))
     )

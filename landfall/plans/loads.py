@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import render_text
 from landfall.operators.cohort import cohort, exclude_values, newest_snapshot, second_newest_snapshot
 from landfall.operators.conflicts import skip_conflicts
-from landfall.operators.limits import TableContract, checked_render, enforce_lengths
+from landfall.operators.limits import TableContract, checked_render, enforce_lengths, is_too_long
 from landfall.operators.serial import with_serial_ids
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.plans.staged import render_sql
@@ -230,7 +230,9 @@ def upsert_from_snapshot(store: DataFrame, cohort_rows: DataFrame, contract: Tab
     best = src.groupBy("ResponseId").agg(F.max(F.struct(*cols, "snapshot")).alias("v"))
     best = best.select("ResponseId", *[F.col(f"v.{c}").alias(c) for c in [*cols, "snapshot"]])
     incoming = best.select("ResponseId", *[F.col(c).alias(f"_new_{c}") for c in [*cols, "snapshot"]])
-    updated = store.join(incoming, "ResponseId", "left").select(
+    # rows without a respondent match nothing: they stay out of the join, where they'd meet in one task
+    keyed = store.where(F.col("ResponseId").isNotNull())
+    updated = keyed.join(incoming, "ResponseId", "left").select(
         "response_id",
         "ResponseId",
         *[
@@ -243,7 +245,8 @@ def upsert_from_snapshot(store: DataFrame, cohort_rows: DataFrame, contract: Tab
     start_row = store.agg(F.max("response_id").alias("m")).first()
     start = int(start_row["m"]) if start_row and start_row["m"] is not None else 0
     inserted = with_serial_ids(new, "response_id", start)
-    target.overwrite(updated.unionByName(inserted.select(*updated.columns)))
+    legacy = store.where(F.col("ResponseId").isNull()).select(*updated.columns)
+    target.overwrite(updated.unionByName(legacy).unionByName(inserted.select(*updated.columns)))
 
 
 def upsert_store_from_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +283,7 @@ def history_backfill(responses: DataFrame, table: ParquetTable, contract: TableC
         try:
             append_responses(table, plan.where(F.col("snapshot") == step), contract)
         except Exception as exc:
-            if "value too long" not in str(exc):
+            if not is_too_long(exc):
                 raise
             break
     return start

@@ -292,6 +292,17 @@ def _extractor(staging: str, by_path: bool, chunk_bytes: int | None, stage: bool
     return run
 
 
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """``archives`` with their content, dealt over all cores if the scan leaves them in fewer tasks.
+
+    A large listing already comes in enough tasks and is not shuffled.
+    """
+    spread = archives.select("path", F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)), F.count_distinct("task"))
+    rows, tasks = spread.first()
+    wanted = min(rows, archives.sparkSession.sparkContext.defaultParallelism)
+    return archives.repartition(wanted) if tasks < wanted else archives
+
+
 def extract_archives(
     archives: DataFrame, staging_dir: str, chunk_bytes: int | None = None, stage: bool = True
 ) -> DataFrame:
@@ -323,6 +334,8 @@ def extract_archives(
         # explicit count puts about one archive in each task; adaptive
         # execution would otherwise merge the tiny path-only shuffle into one.
         source = source.repartitionByRange(max(1, source.count()), "path")
+    else:
+        source = spread_archives(source)
     manifest = source.mapInArrow(_extractor(members_dir, by_path, chunk_bytes, stage), MANIFEST_SCHEMA)
     out = f"{staging_dir.rstrip('/')}/manifest"
     # One archive per Arrow batch, so a task holds at most one archive's bytes
