@@ -1,9 +1,10 @@
 """Comparing consecutive snapshots.
 
 Snapshot names carry a yyyyMMddHHmmss stamp, so name order is time order.
-A comparison tags each row with the later snapshot of the pair it belongs to
-and aggregates by key, instead of joining wide rows: a union and a group-by on
-all compared columns treats NULLs as equal and keeps map-side aggregation.
+Which snapshots hold a row is kept as bits of a few long columns, so that a
+comparison shuffles each wide row once: grouping on all compared columns treats
+NULLs as equal, and the OR of the bits is a fixed-width aggregate that every task
+applies to its own rows first.
 """
 
 from __future__ import annotations
@@ -26,140 +27,103 @@ def snapshot_pairs(df: DataFrame, column: str = "snapshot") -> DataFrame:
     )
 
 
-def pair_sides(df: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows of every snapshot, tagged as the current side of their own pair and
-    as the previous side of the next snapshot's pair.
-
-    Output adds ``is_current`` and ``is_previous`` (0 or 1); ``snapshot`` is the
-    later snapshot of the pair the row is compared in.
-    """
-    # One row per snapshot: broadcast, so no snapshot's rows meet in one task.
-    current = df.join(F.broadcast(pairs.select("snapshot")), "snapshot").select(
-        "*", F.lit(1).alias("is_current"), F.lit(0).alias("is_previous")
-    )
-    shifted = (
-        df.withColumnRenamed("snapshot", "previous")
-        .join(F.broadcast(pairs), "previous")
-        .drop("previous")
-    )
-    previous = shifted.select(*current.columns[:-2], F.lit(0).alias("is_current"), F.lit(1).alias("is_previous"))
-    return current.unionByName(previous)
-
-
-def snapshot_order(df: DataFrame, column: str = "snapshot") -> DataFrame:
-    """(snapshot, previous, next) for every snapshot; one row per export."""
-    names = df.select(column).distinct()
-    w = Window.orderBy(column)
-    return names.select(
-        F.col(column).alias("snapshot"),
-        F.lag(column).over(w).alias("previous"),
-        F.lead(column).over(w).alias("next"),
-    )
-
-
-# Snapshots up to which a tuple's presence fits in one 64-bit mask.
-MASK_SNAPSHOTS = 62
+# Snapshots per long of a presence mask.
+WORD_BITS = 62
 
 
 def snapshot_index(df: DataFrame) -> list[str]:
     """Snapshot names in order, read to the driver: one short name per export."""
-    return [r[0] for r in df.select("snapshot").distinct().orderBy("snapshot").collect()]
+    names = df.where(F.col("snapshot").isNotNull()).select("snapshot").distinct()
+    return [r[0] for r in names.orderBy("snapshot").collect()]
+
 
+def mask_columns(names: list[str]) -> list[str]:
+    """The long columns that hold a presence mask, with a clear bit after the last snapshot."""
+    return [f"m{w}" for w in range(len(names) // WORD_BITS + 1)]
 
-def presence_masks(df: DataFrame, names: list[str], key: str, by: list[str] | None = None) -> DataFrame:
-    """(key, *by, m): bit i of ``m`` set when the group occurs in snapshot ``names[i]``.
 
-    ``names`` must hold at most MASK_SNAPSHOTS names. The OR is a fixed-width
-    aggregate, partially applied in every task.
+def presence_masks(df: DataFrame, names: list[str], by: list[str]) -> DataFrame:
+    """(*by, m0, m1, ..., first): bit i of the mask is set when the group occurs in ``names[i]``.
+
+    ``first`` is the least such i. Any number of snapshots fits: each WORD_BITS
+    of them add a column.
     """
     index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, snapshot string")
-    return (
-        df.join(F.broadcast(index), "snapshot")
-        .groupBy(key, *(by or []))
-        .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("m"))
-    )
+    bit = f"shiftleft(1L, i % {WORD_BITS})"
+    words = [
+        F.bit_or(F.expr(f"CASE WHEN i div {WORD_BITS} = {w} THEN {bit} ELSE 0L END")).alias(m)
+        for w, m in enumerate(mask_columns(names))
+    ]
+    return df.join(F.broadcast(index), "snapshot").groupBy(*by).agg(*words, F.min("i").alias("first"))
 
 
-def per_snapshot_bits(masks: DataFrame, names: list[str], flags: dict[str, str], first: int = 0) -> DataFrame:
-    """Count, per snapshot index i >= ``first``, the masks for which each flag holds.
+def with_bits(condition: str, mask: str = "m") -> str:
+    """SQL for ``condition``, in which ``bit(k)`` means bit k of the array of longs ``mask``."""
+    word = rf"get({mask}, CAST((\1) div {WORD_BITS} AS INT))"
+    return re.sub(r"bit\(([^()]*)\)", rf"((shiftright({word}, (\1) % {WORD_BITS}) & 1) = 1)", condition)
 
-    ``flags`` maps an output column to a SQL condition over ``m`` and ``i``;
-    ``bit(k)`` inside it means bit k of ``m``. Each mask explodes to the
-    indices where some flag holds, at most one row per snapshot.
-    """
-    def sql(cond: str) -> str:
-        return re.sub(r"bit\(([^()]*)\)", r"((shiftright(m, \1) & 1) = 1)", cond)
 
-    any_flag = " OR ".join(f"({sql(c)})" for c in flags.values())
+def per_snapshot_bits(masks: DataFrame, names: list[str], flags: dict[str, str], start: int = 0) -> DataFrame:
+    """Count, per snapshot index i >= ``start``, the masks for which each flag holds.
+
+    ``flags`` maps an output column to a SQL condition over ``first``, ``i`` and
+    ``bit(k)``. Each mask explodes to the indices where some flag holds, at most
+    one row per snapshot.
+    """
+    any_flag = " OR ".join(f"({with_bits(c)})" for c in flags.values())
     last = len(names) - 1
-    exploded = masks.select(
-        "m", F.explode(F.expr(f"filter(sequence({first}, {max(last, first)}), i -> {any_flag})")).alias("i")
+    exploded = masks.select("first", F.array(*mask_columns(names)).alias("m")).select(
+        "first", "m", F.explode(F.expr(f"filter(sequence({start}, {max(last, start)}), i -> {any_flag})")).alias("i")
     )
-    counts = exploded.groupBy("i").agg(*[F.count_if(F.expr(sql(c))).alias(name) for name, c in flags.items()])
+    counts = exploded.groupBy("i").agg(*[F.count_if(F.expr(with_bits(c))).alias(name) for name, c in flags.items()])
     index = masks.sparkSession.createDataFrame(
-        [(i, n) for i, n in enumerate(names) if i >= first], "i int, snapshot string"
+        [(i, n) for i, n in enumerate(names) if i >= start], "i int, snapshot string"
     )
     return index.join(counts, "i", "left").select(
         "snapshot", *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in flags]
     )
 
 
-def state_changes(
-    df: DataFrame,
-    key: str,
-    compared: list[str],
-    first_change: str = "changed",
-    mask_snapshots: int = MASK_SNAPSHOTS,
-) -> DataFrame:
+def state_changes(df: DataFrame, key: str, compared: list[str], first_change: str = "changed") -> DataFrame:
     """Keys whose set of distinct compared tuples differs from the previous snapshot.
 
     Returns (snapshot, key, change) with change 'added', 'removed' or ``first_change``.
 
-    Wide rows are shuffled once: each distinct (key, tuple) is grouped with
-    the snapshots holding it. With at most ``mask_snapshots`` snapshots (the
-    snapshot names are read to the driver, one per export) those are bits of
-    one long, a fixed-width aggregate; the tuple's presence changes between
-    snapshot j-1 and j where bits j-1 and j differ. Per key, the OR of those
-    change bits and of the presence bits tells added, removed or changed.
-    With more snapshots the set of snapshot names is collected instead.
+    A tuple's presence changes between snapshots j-1 and j where those bits of
+    its mask differ. Per key, the OR of these change bits and of the presence
+    bits tells added, removed or changed.
     """
     names = snapshot_index(df)
-    if len(names) > mask_snapshots:
-        return _state_changes_by_sets(df, key, compared, first_change)
     index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, snapshot string")
-    full = (1 << len(names)) - 1
-    masks = presence_masks(df, names, key, compared)
-    # Bit j set where the tuple is in snapshot j but not j-1, or the reverse (j >= 1).
-    moved = F.expr(f"(m ^ shiftleft(m, 1)) & {full} & ~1L")
-    per_key = masks.groupBy(key).agg(F.bit_or("m").alias("present"), F.bit_or(moved).alias("moved"))
-    steps = F.expr(f"filter(sequence(1, {max(len(names) - 1, 1)}), j -> (shiftright(moved, j) & 1) = 1)")
-    rows = per_key.where(F.col("moved") != 0).select(key, "present", F.explode(steps).alias("i"))
-    now = F.expr("(shiftright(present, i) & 1) = 1")
-    before = F.expr("(shiftright(present, i - 1) & 1) = 1")
+    words = mask_columns(names)
+    moved = []
+    for w, m in enumerate(words):
+        # Bit j is set where the tuple is in snapshot j but not j-1, or the reverse (j >= 1).
+        compared_bits = sum(1 << b for b in range(WORD_BITS) if 1 <= w * WORD_BITS + b < len(names))
+        carry = f"(shiftright(m{w - 1}, {WORD_BITS - 1}) & 1)" if w else "0L"
+        moved.append(F.expr(f"({m} ^ (shiftleft({m}, 1) | {carry})) & {compared_bits}L"))
+    per_key = presence_masks(df, names, [key, *compared]).groupBy(key).agg(
+        *[F.bit_or(m).alias(m) for m in words], *[F.bit_or(c).alias(f"c{w}") for w, c in enumerate(moved)]
+    )
+    masks = per_key.select(key, F.array(*words).alias("m"), F.array(*[f"c{w}" for w in range(len(words))]).alias("c"))
+    steps = F.expr(with_bits(f"filter(sequence(1, {max(len(names) - 1, 1)}), j -> bit(j))", "c"))
+    rows = masks.where(F.exists("c", lambda c: c != 0)).select(key, "m", F.explode(steps).alias("i"))
+    now, before = F.expr(with_bits("bit(i)")), F.expr(with_bits("bit(i - 1)"))
     change = F.when(~before, F.lit("added")).when(~now, F.lit("removed")).otherwise(F.lit(first_change))
     return rows.join(F.broadcast(index), "i").select("snapshot", key, change.alias("change"))
 
 
-def _state_changes_by_sets(df: DataFrame, key: str, compared: list[str], first_change: str) -> DataFrame:
-    """The same comparison for any number of snapshots, carrying snapshot-name sets."""
-    order = F.broadcast(snapshot_order(df))
-    tuples = df.groupBy(key, *compared).agg(F.collect_set("snapshot").alias("snaps"))
-    held = tuples.select(key, "snaps", F.explode("snaps").alias("snapshot")).join(order, "snapshot")
-    appeared = held.where(
-        F.col("previous").isNotNull() & ~F.array_contains("snaps", F.col("previous"))
-    ).select("snapshot", key)
-    vanished = held.where(
-        F.col("next").isNotNull() & ~F.array_contains("snaps", F.col("next"))
-    ).select(F.col("next").alias("snapshot"), key)
-    marked = appeared.unionByName(vanished).distinct()
-
-    ids = df.select("snapshot", key).distinct()
-    presence = pair_sides(ids, snapshot_pairs(df)).groupBy("snapshot", key).agg(
-        F.max("is_current").alias("now"), F.max("is_previous").alias("before")
-    )
-    change = (
-        F.when(F.col("before") == 0, F.lit("added"))
-        .when(F.col("now") == 0, F.lit("removed"))
-        .otherwise(F.lit(first_change))
-    )
-    return marked.join(presence, ["snapshot", key]).select("snapshot", key, change.alias("change"))
+def validity_periods(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(valid_from, valid_to, *columns): each distinct row with every run of snapshots that holds it.
+
+    ``valid_to`` is the first snapshot after the run, NULL for a run that
+    reaches the newest one. A row that disappears and returns has several runs.
+    """
+    names = snapshot_index(df)
+    masks = presence_masks(df, names, columns).select(*columns, F.array(*mask_columns(names)).alias("m"))
+    every = f"sequence(0, {len(names)})"
+    starts = F.expr(with_bits(f"filter({every}, i -> bit(i) AND (i = 0 OR NOT bit(i - 1)))")).alias("a")
+    ends = F.expr(with_bits(f"filter({every}, i -> i > 0 AND bit(i - 1) AND NOT bit(i))")).alias("b")
+    runs = masks.select(*columns, F.explode(F.arrays_zip(starts, ends)).alias("run"))
+    name = F.array(*map(F.lit, names)).cast("array<string>")
+    return runs.select(F.get(name, F.col("run.a")).alias("valid_from"), F.get(name, F.col("run.b")).alias("valid_to"), *columns)

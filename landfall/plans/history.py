@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from landfall.operators.cohort import in_cohort
 from landfall.operators.repeats import rows_with_repeated_key, split_by_repeated_key
 from landfall.operators.history import (
-    MASK_SNAPSHOTS,
-    pair_sides,
     per_snapshot_bits,
     presence_masks,
     snapshot_index,
     snapshot_pairs,
     state_changes,
+    validity_periods,
 )
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.survey import ANSWER_COLUMNS
@@ -96,47 +95,17 @@ def resubmitted_response_ids(responses: DataFrame) -> DataFrame:
 def snapshot_growth(responses: DataFrame) -> DataFrame:
     """Rows, respondents, newcomers and dropped respondents per export.
 
-    Up to MASK_SNAPSHOTS exports, each respondent's presence is one bit mask
-    and every figure is a bit test on it; beyond that, distinct
-    (snapshot, respondent) pairs are compared with the export before.
+    Each respondent's presence is one bit mask, and every figure a bit test on it.
     """
     per = responses.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
     names = snapshot_index(responses)
-    if len(names) <= MASK_SNAPSHOTS:
-        masks = presence_masks(responses, names, "ResponseId")
-        counts = per_snapshot_bits(masks, names, {
-            "respondents": "bit(i)",
-            # present here and in no earlier export
-            "new_respondents": "bit(i) AND (m & (shiftleft(1L, i) - 1)) = 0",
-            "dropped_respondents": "i > 0 AND bit(i - 1) AND NOT bit(i)",
-        })
-        return per.join(counts, "snapshot").select(
-            "snapshot", "rows", "respondents", "new_respondents", "dropped_respondents"
-        )
-    ids = responses.select("snapshot", "ResponseId").distinct()
-    respondents = ids.groupBy("snapshot").agg(F.count(F.lit(1)).alias("respondents"))
-    first_seen = (
-        ids.groupBy("ResponseId").agg(F.min("snapshot").alias("snapshot"))
-        .groupBy("snapshot").agg(F.count(F.lit(1)).alias("new_respondents"))
-    )
-    pairs = snapshot_pairs(responses)
-    sides = pair_sides(ids, pairs).groupBy("snapshot", "ResponseId").agg(
-        F.max("is_current").alias("now"), F.max("is_previous").alias("before")
-    )
-    dropped = sides.groupBy("snapshot").agg(
-        F.count_if((F.col("before") == 1) & (F.col("now") == 0)).alias("dropped_respondents")
-    )
-    out = (
-        per.join(respondents, "snapshot", "left")
-        .join(first_seen, "snapshot", "left")
-        .join(dropped, "snapshot", "left")
-    )
-    return out.select(
-        "snapshot",
-        "rows",
-        "respondents",
-        F.coalesce("new_respondents", F.lit(0)).cast("bigint").alias("new_respondents"),
-        F.coalesce("dropped_respondents", F.lit(0)).cast("bigint").alias("dropped_respondents"),
+    counts = per_snapshot_bits(presence_masks(responses, names, ["ResponseId"]), names, {
+        "respondents": "bit(i)",
+        "new_respondents": "i = first",
+        "dropped_respondents": "i > 0 AND bit(i - 1) AND NOT bit(i)",
+    })
+    return per.join(counts, "snapshot").select(
+        "snapshot", "rows", "respondents", "new_respondents", "dropped_respondents"
     )
 
 
@@ -144,27 +113,21 @@ def cohort_membership_changes(responses: DataFrame) -> DataFrame:
     """Respondents entering and leaving the developer cohort between consecutive exports."""
     members = responses.where(in_cohort()).select("snapshot", "ResponseId")
     names = snapshot_index(responses)
-    if len(names) <= MASK_SNAPSHOTS:
-        masks = presence_masks(members, names, "ResponseId")
-        return per_snapshot_bits(masks, names, {
-            "cohort_size": "bit(i)",
-            "entered": "bit(i) AND NOT bit(i - 1)",
-            "exited": "bit(i - 1) AND NOT bit(i)",
-        }, first=1)
-    members = members.distinct()
-    pairs = snapshot_pairs(responses)
-    sides = pair_sides(members, pairs).groupBy("snapshot", "ResponseId").agg(
-        F.max("is_current").alias("now"), F.max("is_previous").alias("before")
-    )
-    counts = sides.groupBy("snapshot").agg(
-        F.count_if(F.col("now") == 1).alias("cohort_size"),
-        F.count_if((F.col("now") == 1) & (F.col("before") == 0)).alias("entered"),
-        F.count_if((F.col("now") == 0) & (F.col("before") == 1)).alias("exited"),
-    )
-    return pairs.select("snapshot").join(counts, "snapshot", "left").select(
-        "snapshot",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cohort_size", "entered", "exited")],
-    )
+    return per_snapshot_bits(presence_masks(members, names, ["ResponseId"]), names, {
+        "cohort_size": "bit(i)",
+        "entered": "bit(i) AND NOT bit(i - 1)",
+        "exited": "bit(i - 1) AND NOT bit(i)",
+    }, start=1)
+
+
+def response_history(responses: DataFrame) -> DataFrame:
+    """From when until when each version of a respondent's answers was exported.
+
+    The distinct rows of any snapshot S are those with valid_from <= S and
+    valid_to NULL or after S, so one table replaces all full exports.
+    """
+    rows = validity_periods(responses, ["ResponseId", *ANSWER_COLUMNS])
+    return rows.select("ResponseId", "valid_from", "valid_to", *ANSWER_COLUMNS)
 
 
 def answer_edit_rates(responses: DataFrame, columns: list[str] = ANSWER_COLUMNS) -> DataFrame:
@@ -206,6 +169,10 @@ def answer_edit_rates(responses: DataFrame, columns: list[str] = ANSWER_COLUMNS)
     )
 
 
+def response_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response_history(_responses(spark, tables_dir))
+
+
 def answer_edit_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_edit_rates(_responses(spark, tables_dir))
 
@@ -320,3 +287,14 @@ both_sides AS (
 FROM both_sides GROUP BY snapshot"""
     for c in ANSWER_COLUMNS
 )
+
+_VERSION_SQL = ", ".join(["ResponseId", *ANSWER_COLUMNS])
+
+RESPONSE_HISTORY_SQL = f"""WITH line AS (
+  SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS i
+  FROM (SELECT DISTINCT snapshot FROM raw_responses WHERE snapshot IS NOT NULL)),
+held AS (SELECT DISTINCT {_VERSION_SQL}, i FROM raw_responses JOIN line USING (snapshot)),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY {_VERSION_SQL} ORDER BY i) AS run FROM held),
+spans AS (SELECT {_VERSION_SQL}, min(i) AS lo, max(i) + 1 AS hi FROM runs GROUP BY {_VERSION_SQL}, run)
+SELECT ResponseId, a.snapshot AS valid_from, b.snapshot AS valid_to, {', '.join(ANSWER_COLUMNS)}
+FROM spans JOIN line a ON a.i = lo LEFT JOIN line b ON b.i = hi"""

@@ -23,8 +23,9 @@ from landfall.sources.members import values_by_name
 from landfall.survey import ANSWER_COLUMNS, QUESTION_HEADER, QUESTION_MEMBER, RESPONSE_HEADER, RESPONSE_MEMBER
 from landfall.workspace import new_run_dir, read_table
 
-#: Questions first: a snapshot's responses mark it as staged.
-STAGED_TABLES = ("raw_questions", "raw_responses")
+#: In the order they are moved into place: a snapshot's responses mark it as staged.
+STAGED_TABLES = ("rejected_questions", "rejected_responses", "raw_questions", "raw_responses")
+INTEGER = r"^-?[0-9]+\z"
 
 
 def staged_snapshots(folder: str, table: str = "raw_responses") -> set[str]:
@@ -34,23 +35,38 @@ def staged_snapshots(folder: str, table: str = "raw_responses") -> set[str]:
     return {unquote(i.base_name.removeprefix("snapshot=")) for i in found if i.base_name.startswith("snapshot=")}
 
 
-def stage_snapshots(spark: SparkSession, archives: DataFrame, folder: str) -> list[str]:
+def stage_snapshots(
+    spark: SparkSession, archives: DataFrame, folder: str, staged: dict[str, DataFrame] | None = None
+) -> list[str]:
     """Add every usable archive that ``folder`` doesn't hold yet; returns the snapshots added.
 
-    ``archives`` is a landing listing. ResponseId is a number, NULL where it
-    isn't one; answers are text as exported. Unusable archives are left out,
-    and tried again by the next run.
+    ``archives`` is a landing listing. Answers are text as exported. Responses
+    whose ResponseId isn't a 64-bit integer go to ``rejected_responses`` as
+    text, questions without a name to ``rejected_questions``. Unusable archives
+    are left out, and tried again by the next run. ``staged`` names rows staged
+    elsewhere, by table: their snapshots aren't added to that table again.
     """
     folder = folder.rstrip("/")
-    done = spark.createDataFrame([(s,) for s in staged_snapshots(folder)], "_staged string")
-    fresh = archives.join(done, base_name("path") == F.col("_staged"), "left_anti")
+    done = {}
+    for table in ("raw_questions", "raw_responses"):
+        here = spark.createDataFrame([(s,) for s in staged_snapshots(folder, table)], "snapshot string")
+        done[table] = here.unionByName(staged[table].select("snapshot")).distinct() if staged else here
+    complete = done["raw_questions"].join(done["raw_responses"], "snapshot").select(F.col("snapshot").alias("_staged"))
+    fresh = archives.join(complete, base_name("path") == F.col("_staged"), "left_anti")
     extracted = ExtractedArchives(spark, fresh, "stage")
-    snapshot = base_name("path").alias("snapshot")
-    responses = values_by_name(extracted.records(RESPONSE_MEMBER), RESPONSE_HEADER, ["path"])
-    respondent = F.trim("ResponseId").try_cast("long").alias("ResponseId")
+
+    def records(member: str, header: list[str], table: str) -> DataFrame:
+        rows = values_by_name(extracted.records(member), header, ["path"])
+        return rows.select(base_name("path").alias("snapshot"), *header).join(done[table], "snapshot", "left_anti")
+
+    questions = records(QUESTION_MEMBER, QUESTION_HEADER, "raw_questions")
+    responses = records(RESPONSE_MEMBER, RESPONSE_HEADER, "raw_responses")
+    number = F.when(F.col("ResponseId").rlike(INTEGER), F.col("ResponseId").try_cast("long"))
     rows = {
-        "raw_questions": values_by_name(extracted.records(QUESTION_MEMBER), QUESTION_HEADER, ["path"]).select(snapshot, *QUESTION_HEADER),
-        "raw_responses": responses.select(respondent, snapshot, *ANSWER_COLUMNS),
+        "rejected_questions": questions.where(F.col("qname").isNull()),
+        "rejected_responses": responses.where(number.isNull()),
+        "raw_questions": questions.where(F.col("qname").isNotNull()),
+        "raw_responses": responses.where(number.isNotNull()).withColumn("ResponseId", number),
     }
     aside = f"{folder}/_staging-{uuid.uuid4().hex}"
     for table in STAGED_TABLES:
@@ -60,8 +76,7 @@ def stage_snapshots(spark: SparkSession, archives: DataFrame, folder: str) -> li
     _, written = filesystem(aside)
     for table in STAGED_TABLES:
         fs.create_dir(f"{root}/{table}.parquet", recursive=True)
-        present = staged_snapshots(folder, table)
-        added = sorted(staged_snapshots(aside, table) - present)
+        added = sorted(staged_snapshots(aside, table) - staged_snapshots(folder, table))
         for part in fs.get_file_info(pafs.FileSelector(f"{written}/{table}.parquet")):
             if part.base_name.startswith("snapshot=") and unquote(part.base_name.removeprefix("snapshot=")) in added:
                 fs.move(part.path, f"{root}/{table}.parquet/{part.base_name}")
@@ -70,12 +85,10 @@ def stage_snapshots(spark: SparkSession, archives: DataFrame, folder: str) -> li
 
 
 def stage_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the landing area into fresh tables; the responses and questions of each snapshot."""
+    """The responses that staging the landing area adds to ``raw_responses``, written to fresh tables."""
     folder = new_run_dir(spark, "staged")
-    if not stage_snapshots(spark, landing_archives(spark, tables_dir), folder):
-        return spark.createDataFrame([], "snapshot string, responses long, questions long")
-    responses, questions = (
-        read_table(spark, folder, t).groupBy("snapshot").agg(F.count(F.lit(1)).alias(n))
-        for t, n in (("raw_responses", "responses"), ("raw_questions", "questions"))
-    )
-    return responses.join(questions, "snapshot", "left").select("snapshot", "responses", F.coalesce("questions", F.lit(0)).alias("questions"))
+    staged = {t: read_table(spark, tables_dir, t) for t in ("raw_questions", "raw_responses")}
+    columns = ["ResponseId", "snapshot", *ANSWER_COLUMNS]
+    if not stage_snapshots(spark, landing_archives(spark, tables_dir), folder, staged):
+        return staged["raw_responses"].select(*columns).limit(0)
+    return read_table(spark, folder, "raw_responses").select(*columns)

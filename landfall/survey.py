@@ -25,6 +25,12 @@ RESPONSE_TABLE_COLUMNS = [
     "MainBranch", "Employment", "DevType", "WorkExp", "RemoteWork", "ConvertedCompYearly",
 ]
 
+# Columns of the response table that hold ';'-separated lists of chosen items.
+MULTI_SELECT_COLUMNS = [
+    "LanguageHaveWorkedWith", "LanguageWantToWorkWith", "DatabaseHaveWorkedWith",
+    "DatabaseWantToWorkWith", "LearnCodeCoursesCert", "ProfessionalTech", "Employment", "DevType",
+]
+
 # Character limits of the response table's bounded columns; the rest are TEXT.
 RESPONSE_COLUMN_LIMITS = {
     "Country": 100, "Age": 50, "Gender": 10, "EdLevel": 100, "YearsCode": 100,

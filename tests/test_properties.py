@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,12 +50,14 @@ ROWS = st.lists(
 @settings(max_examples=12, deadline=None)
 @given(rows=ROWS)
 def test_state_changes_agree_with_python(spark, rows):
-    from landfall.operators.history import state_changes
+    from landfall.operators import history
 
     df = spark.createDataFrame(rows, "snapshot string, k long, v string, w string")
-    got = sorted(tuple(r) for r in state_changes(df, "k", ["v", "w"]).collect())
-    by_sets = sorted(tuple(r) for r in state_changes(df, "k", ["v", "w"], mask_snapshots=0).collect())
-    assert by_sets == got
+    got = sorted(tuple(r) for r in history.state_changes(df, "k", ["v", "w"]).collect())
+    with pytest.MonkeyPatch.context() as patch:
+        # the same snapshots spread over several mask columns
+        patch.setattr(history, "WORD_BITS", 2)
+        assert sorted(tuple(r) for r in history.state_changes(df, "k", ["v", "w"]).collect()) == got
     snaps = sorted({r[0] for r in rows})
     state = {}
     for s, k, v, w in rows:
@@ -99,12 +102,29 @@ def test_growth_and_membership_agree_with_python(spark, monkeypatch):
         dropped = len(present[snaps[k - 1]] - present[s]) if k else 0
         growth.append((s, sum(1 for r in rows if r[1] == s), len(present[s]), len(present[s] - earlier), dropped))
     changes = [(s, len(cohort[s]), len(cohort[s] - cohort[p]), len(cohort[p] - cohort[s])) for p, s in zip(snaps, snaps[1:])]
-    for limit in (62, 0):
-        monkeypatch.setattr(history, "MASK_SNAPSHOTS", limit)
+    for bits in (62, 2, 1):
+        monkeypatch.setattr("landfall.operators.history.WORD_BITS", bits)
         assert sorted(tuple(r) for r in history.snapshot_growth(df).collect()) == growth
         assert sorted(tuple(r) for r in history.cohort_membership_changes(df).collect()) == changes
 
 
+def test_history_holds_every_snapshot(spark):
+    """70 snapshots, more than one mask column holds; versions leave and return."""
+    import random
+
+    from landfall.operators.history import validity_periods
+
+    rng = random.Random(3)
+    snaps = [f"s{i:02d}" for i in range(70)]
+    rows = [(s, k, v) for s in snaps for k in (1, 2, None) for v in ("a", None) if rng.random() < 0.7]
+    df = spark.createDataFrame(rows + rows[:20], "snapshot string, k long, v string")
+    periods = [tuple(r) for r in validity_periods(df, ["k", "v"]).collect()]
+    for s in snaps:
+        valid = [(k, v) for since, until, k, v in periods if since <= s and (until is None or until > s)]
+        assert sorted(valid, key=repr) == sorted({(k, v) for t, k, v in rows if t == s}, key=repr)
+    assert validity_periods(df.limit(0), ["k", "v"]).collect() == []
+
+
 @settings(max_examples=10, deadline=None)
 @given(ids=st.lists(st.integers(0, 1 << 22), min_size=1, max_size=60))
 def test_serial_id_gaps_agree_with_python(spark, ids):

@@ -31,6 +31,9 @@ CASES = [
     (store.store_load_summary_job, store.STORE_LOAD_SUMMARY_SQL),
     (store.serial_id_gaps_job, store.SERIAL_ID_GAPS_SQL),
     (store.store_duplicate_loads_job, store.STORE_DUPLICATE_LOADS_SQL),
+    (store.verify_response_load_job, store.VERIFY_RESPONSE_LOAD_SQL),
+    (store.publish_reporting_tables_job, store.PUBLISH_REPORTING_TABLES_SQL),
+    (history.response_history_job, history.RESPONSE_HISTORY_SQL),
     (history.response_snapshot_diff_job, history.RESPONSE_SNAPSHOT_DIFF_SQL),
     (history.question_catalog_diff_job, history.QUESTION_CATALOG_DIFF_SQL),
     (history.latest_response_versions_job, history.LATEST_RESPONSE_VERSIONS_SQL),
