@@ -107,27 +107,34 @@ def snapshot_stamps(landing: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_landings(archives: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+def out_of_order_landings(archives: DataFrame) -> DataFrame:
     """Archives modified after another archive whose name stamp is newer.
 
-    The input is a file listing, one row per archive. For each archive A the
-    job counts archives B with an earlier modification time and a later stamp.
-    The listing is checked to be at most ``max_broadcast_rows`` rows and then
-    broadcast for the range comparison, so no row data is ever shuffled.
+    For each archive A the job counts the archives B with an earlier
+    modification time and a later stamp. Archives are first counted per cell,
+    one per pair of landing day and stamp day. Cells that lie wholly before and
+    above A's add their count; rows are compared only where they share A's
+    landing day or its stamp day.
     """
     stamped = archives.select("path", name_stamp("path").alias("stamp"), "modification_time").where(
         F.col("stamp").isNotNull()
     )
-    n = stamped.count()
-    if n > max_broadcast_rows:
-        raise ValueError(
-            f"{n} stamped archives exceed the {max_broadcast_rows}-row listing bound for one comparison; "
-            "compare the landing area by month folders instead"
-        )
-    a = stamped.alias("a")
-    b = F.broadcast(stamped.select(F.col("stamp").alias("b_stamp"), F.col("modification_time").alias("b_time")))
-    cond = (F.col("b_time") < F.col("a.modification_time")) & (F.col("b_stamp") > F.col("a.stamp"))
-    joined = a.join(b, cond, "inner")
-    return joined.groupBy("a.path", "a.stamp", "a.modification_time").agg(
-        F.count(F.lit(1)).alias("newer_landed_before")
+    days = [F.to_date("modification_time").alias("landed"), F.to_date("stamp").alias("named")]
+    rows = stamped.select("*", *days)
+    cells = rows.groupBy("landed", "named").agg(F.count(F.lit(1)).alias("n"))
+    # One row per pair of days, however many archives land on them.
+    other_cells = F.broadcast(cells.toDF("other_landed", "other_named", "n"))
+    before_and_above = (F.col("other_landed") < F.col("landed")) & (F.col("other_named") > F.col("named"))
+    whole = cells.drop("n").join(other_cells, before_and_above).groupBy("landed", "named").agg(F.sum("n").alias("newer"))
+
+    others = rows.select("landed", "named", F.col("stamp").alias("s"), F.col("modification_time").alias("t"))
+    late = (F.col("t") < F.col("modification_time")) & (F.col("s") > F.col("stamp"))
+    key = stamped.columns
+    same_landing = rows.join(others.drop("named"), "landed").where(late).select(*key, F.lit(1).alias("newer"))
+    same_naming = (
+        rows.join(others.withColumnRenamed("landed", "other_landed"), "named")
+        .where(late & (F.col("other_landed") < F.col("landed")))
+        .select(*key, F.lit(1).alias("newer"))
     )
+    found = rows.join(whole, ["landed", "named"]).select(*key, "newer").unionByName(same_landing).unionByName(same_naming)
+    return found.groupBy(*key).agg(F.sum("newer").cast("bigint").alias("newer_landed_before"))

@@ -78,6 +78,19 @@ def test_out_of_order(spark):
     assert got == expected and expected
 
 
+def test_out_of_order_within_and_across_days(spark):
+    """Made-up listing of several archives a day, copied in late by up to three days."""
+    import random
+
+    rng = random.Random(5)
+    stamps = [T + dt.timedelta(hours=7 * i) for i in range(40)]
+    rows = [(f"/d/data_{s:%Y%m%d%H%M%S}.zip", s + dt.timedelta(hours=rng.choice([0, 0, 1, 9, 30, 70])), 1) for s in stamps]
+    expected = {p: sum(1 for s2, (_, t2, _) in zip(stamps, rows) if t2 < t and s2 > s) for s, (p, t, _) in zip(stamps, rows)}
+    listing = spark.createDataFrame(rows, "path string, modification_time timestamp, length long")
+    got = {r["path"]: r["newer_landed_before"] for r in out_of_order_landings(listing).collect()}
+    assert got == {p: n for p, n in expected.items() if n} and len(got) > 5
+
+
 def test_snapshot_stamps(spark):
     rows = {r["path"]: r for r in snapshot_stamps(_listing(spark)).collect()}
     for path, when, _ in LISTING:
