@@ -2,7 +2,7 @@
 
 Beside three fixed patterns, every long unbroken token is a candidate. A
 window slides over each candidate's runs of one character class (hex digits,
-or letters and digits) while character counts are updated by one step at a
+letters of one case with digits, or of both cases) while character counts are updated by one step at a
 time; windows whose Shannon entropy reaches the class's threshold are merged
 into ``entropy`` spans. An allow list suppresses random-looking strings that
 are no secrets.
@@ -35,11 +35,19 @@ class CharacterClass(NamedTuple):
     runs: re.Pattern
     window: int
     bits: float
+    #: A run without a match of each of these is of another class.
+    holds: tuple[re.Pattern, ...] = ()
 
 
-#: Windows of one class count as random from this many bits a character on.
+_LOWER, _UPPER, _DIGIT = re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[0-9]")
+#: Windows of one class count as random from this many bits a character on. About 99 of 100 random
+#: strings of 20 characters reach the bits of their alphabet. The last class adds strings of one case
+#: with separators, where long names are common and only high entropy tells keys apart.
 CLASSES = (
-    CharacterClass(re.compile(r"[0-9a-fA-F]{20,}"), 20, 3.0),
+    CharacterClass(re.compile(r"[0-9a-fA-F]{20,}"), 20, 2.9),
+    CharacterClass(re.compile(r"[a-z0-9]{20,}"), 20, 3.4, (_DIGIT,)),
+    CharacterClass(re.compile(r"[A-Z0-9]{20,}"), 20, 3.4, (_DIGIT,)),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 20, 3.64, (_LOWER, _UPPER)),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.2),
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
@@ -54,9 +62,10 @@ def random_windows(run: str, window: int, bits: float) -> list[tuple[int, int]]:
     """Merged spans of ``run`` covered by windows of at least ``bits`` entropy a character.
 
     The sum of c * log2(c) over the window's character counts changes in two
-    terms per step, and the entropy is log2(window) minus its mean.
+    terms per step, and the entropy is log2(window) minus its mean. A step
+    counts the new character before the old one leaves.
     """
-    cost = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
+    cost = [0.0] + [c * math.log2(c) for c in range(1, window + 2)]
     counts: dict[str, int] = {}
     total, spans = 0.0, []
     for end, char in enumerate(run, 1):
@@ -76,21 +85,34 @@ def random_windows(run: str, window: int, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with overlapping or touching ones joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind index, end) of every secret in ``text``, ordered; positions count code points."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    extra = set()
+    extra = []
     for m in _CANDIDATE.finditer(text):
         candidate = m[0]
         if any(a.fullmatch(candidate) for a in ALLOWED):
             continue
         for kind in CLASSES:
             for run in kind.runs.finditer(candidate):
+                if not all(p.search(run[0]) for p in kind.holds):
+                    continue
                 offset = m.start() + run.start()
-                extra.update((offset + a, 3, offset + b) for a, b in random_windows(run[0], kind.window, kind.bits))
-    return sorted([*found, *extra])
+                extra.extend((offset + a, offset + b) for a, b in random_windows(run[0], kind.window, kind.bits))
+    return sorted([*found, *((a, 3, b) for a, b in merged(extra))])
 
 
 def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
