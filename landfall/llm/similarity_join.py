@@ -5,7 +5,8 @@ within each class. Two similar sets share a shingle near the start of both, so
 only such prefixes are indexed. A rare shingle is indexed by itself. Where a
 prefix reaches frequent ones, it is extended and neighbouring frequent shingles
 are indexed in pairs: few enough shingles differ that two common ones must
-stand next to each other in both sets.
+stand next to each other in both sets. Low thresholds don't ensure that, so
+there frequent shingles are indexed by themselves, too.
 
 Large sets are cut into ranges of the hash space, each indexed by itself: in
 one of them at least, no more than its share of the differing shingles falls.
@@ -34,6 +35,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Hashed frequency counters, and how far above their mean a counter marks its shingles as frequent.
 COUNTERS = 1 << 16
+#: From this percentage on, so few shingles differ that similar sets share a pair of neighbours.
+PAIRS_FROM = 75
 FREQUENT = 2.0
 _LANES = 8
 _LANE_NAMES = [f"lane{i}" for i in range(_LANES)]
@@ -72,15 +75,18 @@ def parity_map(tokens: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little")
 
 
-def index_keys(rare: np.ndarray, frequent: np.ndarray, differing: int) -> np.ndarray:
+def index_keys(rare: np.ndarray, frequent: np.ndarray, differing: int, pairs: bool = True) -> np.ndarray:
     """Keys of a set, one of which it shares with any other that differs by 1 to ``differing`` tokens.
 
-    ``rare`` and ``frequent`` are its tokens, ascending; more than twice ``differing``.
+    ``rare`` and ``frequent`` are its tokens, ascending. With ``pairs``, they must
+    be more than twice ``differing``.
     """
     if not differing:
         return rare[:0]
     if len(rare) > differing:
         return rare[: differing + 1]
+    if not pairs:
+        return np.concatenate([rare, frequent[: differing - len(rare) + 1]])
     # if no rare token is shared, each one is a difference; with more common tokens than gaps, two are neighbours
     frequent = frequent[: 2 * (differing - len(rare)) + 2]
     return np.concatenate([rare, scramble(frequent[:-1] * np.uint64(31) + frequent[1:])])
@@ -95,12 +101,13 @@ def set_parts(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> list[tu
     n = len(tokens)
     differing = (100 - percent) * n // percent
     cut = []
-    for level in sorted({max(0, size.bit_length() - 9) for size in (n, -(-percent * n // 100))}):
+    least, most = (max(0, size.bit_length() - 9) for size in (-(-percent * n // 100), n))
+    for level in range(least, most + 1):
         edges = np.arange(1, 1 << level, dtype=np.uint64) << np.uint64(63 - level)
         bounds = [0, *np.searchsorted(tokens, edges).tolist(), n]
         for j, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             own, often = tokens[a:b], frequent[a:b]
-            keys = index_keys(own[~often], own[often], differing >> level)
+            keys = index_keys(own[~often], own[often], differing >> level, percent >= PAIRS_FROM)
             cut.append((1 << level, j, own, scramble(keys + np.uint64(((1 << level) + j) * 977))))
     return cut
 

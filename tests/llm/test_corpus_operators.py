@@ -65,6 +65,16 @@ def test_frequent_shingles_keep_a_shared_key():
         assert len(np.intersect1d(*keys))
 
 
+@pytest.mark.parametrize("percent", [30, 50, 70])
+def test_low_thresholds_keep_a_shared_key(percent):
+    rng = np.random.default_rng(5)
+    for size in [*range(2, 60), *range(400, 2400, 100)]:
+        tokens = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        common = tokens[np.sort(rng.permutation(size)[: -(-percent * size // 100)])]
+        keys = [np.concatenate([p[3] for p in similarity_join.set_parts(t, t % 10 > 0, percent)]) for t in (tokens, common)]
+        assert len(common) == size or len(np.intersect1d(*keys))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
