@@ -78,8 +78,18 @@ def _text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _apart(ranked: str) -> Column:
+    """The windows of an array, best first, that overlap no better one that is kept."""
+
+    def add(kept: Column, window: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: F.abs(k["first_word"] - window["first_word"]) < window["n_words"])
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(window)))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
+
+
 def _leaking_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Leaks by text: text_hash, item_id, first_word, n_words and similarity of each item's best window."""
+    """Leaks by text: text_hash, item_id, first_word, n_words and similarity of each item's passages."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "leaks")
 
@@ -137,17 +147,17 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("similarity", F.least(F.col("_common") / (F.col("total") + F.col("item_total") - F.col("_common")), F.lit(1.0)))
         .where(F.col("similarity") >= SIMILARITY - 1e-9)
     )
-    best = compared.groupBy("text_hash", "item_key").agg(
-        F.max_by(F.struct("first_word", F.col("item_words").alias("n_words"), "similarity"), F.struct("similarity", -F.col("first_word"))).alias("_best")
-    )
-    return best.join(items.select("item_key", "item_id"), "item_key").select("text_hash", "item_id", "_best.*")
+    window = F.struct((-F.col("similarity")).alias("rank"), "first_word", F.col("item_words").alias("n_words"), "similarity")
+    ranked = compared.groupBy("text_hash", "item_key").agg(F.sort_array(F.collect_list(window)).alias("_ranked"))
+    passages = ranked.select("text_hash", "item_key", F.explode(_apart("_ranked")).alias("_passage"))
+    return passages.join(items.select("item_key", "item_id"), "item_key").select("text_hash", "item_id", "_passage.*").drop("rank")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that repeat an item of ``benchmark`` (item_id, text).
 
-    Returns doc_id, item_id, first_word, n_words and similarity: the best
-    window for each document and item. Case and spacing don't matter. Items
+    Returns doc_id, item_id, first_word, n_words and similarity: for each
+    document and item, every window that overlaps no better one. Case and spacing don't matter. Items
     without words match nothing, and NULL texts count as empty. Equal texts are
     compared once; every row that holds them, with or without an id, gets the
     result. Other columns are ignored.

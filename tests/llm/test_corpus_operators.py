@@ -110,6 +110,14 @@ def test_leaks_are_found_whole_and_slightly_changed(spark, corpus):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_of_an_item_in_a_document_is_found(spark, corpus):
+    item = " ".join(corpus[0][3][1].split()[:40])
+    documents = spark.createDataFrame([(1, f"a {item} b c {item} d {item}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark).collect()
+    assert sorted((r["first_word"], r["n_words"]) for r in found) == [(1, 40), (43, 40), (84, 40)]
+
+
 def test_mix_meets_filled_targets(spark, corpus):
     _, documents = corpus
     rows = documents.select("doc_id", "source", mixing.word_count("text").alias("size")).checkpoint()
