@@ -22,6 +22,8 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII characters other than letters and digits: what stands between the terms of a text.
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -85,9 +87,12 @@ class Texts:
         """How many bytes of each text the mask marks."""
         return self.per_text(np.flatnonzero(mask))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and the bounds of each text's words."""
-        inside = ~_SPACE[self.data]
+    def words(self, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and the bounds of each text's words.
+
+        ``between`` marks the byte values that separate words.
+        """
+        inside = ~between[self.data]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
