@@ -8,7 +8,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from landfall.sources import archives
+from landfall.sources import archives, files
 
-for module in (sys.modules[__name__], archives):
+for module in (sys.modules[__name__], archives, files):
     cloudpickle.register_pickle_by_value(module)

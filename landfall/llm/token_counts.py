@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.sources.archives import filesystem
+from landfall.sources.files import filesystem
 from landfall.workspace import new_run_dir
 
 BLOCK_TOKENS = 4 << 20
