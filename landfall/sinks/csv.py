@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.sources.members import csv_reader
+from landfall.sources.records import cut_files
+from landfall.workspace import csv_piece_bytes, new_run_dir
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False, min_files: int | None = None) -> None:
@@ -40,5 +42,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, min_files: i
 def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported folder back by header name: every value text, empty as ''."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = csv_reader(spark).schema(schema).option("enforceSchema", False).csv(path)
+    paths = cut_files(spark, path, new_run_dir(spark, "csv"), csv_piece_bytes(spark))
+    df = csv_reader(spark).schema(schema).option("enforceSchema", False).csv(paths)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

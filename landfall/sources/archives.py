@@ -12,10 +12,9 @@ member for an archive that is empty or cannot be read. The manifest is written
 as a table under the staging folder; the staged members are then scanned with
 Spark's own CSV reader.
 
-With ``chunk_bytes`` set, the body of each CSV member is also cut into pieces
-of about that size at line breaks outside quoted fields, each prefixed with
-the header record, so Spark parses one large member in many tasks. Quote parity marks those breaks only in
-well-formed CSV, so cutting is opt-in; the whole member is staged as well.
+CSV members of more than ``chunk_bytes`` are staged as several pieces of about
+that size, cut where records end and each prefixed with the header record, so
+Spark parses one large member in many tasks (see ``records``).
 
 Staged names derive from a digest of the archive path and the member's index,
 never from the member name. A member is written under a hidden temporary name
@@ -29,8 +28,8 @@ import codecs
 import csv
 import hashlib
 import io
+import lzma
 import sys
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -40,6 +39,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.sources import files, records
+from landfall.sources.files import filesystem
+from landfall.sources.records import Pieces
+
 BLOCK_BYTES = 1 << 20
 
 MANIFEST_SCHEMA = T.StructType([
@@ -53,25 +56,10 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("valid_utf8", T.BooleanType()),
     T.StructField("chars", T.LongType()),
     T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("staged_file", T.StringType()),
     T.StructField("pieces", T.ArrayType(T.StringType())),
 ])
 
 
-def filesystem(uri: str):
-    """A pyarrow filesystem and the path inside it for a local path or URI."""
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), uri
-
-
 def archive_key(path: str) -> str:
     """A stable digest of an archive path, used to name its staged members."""
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:32]
@@ -87,95 +75,41 @@ def _read_header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[str]:
             return []
 
 
-class _BodySplitter:
-    """Cuts a CSV member's body into header-prefixed pieces at line breaks outside quotes.
+class StorageError(Exception):
+    """Storage failed while an archive was read, so nothing is known about the archive."""
+
+
+class _Stored:
+    """A file whose own errors can't be taken for damage inside the archive it holds."""
+
+    def __init__(self, file):
+        self._file = file
+
+    def __getattr__(self, name: str):
+        found = getattr(self._file, name)
+        if not callable(found):
+            return found
+
+        def call(*args):
+            try:
+                return found(*args)
+            except OSError as exc:
+                raise StorageError(f"{name}: {exc}") from exc
+
+        return call
 
-    Every piece starts with the member's header record, so the CSV reader
-    treats it exactly like the whole member (line-separator detection
-    included), and ends with a record's line break. Quote and line-break
-    bytes never occur inside multi-byte UTF-8 sequences, so the bytes can be
-    scanned directly.
-    """
 
-    def __init__(self, fs, root: str, name: str, limit: int):
-        self.fs, self.root, self.name, self.limit = fs, root, name, max(1, limit)
-        self.odd = False
-        self.in_header = True
-        self.header = bytearray()
-        self.out = None
-        self.temp = None
-        self.size = 0
-        self.pieces: list[str] = []
-
-    def _open(self) -> None:
-        final = f"{self.name}_{len(self.pieces):05d}"
-        self.temp = f"{self.root}/.{final}.{uuid.uuid4().hex}.tmp"
-        self.out = self.fs.open_output_stream(self.temp)
-        self.out.write(bytes(self.header))
-        self.pieces.append(final)
-        self.size = 0
-
-    def _close(self) -> None:
-        if self.out is not None:
-            self.out.close()
-            self.fs.move(self.temp, f"{self.root}/{self.pieces[-1]}")
-            self.out = None
-
-    def _emit(self, block: bytes, a: int, b: int) -> None:
-        if self.out is None:
-            self._open()
-        self.out.write(block[a:b])
-        self.size += b - a
-        if block.count(b'"', a, b) & 1:
-            self.odd = not self.odd
-
-    def _skip_header(self, block: bytes) -> int:
-        pos = 0
-        while self.in_header:
-            nl = block.find(b"\n", pos)
-            end = len(block) if nl < 0 else nl + 1
-            self.header += block[pos:end]
-            if block.count(b'"', pos, end) & 1:
-                self.odd = not self.odd
-            pos = end
-            if nl < 0:
-                return pos
-            if not self.odd:
-                self.in_header = False
-        return pos
-
-    def feed(self, block: bytes) -> None:
-        pos = self._skip_header(block) if self.in_header else 0
-        n = len(block)
-        while pos < n:
-            if self.out is None or self.size < self.limit:
-                room = self.limit - (self.size if self.out is not None else 0)
-                end = min(n, pos + max(room, 1))
-                self._emit(block, pos, end)
-                pos = end
-                continue
-            nl = block.find(b"\n", pos)
-            while nl >= 0:
-                outside = not (self.odd ^ bool(block.count(b'"', pos, nl) & 1))
-                self._emit(block, pos, nl + 1)
-                pos = nl + 1
-                if outside:
-                    self._close()
-                    break
-                nl = block.find(b"\n", pos)
-            else:
-                self._emit(block, pos, n)
-                pos = n
-
-    def finish(self) -> list[str]:
-        self._close()
-        return self.pieces
-
-    def abandon(self) -> None:
-        """Close an open piece without publishing it."""
-        if self.out is not None:
-            self.out.close()
-            self.out = None
+def _member_blocks(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[bytes]:
+    with zf.open(info) as member:
+        while True:
+            try:
+                block = member.read(BLOCK_BYTES)
+            except (OSError, lzma.LZMAError) as exc:
+                # what bzip2 and LZMA raise for damaged data
+                raise zipfile.BadZipFile(f"{info.filename}: {exc}") from exc
+            if not block:
+                return
+            yield block
 
 
 def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None, stage: bool = True) -> list[dict]:
@@ -183,57 +117,40 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None,
     base = {"path": path}
     if data is None or (isinstance(data, (bytes, bytearray)) and len(data) == 0):
         return [{**base, "archive_status": "empty", "error": "zero-byte file"}]
-    fs, root = filesystem(staging)
     key = archive_key(path)
     rows = []
     try:
-        handle = io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else data
+        handle = io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else _Stored(data)
         with zipfile.ZipFile(handle) as zf:
             for index, info in enumerate(zf.infolist()):
                 digest = hashlib.sha256()
                 decoder = codecs.getincrementaldecoder("utf-8")("strict")
                 valid, chars, size = True, 0, 0
-                final_name = f"{key}_{index:05d}"
-                final = f"{root}/{final_name}"
-                temp = f"{root}/.{final_name}.{uuid.uuid4().hex}.tmp"
-                splitter = None
-                if stage and chunk_bytes and info.filename.endswith(".csv"):
-                    splitter = _BodySplitter(fs, root, final_name, chunk_bytes)
-                out = fs.open_output_stream(temp) if stage else None
+                name = f"{key}_{index:05d}"
+                cut = chunk_bytes and info.filename.endswith(".csv") and info.file_size > chunk_bytes
+                # a limit above any size keeps a member in one piece
+                pieces = Pieces(staging, name, chunk_bytes if cut else sys.maxsize) if stage else None
                 try:
-                    with zf.open(info) as member:
-                        while True:
-                            block = member.read(BLOCK_BYTES)
-                            if not block:
-                                break
-                            size += len(block)
-                            digest.update(block)
-                            if out is not None:
-                                out.write(block)
-                            if splitter is not None:
-                                splitter.feed(block)
-                            if valid:
-                                try:
-                                    chars += len(decoder.decode(block))
-                                except UnicodeDecodeError:
-                                    valid = False
+                    for block in _member_blocks(zf, info):
+                        size += len(block)
+                        digest.update(block)
+                        if pieces is not None:
+                            pieces.feed(block)
+                        if valid:
+                            try:
+                                chars += len(decoder.decode(block))
+                            except UnicodeDecodeError:
+                                valid = False
                 except BaseException:
-                    # A damaged member: release the streams; the hidden
-                    # temporary files are never read.
-                    if out is not None:
-                        out.close()
-                    if splitter is not None:
-                        splitter.abandon()
+                    if pieces is not None:
+                        pieces.abandon()
                     raise
                 if valid:
                     try:
                         chars += len(decoder.decode(b"", final=True))
                     except UnicodeDecodeError:
                         valid = False
-                if out is not None:
-                    out.close()
-                    fs.move(temp, final)
-                pieces = splitter.finish() if splitter is not None else None
+                names = pieces.finish() if pieces is not None else None
                 header = None
                 if valid and info.filename.endswith(".csv"):
                     header = _read_header(zf, info)
@@ -247,8 +164,7 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None,
                     "valid_utf8": valid,
                     "chars": chars if valid else None,
                     "header": header,
-                    "staged_file": final_name if stage else None,
-                    "pieces": pieces,
+                    "pieces": names,
                 })
     except (
         zipfile.BadZipFile,
@@ -259,8 +175,8 @@ def _extract_one(path: str, data, staging: str, chunk_bytes: int | None = None,
         EOFError,
         ValueError,
     ) as exc:
-        # Truncated archives, bad checksums and damaged compressed streams. An
-        # OSError comes from storage, not from the archive: it fails the task.
+        # Truncated archives, bad checksums and damaged compressed streams.
+        # Errors of storage, on either side, fail the task.
         return [{**base, "archive_status": "corrupt", "error": f"{type(exc).__name__}: {exc}"}]
     # an archive without members is sound, and known by a row without one
     return rows or [{**base, "archive_status": "read"}]
@@ -271,7 +187,7 @@ def _extractor(staging: str, by_path: bool, chunk_bytes: int | None, stage: bool
         ("path", pa.string()), ("archive_status", pa.string()), ("error", pa.string()),
         ("member", pa.string()), ("member_index", pa.int32()), ("size", pa.int64()),
         ("sha256", pa.string()), ("valid_utf8", pa.bool_()), ("chars", pa.int64()),
-        ("header", pa.list_(pa.string())), ("staged_file", pa.string()),
+        ("header", pa.list_(pa.string())),
         ("pieces", pa.list_(pa.string())),
     ])
 
@@ -321,7 +237,8 @@ def extract_archives(
 
     # The executor code needs only the standard library and pyarrow; shipping
     # this module by value spares executors an install of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in (sys.modules[__name__], files, records):
+        cloudpickle.register_pickle_by_value(module)
     spark = archives.sparkSession
     members_dir = f"{staging_dir.rstrip('/')}/members"
     fs, root = filesystem(members_dir)
@@ -353,7 +270,6 @@ def extract_archives(
     prefix = F.lit(members_dir + "/")
     return (
         spark.read.parquet(out)
-        .withColumn("staged_path", F.concat(prefix, "staged_file"))
         .withColumn("piece_paths", F.transform("pieces", lambda p: F.concat(prefix, p)))
     )
 

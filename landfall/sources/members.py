@@ -11,9 +11,8 @@ many positional columns plus the corrupt-record column. Spark fills that
 column only for records with too few or too many fields, which the ragged-row
 report relies on; such records are still padded with NULLs or cut to width.
 
-A member cut into header-prefixed pieces during extraction is read from its
-pieces, which parse exactly like the whole member, so one large member is
-spread over many tasks.
+A large member was cut into header-prefixed pieces during extraction. They parse
+exactly like the whole member, but in many tasks.
 """
 
 from __future__ import annotations
@@ -24,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.sources.records import cut_files
 from landfall.survey import (
     QUESTION_MEMBER,
     QUESTION_REQUIRED_COLUMNS,
     RESPONSE_MEMBER,
     RESPONSE_TABLE_COLUMNS,
 )
+from landfall.workspace import csv_piece_bytes, new_run_dir
 
 CORRUPT = "_corrupt_record"
 #: A field with doubled quotes is two or more quoted runs in a row.
@@ -55,8 +56,10 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType |
     """Read CSV files in the export dialect, typed by ``schema`` or inferred from all values.
 
     Several files are bound to one header by position; to bind each file by
-    its own header names, scan staged members with ``scan_members``.
+    its own header names, scan staged members with ``scan_members``. Large files
+    are cut first, so that many tasks parse them.
     """
+    paths = cut_files(spark, paths, new_run_dir(spark, "csv"), csv_piece_bytes(spark))
     reader = csv_reader(spark)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(paths)
@@ -77,8 +80,6 @@ def archive_catalogue(manifest: DataFrame) -> DataFrame:
         of(RESPONSE_MEMBER, "valid_utf8").alias("responses_utf8"),
         of(QUESTION_MEMBER, "header").alias("questions_header"),
         of(RESPONSE_MEMBER, "header").alias("responses_header"),
-        of(QUESTION_MEMBER, "staged_path").alias("questions_file"),
-        of(RESPONSE_MEMBER, "staged_path").alias("responses_file"),
         of(QUESTION_MEMBER, "piece_paths").alias("questions_pieces"),
         of(RESPONSE_MEMBER, "piece_paths").alias("responses_pieces"),
     )
@@ -116,33 +117,22 @@ def is_usable() -> Column:
 
 @dataclass(frozen=True)
 class MemberFile:
-    """A staged member: the whole file, its header, and the body pieces when it was cut."""
+    """A staged member: its header and its files, several if it was cut."""
 
     path: str
-    staged_path: str
     header: list[str]
-    pieces: list[str] | None = None
+    pieces: list[str]
 
 
 def member_files(catalogue: DataFrame, member: str, usable_only: bool = True) -> list[MemberFile]:
-    """Staged files of one member, one per archive.
+    """Staged files of one member, one entry per archive.
 
     This reads file metadata only, one row per archive, to plan the scans.
     """
     prefix = "questions" if member == QUESTION_MEMBER else "responses"
-    rows = catalogue
-    if usable_only:
-        rows = rows.where(is_usable())
-    rows = rows.where(F.col(f"{prefix}_file").isNotNull() & F.col(f"{prefix}_header").isNotNull())
-    return [
-        MemberFile(
-            r["path"],
-            r[f"{prefix}_file"],
-            list(r[f"{prefix}_header"]),
-            list(r[f"{prefix}_pieces"]) if r[f"{prefix}_pieces"] is not None else None,
-        )
-        for r in rows.select("path", f"{prefix}_file", f"{prefix}_header", f"{prefix}_pieces").collect()
-    ]
+    rows = catalogue.where(is_usable()) if usable_only else catalogue
+    rows = rows.where(F.col(f"{prefix}_pieces").isNotNull() & F.col(f"{prefix}_header").isNotNull())
+    return [MemberFile(*r) for r in rows.select("path", f"{prefix}_header", f"{prefix}_pieces").collect()]
 
 
 def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
@@ -163,8 +153,7 @@ def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
             [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
             + [T.StructField(CORRUPT, T.StringType())]
         )
-        # Whole members, or their header-prefixed pieces where they were cut.
-        paths = [p for f in group for p in (f.pieces if f.pieces is not None else [f.staged_path])]
+        paths = [p for f in group for p in f.pieces]
         df = (
             csv_reader(spark)
             .schema(schema)
@@ -190,7 +179,7 @@ def scan_members(spark: SparkSession, files: list[MemberFile]) -> DataFrame:
         [
             (p.rsplit("/", 1)[-1], f.path, f.header)
             for f in files
-            for p in (f.pieces if f.pieces is not None else [f.staged_path])
+            for p in f.pieces
         ],
         "staged_file string, path string, header array<string>",
     )

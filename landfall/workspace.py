@@ -49,11 +49,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 PIECE_BYTES_CONF = "spark.landfall.csvPieceBytes"
 
 
-def csv_piece_bytes(spark: SparkSession) -> int | None:
-    """Size to cut CSV members into for parallel parsing, from the session; None keeps them whole.
-
-    Cutting relies on quote parity, which is sound for well-formed CSV only,
-    so it is off unless ``spark.landfall.csvPieceBytes`` is set.
-    """
-    value = spark.conf.get(PIECE_BYTES_CONF, None)
-    return int(value) if value else None
+def csv_piece_bytes(spark: SparkSession) -> int:
+    """Size above which CSV files are cut for parallel parsing: ``spark.landfall.csvPieceBytes``, or 64 MB."""
+    return int(spark.conf.get(PIECE_BYTES_CONF, str(64 << 20)))

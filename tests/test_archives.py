@@ -218,28 +218,22 @@ def test_cut_members_scan_like_whole_ones(spark, extracted):
     assert sorted(tuple(r) for r in L.member_row_counts(cut).collect()) == sorted(tuple(r) for r in L.member_row_counts(whole).collect())
 
 
-def test_pieces_reassemble_the_member(tmp_path):
-    from pyarrow import fs as pafs
-
-    from landfall.sources.archives import _BodySplitter
-
-    # Made-up member with quoted line breaks, doubled quotes and CRLF endings.
-    header = b'\xef\xbb\xbfa,"b\nc",d\r\n'
-    body = b"".join(
-        f'{i},"x\r\ny ""{i}"", z",{"w" * (i % 7)}\r\n'.encode() for i in range(200)
-    )
-    splitter = _BodySplitter(pafs.LocalFileSystem(), str(tmp_path), "m", 97)
-    data = header + body
-    for k in range(0, len(data), 13):
-        splitter.feed(data[k:k + 13])
-    names = splitter.finish()
-    parts = [(tmp_path / n).read_bytes() for n in names]
-    assert len(parts) > 10
-    assert all(part.startswith(header) for part in parts)
-    bodies = [part[len(header):] for part in parts]
-    assert b"".join(bodies) == body
-    for piece in bodies:
-        assert piece.endswith(b"\r\n") and piece.count(b'"') % 2 == 0
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_marks_only_its_own_archive(spark, method):
+    def archive(damaged: bool) -> bytes:
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", method) as zf:
+            zf.writestr(RESPONSE_MEMBER, response_csv([answer_row(i, Country=f"Land {i * 7919}") for i in range(300)]))
+        data = bytearray(out.getvalue())
+        if damaged:
+            # made-up damage inside the compressed member
+            middle = len(data) // 3
+            data[middle : middle + 40] = bytes(b ^ 0x5A for b in data[middle : middle + 40])
+        return bytes(data)
+
+    rows = landing_rows({"data_20240101000000.zip": (archive(False), T0), "data_20240102000000.zip": (archive(True), T0)})
+    found = L.ExtractedArchives(spark, spark.createDataFrame(rows, LANDING_SCHEMA)).manifest.collect()
+    assert {_name(r["path"]): r["archive_status"] for r in found} == {"data_20240101000000.zip": "read", "data_20240102000000.zip": "corrupt"}
 
 
 def test_check_only_extraction_agrees(spark, extracted):
@@ -249,7 +243,7 @@ def test_check_only_extraction_agrees(spark, extracted):
     assert sorted(map(tuple, checked.manifest.select(*cols).collect()), key=repr) == sorted(
         map(tuple, staged.manifest.select(*cols).collect()), key=repr
     )
-    assert checked.manifest.where(F.col("staged_file").isNotNull()).count() == 0
+    assert checked.manifest.where(F.col("pieces").isNotNull()).count() == 0
     got = {_name(r["path"]): r["status"] for r in L.landing_validation(archives, checked).collect()}
     assert got == EXPECTED_STATUS
     with pytest.raises(ValueError, match="not staged"):

@@ -193,7 +193,7 @@ def test_inferred_types_agree_with_spark_inference(spark, tables):
         .collect()
     }
     for f in member_files(extracted.catalogue, RESPONSE_MEMBER):
-        for field in read_csv(spark, f.staged_path).schema.fields:
+        for field in read_csv(spark, f.pieces).schema.fields:
             key = (f.path, field.name)
             expected = "string" if key in edged else field.dataType.simpleString()
             assert mine[key] == expected, key
