@@ -28,7 +28,7 @@ from pyspark.sql import SparkSession
 
 from landfall.operators.limits import TableContract
 from landfall.plans import analytics, history, landing, loads, staged, staging, store, survey_load
-from landfall.plans.loads import Targets
+from landfall.plans.loads import Targets, response_table
 from landfall.sinks.tables import ParquetTable, question_table_schema, response_table_schema
 from landfall.survey import QUESTION_TABLE, RESPONSE_TABLE
 
@@ -48,7 +48,7 @@ def targets_in(spark: SparkSession, folder: str, contract: TableContract) -> Tar
     folder = folder.rstrip("/")
     return Targets(
         ParquetTable(spark, f"{folder}/{QUESTION_TABLE}", question_table_schema()),
-        ParquetTable(spark, f"{folder}/{RESPONSE_TABLE}", response_table_schema(contract.columns)),
+        response_table(spark, f"{folder}/{RESPONSE_TABLE}", contract),
     )
 
 

@@ -2,8 +2,8 @@
 
 Targets are Parquet tables (see ``landfall.sinks.tables``). Unless a caller
 passes its own, each job loads into fresh tables below the shared folder, the
-response table starting as a copy of ``response_store``, and returns what it
-wrote, read back from the target.
+response table starting with the rows of ``response_store`` where they are, and
+returns what it wrote, read back from the target.
 
 A response load renders the 20 columns as text, checks the character limits
 inside the job that stages the batch, assigns dense serial ids above the
@@ -13,6 +13,7 @@ publishes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from landfall.survey import (
     RESPONSE_TABLE,
     RESPONSE_TABLE_COLUMNS,
 )
-from landfall.workspace import new_run_dir, read_table, shared_dir
+from landfall.workspace import new_run_dir, read_table, shared_dir, table_path
 
 
 @dataclass
@@ -43,19 +44,27 @@ class Targets:
     responses: ParquetTable
 
 
-def fresh_targets(spark: SparkSession, store: DataFrame | None = None, contract: TableContract | None = None) -> Targets:
+def response_table(spark: SparkSession, location: str, contract: TableContract) -> ParquetTable:
+    """A response table partitioned by snapshot, so that reading one snapshot opens its files only."""
+    return ParquetTable(spark, location, response_table_schema(contract.columns), partition_by="snapshot")
+
+
+def fresh_targets(
+    spark: SparkSession, store: DataFrame | str | None = None, contract: TableContract | None = None
+) -> Targets:
     """New question and response tables below the shared folder.
 
-    ``store``, when given, is copied into the response table first, as the
-    rows earlier loads left there.
+    ``store`` holds the rows that earlier loads left in the response table: the
+    path of Parquet files, which are read where they are, or rows to copy.
     """
     run = new_run_dir(spark, "tables")
-    contract = contract or TableContract.responses()
     targets = Targets(
         ParquetTable(spark, f"{run}/{QUESTION_TABLE}", question_table_schema()),
-        ParquetTable(spark, f"{run}/{RESPONSE_TABLE}", response_table_schema(contract.columns)),
+        response_table(spark, f"{run}/{RESPONSE_TABLE}", contract or TableContract.responses()),
     )
-    if store is not None:
+    if isinstance(store, str):
+        targets.responses.start_from(store)
+    elif store is not None:
         targets.responses.append(store)
     return targets
 
@@ -98,8 +107,13 @@ def stage_responses(
     text = batch.select(*carried, *render)
     if keys:
         text = skip_conflicts(text, table.read(), keys)
-    start = table.max_value("response_id")
-    return with_serial_ids(text, "response_id", start, order_by), start
+    before = []
+
+    def reserve(count: int) -> int:
+        before.append(table.reserve_ids("response_id", count))
+        return before[0]
+
+    return with_serial_ids(text, "response_id", reserve, order_by), before[0]
 
 
 def append_responses(
@@ -130,8 +144,7 @@ def _contract(spark: SparkSession, tables_dir: str) -> TableContract:
 
 def _setup(spark: SparkSession, tables_dir: str, with_store: bool = True):
     contract = _contract(spark, tables_dir)
-    store = read_table(spark, tables_dir, "response_store") if with_store else None
-    return contract, fresh_targets(spark, store, contract)
+    return contract, fresh_targets(spark, table_path(tables_dir, "response_store") if with_store else None, contract)
 
 
 def staged_question_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +191,39 @@ def enforce_length_limits_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return enforce_lengths(batch, contract)
 
 
+def overlapping_loads_job(spark: SparkSession, tables_dir: str, loads: int = 2) -> DataFrame:
+    """The newest cohort, appended by several loads at the same time; all rows that they added."""
+    contract, targets = _setup(spark, tables_dir)
+    batch = cohort(newest_snapshot(read_table(spark, tables_dir, "raw_responses")))
+    start = targets.responses.max_value("response_id")
+    with ThreadPoolExecutor(loads) as pool:
+        for load in [pool.submit(append_responses, targets.responses, batch, contract) for _ in range(loads)]:
+            load.result()
+    return appended_since(targets.responses, start).select("response_id", *contract.columns)
+
+
+def replace_under_readers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the question table snapshot by snapshot while a report reads it; what two readers saw.
+
+    ``before`` opened the table ahead of the last replacement and read it
+    afterwards. Replaced versions are deleted once nobody reads them.
+    """
+    questions = read_table(spark, tables_dir, "raw_questions")
+    table, seen = fresh_targets(spark).questions, new_run_dir(spark, "readers")
+    snapshots = sorted(r["snapshot"] for r in questions.select("snapshot").distinct().collect())
+    for snapshot in snapshots[:-1]:
+        table.overwrite(question_rows(questions.where(F.col("snapshot") == snapshot)))
+        table.retire()
+    with table.reading() as rows:
+        for snapshot in snapshots[-1:]:
+            table.overwrite(question_rows(questions.where(F.col("snapshot") == snapshot)))
+            table.retire()
+        rows.withColumn("reader", F.lit("before")).write.parquet(f"{seen}/before")
+    table.retire()
+    table.read().withColumn("reader", F.lit("after")).write.parquet(f"{seen}/after")
+    return spark.read.parquet(f"{seen}/before", f"{seen}/after").select("reader", *QUESTION_TABLE_COLUMNS)
+
+
 def append_named_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     contract = _contract(spark, tables_dir)
     responses = read_table(spark, tables_dir, "raw_responses")
@@ -251,9 +297,8 @@ def upsert_from_snapshot(store: DataFrame, cohort_rows: DataFrame, contract: Tab
 
 def upsert_store_from_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     contract = _contract(spark, tables_dir)
-    store = read_table(spark, tables_dir, "response_store")
     rows = cohort(newest_snapshot(read_table(spark, tables_dir, "raw_responses")))
-    targets = fresh_targets(spark, store, contract)
+    targets = fresh_targets(spark, table_path(tables_dir, "response_store"), contract)
     upsert_from_snapshot(targets.responses.read(), rows, contract, targets.responses)
     return targets.responses.read()
 

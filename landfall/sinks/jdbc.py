@@ -121,6 +121,10 @@ class JdbcTable:
         row = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
+    def reserve_ids(self, column: str, count: int) -> int:
+        """The greatest id in use. One load at a time is assumed, unless the database assigns the ids."""
+        return self.max_value(column)
+
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         props = {**self.properties, "batchsize": str(self.batch_size)}
         df.write.jdbc(self.url, quote_table(table), mode=mode, properties=props)

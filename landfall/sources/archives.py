@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.sources import files, records
-from landfall.sources.files import filesystem
+from landfall.sources.files import filesystem, opens
+from landfall.sources.landing import with_content
 from landfall.sources.records import Pieces
 
 BLOCK_BYTES = 1 << 20
@@ -243,6 +244,9 @@ def extract_archives(
     members_dir = f"{staging_dir.rstrip('/')}/members"
     fs, root = filesystem(members_dir)
     fs.create_dir(root, recursive=True)
+    first = None if "content" in archives.columns else archives.select("path").first()
+    if first is not None and not opens(first["path"]):
+        archives = with_content(archives)
     by_path = "content" not in archives.columns
     cols = ["path"] if by_path else ["path", "content"]
     source = archives.select(*cols)

@@ -19,28 +19,29 @@ def landing_from_directory(spark: SparkSession, directory: str) -> DataFrame:
     """List a landing directory, non-recursively: (path, modification_time, length).
 
     Spark's binary-file source drops zero-byte files, which would hide an
-    empty newest archive and let an older one load, so the listing is taken
-    from the file system itself. It holds file metadata only, one row per file
-    directly in the directory; extraction opens each archive on an executor
-    by its path.
+    empty newest archive and let an older one load, so the listing comes from
+    the file system that Spark itself uses for the directory. It holds file
+    metadata only, one row per file directly in the directory.
     """
-    import datetime as dt
+    folder = spark._jvm.org.apache.hadoop.fs.Path(directory)
+    prefix = directory.rstrip("/")
+    rows = [
+        (f"{prefix}/{f.getPath().getName()}", f.getModificationTime(), f.getLen())
+        for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        if f.isFile()
+    ]
+    listed = spark.createDataFrame(rows, "path string, millis bigint, length bigint")
+    return listed.select("path", F.timestamp_millis("millis").alias("modification_time"), "length")
 
-    from pyarrow import fs as pafs
 
-    from landfall.sources.files import filesystem
+def with_content(archives: DataFrame) -> DataFrame:
+    """``archives`` with the bytes that Spark reads for them, NULL for empty files.
 
-    fs, root = filesystem(directory)
-    prefix = directory.rstrip("/")
-    rows = []
-    for info in fs.get_file_info(pafs.FileSelector(root.rstrip("/") or "/", recursive=False)):
-        if info.type != pafs.FileType.File:
-            continue
-        mtime = info.mtime
-        if mtime is not None and mtime.tzinfo is None:
-            mtime = mtime.replace(tzinfo=dt.timezone.utc)
-        rows.append((f"{prefix}/{info.base_name}", mtime, int(info.size)))
-    return spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint")
+    For storage that only Spark can open; a file may have up to 2 GB.
+    """
+    folders = archives.select(F.regexp_extract("path", "^(.*)/", 1).alias("folder")).distinct().collect()
+    files = archives.sparkSession.read.format("binaryFile").load([r["folder"] for r in folders])
+    return archives.join(files.select("path", "content"), "path", "left")
 
 
 def _normalise(path: Column) -> Column:

@@ -32,7 +32,7 @@ def test_half_committed_append_is_invisible(spark):
     rows = [spark.createDataFrame([(x, "text")], "qname string, question string") for x in "abc"]
     table.append(rows[0])
     # a driver that stops before the marker leaves these files behind
-    rows[1].write.parquet(f"{table.location}/v000002")
+    rows[1].write.parquet(f"{table.location}/version=7")
     assert [r["qname"] for r in table.read().collect()] == ["a"]
     table.append(rows[2])
     assert sorted(r["qname"] for r in table.read().collect()) == ["a", "c"]
