@@ -12,8 +12,10 @@ Large sets are cut into ranges of the hash space, each indexed by itself: in
 one of them at least, no more than its share of the differing shingles falls.
 Candidates must pass a bound on how many shingles differ, from bit maps of these
 parts, and are then verified exactly. At first each set only meets one random
-neighbour at each key. Only sets that those links leave apart then meet all
-others of their keys, so a large group of near copies needs few of its pairs.
+neighbour at each key. The groups that these links form then meet through one
+random member each, as long as that still joins some. Only what stays apart
+meets at all keys it shares, so a large group of near copies needs few of its
+pairs.
 
 Frequency comes from a table of hashed counters over all shingles. It only
 decides the order, so collisions cost time, never links.
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.graph import connected_components
-from landfall.llm.joins import if_small
 from landfall.llm.texts import Texts, map_texts, scramble, shingles, text_slices
+from landfall.operators.keyfilter import may_have_key_of
 from landfall.workspace import new_run_dir, read_table
 
 SHINGLE = 5
@@ -136,9 +138,11 @@ def shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     Every part has the row's doc_id, n_shingles and set_id, which equal sets
     share, its part_id, the number of parts that it is one of, its parity map as
-    integers, and its index keys. ``whole`` marks a row's first part.
+    integers, and its index keys. ``whole`` marks a row's first part. Of equal
+    sets in one task, the first one alone has keys.
     """
     frequent = _frequent_counters(documents, length)
+    seen: set[int] = set()  # each task has its own
     names = ["doc_id", "n_shingles", "set_id", "whole", "part_id", "parts", *_LANE_NAMES, "keys"]
     kinds = ["long", "long", "long", "boolean", "long", "long", *["long"] * _LANES, "array<long>"]
 
@@ -156,7 +160,8 @@ def shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 parts.append((own_id ^ (count + j) * 0x5851F42D4C957F2D) & (1 << 63) - 1)
                 uses.append(count)
                 lanes_of.append(parity_map(own, 64 * _LANES))
-                keys.append(own_keys.view(np.int64))
+                keys.append(own_keys.view(np.int64)[: 0 if own_id in seen else None])
+            seen.add(own_id)
         packed = np.stack(lanes_of).view(np.int64)
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         columns = [batch.column("doc_id").cast(pa.int64()).take(pa.array(owner)), pa.array(sizes, pa.int64())]
@@ -184,16 +189,25 @@ def _token_sets(documents: DataFrame, length: int) -> DataFrame:
 def _index(parts: DataFrame) -> DataFrame:
     """Parts by the keys that other parts share: key, part_id, and a ``neighbour`` at that key, chosen at random.
 
-    Rows stream through a sort by key, so a frequent key is never held in memory.
+    The last part of a key has no neighbour. Rows stream through a sort by key,
+    so a frequent key is never held in memory.
     """
     entries = parts.select(F.explode("keys").alias("key"), "part_id")
-    at_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "part_id"))
-    before, after = F.lag("part_id").over(at_key), F.lead("part_id").over(at_key)
-    return (
-        entries.select("key", "part_id", before.alias("neighbour"), after.alias("_after"))
-        .where((F.col("neighbour") != F.col("part_id")) | (F.col("_after") != F.col("part_id")))
-        .drop("_after")
-    )
+    at_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "part_id"), "part_id")
+    # equal sets of several tasks stand side by side: the last one stays
+    placed = entries.select("key", "part_id", F.lead("part_id").over(at_key).alias("neighbour"), F.first("part_id").over(at_key).alias("_first"))
+    return placed.where((F.coalesce("neighbour", "_first") != F.col("part_id"))).drop("_first")
+
+
+def _strangers(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of parts that share a key, from groups that don't know each other: part_id, neighbour.
+
+    ``placed`` has key, part_id and component. At each key the components stand
+    in a random order, and each meets the next through a random part.
+    """
+    at_key = Window.partitionBy("key").orderBy(F.xxhash64("component", F.lit(turn)), "component", F.xxhash64("part_id", F.lit(turn)))
+    before = placed.withColumns({"neighbour": F.lag("part_id").over(at_key), "_before": F.lag("component").over(at_key)})
+    return before.where("_before <> component").select("part_id", "neighbour").distinct()
 
 
 def _may_be_similar(percent: int):
@@ -237,29 +251,46 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
     every = stored(shingle_sets(documents, length, percent), "sets")
     sets = every.where("whole").select("doc_id", "n_shingles", "set_id")
     chosen = sets.groupBy("set_id").agg(F.min(row).alias("_row"))
-    parts = every.withColumn("_row", row).join(if_small(chosen), ["set_id", "_row"], "left_semi")
     facts = every.select("part_id", "set_id", "n_shingles", "parts", *_LANE_NAMES).dropDuplicates(["part_id"])
+    facts = stored(facts, "facts")
     others = facts.withColumnsRenamed({c: f"_{c}" for c in facts.columns})
-    index = stored(_index(parts), "index")
+    index = stored(_index(every), "index")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}-pairs")
         members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        rows = chosen.join(if_small(members), "set_id", "left_semi").select("_row").distinct()
-        texts = documents.join(if_small(rows), row == F.col("_row"), "left_semi")
+        rows = stored(chosen.join(members, "set_id", "left_semi").select("_row").distinct(), f"{name}-rows")
+        # few other texts pass the filter, so the join moves little more than it must
+        texts = documents.select("text", row.alias("_row"))
+        texts = texts.where(may_have_key_of(rows, ["_row"])).join(rows, "_row", "left_semi")
         tokens = stored(_token_sets(texts, length), f"{name}-tokens").groupBy("set_id").agg(F.first("tokens").alias("tokens"))
         return stored(_verified(pairs, tokens, percent), f"{name}-links")
 
-    meetings = index.where("neighbour <> part_id").select("part_id", "neighbour").distinct()
-    met = meetings.join(facts, "part_id").join(others, F.col("neighbour") == F.col("_part_id")).where(_may_be_similar(percent))
-    links = verified(_pairs(met), "neighbour")
-    components = connected_components(links)
-
-    grouped = facts.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    grouped = index.select("key", "part_id").distinct().join(grouped.withColumn("component", F.coalesce("component", "set_id")), "part_id")
-    across = grouped.withColumnsRenamed({c: f"_{c}" for c in grouped.columns})
-    apart = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
-    rest = verified(_pairs(grouped.join(across, apart & _may_be_similar(percent))), "other")
+    def similar(meetings: DataFrame, name: str) -> DataFrame:
+        met = meetings.join(facts, "part_id").join(others, F.col("neighbour") == F.col("_part_id"))
+        return verified(_pairs(met.where(_may_be_similar(percent))), name)
+
+    def grouped(components: DataFrame) -> DataFrame:
+        """The index with the component of each part, at keys that several components share."""
+        of_part = facts.select("part_id", F.col("set_id").alias("node")).join(components, "node", "left")
+        placed = index.select("key", "part_id").join(of_part.select("part_id", F.coalesce("component", "node").alias("component")), "part_id")
+        at_key = placed.groupBy("key").agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
+        return placed.join(at_key.where("_least < _most").select("key"), "key", "left_semi")
+
+    fresh = similar(index.where("neighbour <> part_id").select("part_id", "neighbour").distinct(), "neighbours")
+    links, turn = fresh, 0
+    while True:
+        components = connected_components(links)
+        apart = stored(grouped(components), f"apart{turn}")
+        fresh = similar(_strangers(apart, turn), f"strangers{turn}")
+        if fresh.isEmpty():
+            break
+        links, turn = links.unionByName(fresh), turn + 1
+
+    left = apart.join(facts, "part_id")
+    right = left.withColumnsRenamed({c: f"_{c}" for c in left.columns})
+    across = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
+    rest = verified(_pairs(left.join(right, across & _may_be_similar(percent))), "rest")
     if not rest.isEmpty():
         components = connected_components(links.unionByName(rest))
 
@@ -279,9 +310,26 @@ def similar_documents_job(spark, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without those that have a smaller doc_id in their group, columns as they are.
+    """One row of each group of similar ``documents`` (doc_id, text), columns as they are.
 
-    Rows without an id, or that repeat a kept id, stay.
+    The row with the smallest doc_id stays. Where an id repeats or is NULL, rows
+    are told apart by their texts, so a text without a similar one is never
+    lost. Rows without words stay.
     """
-    others = similar_groups(documents, length, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "groups")
+    key = F.xxhash64("doc_id", "text")
+    keyed = documents.select(key.alias("doc_id"), "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"))
+    groups = similar_groups(keyed, length, percent).where("n_shingles > 0").groupBy("doc_id").agg(
+        F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")
+    )
+    groups.join(keyed.select("doc_id", "id").distinct(), "doc_id").write.parquet(folder)
+    groups = spark.read.parquet(folder)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("id", "doc_id")).alias("kept")).select("kept.doc_id")
+    gone = groups.join(first, "doc_id", "left_anti").select("doc_id")
+    # rows equal in id and text share a key: they leave together, and one of them comes back
+    repeated = groups.where("copies > 1").select("doc_id")
+    gone, back = gone.unionByName(repeated).distinct(), repeated.join(first, "doc_id", "left_semi")
+    alone = documents.join(gone, key == gone["doc_id"], "left_anti")
+    one = documents.join(back, key == back["doc_id"], "left_semi")
+    one = one.groupBy(key.alias("_key")).agg(F.first(F.struct(*documents.columns)).alias("_one")).select("_one.*")
+    return alone.unionByName(one)

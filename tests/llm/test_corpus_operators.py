@@ -183,3 +183,16 @@ def test_quotes_rebuild_a_reply_tree(spark):
         ("m", "5"): ("5", 0, None, "Hello"),
         ("n", "1"): ("1", 0, None, ""),
     }
+
+
+def test_one_text_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    # repeated and missing ids: a copy goes, a text of its own never does
+    rows = [(1, long, "a"), (1, other, "b"), (2, long, "c"), (None, long, "d"), (None, "alone here", "e"), (3, other + " end", "f"),
+            (4, "twice the same", "g"), (4, "twice the same", "g"), (5, None, "h"), (5, None, "h"), (6, "", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
+    kept = similarity_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["_key"] for r in kept.collect()) == ["a", "b", "e", "g", "h", "h", "i"]
+    assert similarity_join.one_of_each_group(docs.limit(0)).count() == 0
