@@ -13,9 +13,8 @@ one of them at least, no more than its share of the differing shingles falls.
 Candidates must pass a bound on how many shingles differ, from bit maps of these
 parts, and are then verified exactly. At first each set only meets one random
 neighbour at each key. The groups that these links form then meet through one
-random member each, as long as that still joins some. Only what stays apart
-meets at all keys it shares, so a large group of near copies needs few of its
-pairs.
+random member each. Only what stays apart meets at all keys it shares, so a
+large group of near copies needs few of its pairs.
 
 Frequency comes from a table of hashed counters over all shingles. It only
 decides the order, so collisions cost time, never links.
@@ -23,6 +22,8 @@ decides the order, so collisions cost time, never links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -36,7 +37,8 @@ from landfall.workspace import new_run_dir, read_table
 SHINGLE = 5
 PERCENT = 80
 #: Hashed frequency counters, and how far above their mean a counter marks its shingles as frequent.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 20
+_CHUNK = 1 << 14
 #: From this percentage on, so few shingles differ that similar sets share a pair of neighbours.
 PAIRS_FROM = 75
 FREQUENT = 2.0
@@ -118,19 +120,28 @@ def _frequent_counters(documents: DataFrame, length: int) -> np.ndarray:
     """Which hashed counters hold far more shingles than the mean."""
 
     def run(batches):
-        counts = np.zeros(COUNTERS, dtype=np.int64)
+        counts = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for _, _, texts in text_slices(batch.column("text"), lower=True):
                 hashes, _ = shingle_hashes(texts, length)
-                counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["counter", "n"])
-
-    counted = documents.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    for row in counted.collect():
-        counts[row["counter"]] = row["n"]
-    return counts > FREQUENT * counts.mean() + 10
+                np.add.at(counts, (hashes % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
+        chunks = [c.tobytes() for c in np.minimum(counts, 65535).astype("<u2").reshape(-1, _CHUNK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks))), pa.array(chunks, pa.binary())], names=["chunk", "counts"])
+
+    def add(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, chunk = np.zeros(_CHUNK, dtype="<i8"), None
+        for batch in chunks:
+            chunk = batch.column("chunk")[:1]
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_py(), "<u2")
+        yield pa.RecordBatch.from_arrays([chunk, pa.array([total.tobytes()], pa.binary())], names=["chunk", "counts"])
+
+    kinds = "chunk long, counts binary"
+    counted = documents.select("text").mapInArrow(run, kinds).groupBy("chunk").applyInArrow(add, kinds).collect()
+    counts = np.zeros((COUNTERS // _CHUNK, _CHUNK), dtype=np.int64)
+    for row in counted:
+        counts[row["chunk"]] = np.frombuffer(row["counts"], "<i8")
+    return counts.ravel() > FREQUENT * counts.mean() + 10
 
 
 def shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -199,13 +210,13 @@ def _index(parts: DataFrame) -> DataFrame:
     return placed.where((F.coalesce("neighbour", "_first") != F.col("part_id"))).drop("_first")
 
 
-def _strangers(placed: DataFrame, turn: int) -> DataFrame:
+def _strangers(placed: DataFrame) -> DataFrame:
     """Pairs of parts that share a key, from groups that don't know each other: part_id, neighbour.
 
     ``placed`` has key, part_id and component. At each key the components stand
     in a random order, and each meets the next through a random part.
     """
-    at_key = Window.partitionBy("key").orderBy(F.xxhash64("component", F.lit(turn)), "component", F.xxhash64("part_id", F.lit(turn)))
+    at_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "component"), "component", F.xxhash64("key", "part_id"))
     before = placed.withColumns({"neighbour": F.lag("part_id").over(at_key), "_before": F.lag("component").over(at_key)})
     return before.where("_before <> component").select("part_id", "neighbour").distinct()
 
@@ -274,19 +285,16 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
         """The index with the component of each part, at keys that several components share."""
         of_part = facts.select("part_id", F.col("set_id").alias("node")).join(components, "node", "left")
         placed = index.select("key", "part_id").join(of_part.select("part_id", F.coalesce("component", "node").alias("component")), "part_id")
-        at_key = placed.groupBy("key").agg(F.min("component").alias("_least"), F.max("component").alias("_most"))
-        return placed.join(at_key.where("_least < _most").select("key"), "key", "left_semi")
-
-    fresh = similar(index.where("neighbour <> part_id").select("part_id", "neighbour").distinct(), "neighbours")
-    links, turn = fresh, 0
-    while True:
-        components = connected_components(links)
-        apart = stored(grouped(components), f"apart{turn}")
-        fresh = similar(_strangers(apart, turn), f"strangers{turn}")
-        if fresh.isEmpty():
-            break
-        links, turn = links.unionByName(fresh), turn + 1
+        at_key = Window.partitionBy("key")
+        ends = {"_least": F.min("component").over(at_key), "_most": F.max("component").over(at_key)}
+        return placed.withColumns(ends).where("_least < _most").select("key", "part_id", "component")
+
+    links = similar(index.where("neighbour <> part_id").select("part_id", "neighbour").distinct(), "neighbours")
+    apart = grouped(connected_components(links))
+    links = links.unionByName(similar(_strangers(apart), "strangers"))
+    components = connected_components(links)
 
+    apart = grouped(components)
     left = apart.join(facts, "part_id")
     right = left.withColumnsRenamed({c: f"_{c}" for c in left.columns})
     across = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
@@ -317,7 +325,7 @@ def one_of_each_group(documents: DataFrame, length: int = SHINGLE, percent: int
     lost. Rows without words stay.
     """
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "groups")
-    key = F.xxhash64("doc_id", "text")
+    key = F.xxhash64(documents["doc_id"], documents["text"])
     keyed = documents.select(key.alias("doc_id"), "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"))
     groups = similar_groups(keyed, length, percent).where("n_shingles > 0").groupBy("doc_id").agg(
         F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")
