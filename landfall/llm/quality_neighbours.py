@@ -119,12 +119,13 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     is replaced. At most SAMPLE_ROWS labelled documents are fitted and vote.
     """
     model = fit_neighbours(*_labelled_counts(documents, labels))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # as plain arrays, which executors read without this package
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     through = [f for f in documents.schema.fields if f.name != "score"]
     schema = T.StructType([*through, T.StructField("score", T.DoubleType())])
 
     def make(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        score = shared.value.score(term_counts(texts)).astype(float)
+        score = Neighbours(*shared.value).score(term_counts(texts)).astype(float)
         return pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in through), pa.array(score)], names=schema.names)
 
     return map_texts(documents.select([f.name for f in through]), "text", make, schema)
