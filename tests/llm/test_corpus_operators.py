@@ -1,6 +1,7 @@
 """Operators over whole corpora, against brute force or the laws of their results."""
 
 import collections
+import math
 import random
 
 import numpy as np
@@ -110,6 +111,48 @@ def test_leaks_are_found_whole_and_slightly_changed(spark, corpus):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def weighted_leaks(text, items):
+    """Each item's best similarity to a window of the text, over all windows."""
+    def runs(words, n):
+        return collections.Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+
+    split = {i: t.lower().split() for i, t in items}
+    own = {i: runs(w, min(5, len(w))) for i, w in split.items()}
+    held = collections.Counter(r for c in own.values() for r in c)
+    weight = {r: math.log(1 + len(items) / n) for r, n in held.items()}
+    unseen, words, best = math.log(1 + len(items)), text.lower().split(), {}
+    for i, w in split.items():
+        for at in range(max(1, len(words) - len(w) + 1)):
+            window = runs(words[at : at + len(w)], min(5, len(w)))
+            common = sum(n * weight[r] for r, n in (window & own[i]).items())
+            total = sum(n * weight.get(r, unseen) for r, n in (window | own[i]).items())
+            best[i] = max(best.get(i, 0), common / total if total else 0)
+    return {i: s for i, s in best.items() if s >= 0.8}
+
+
+def test_leaks_equal_a_scan_of_all_windows(spark, corpus):
+    rng = random.Random(8)
+    vocabulary = sorted({w for _, t, _ in corpus[0][:60] for w in t.split()})
+    head = rng.choices(vocabulary, k=9)
+    items = [(i, " ".join([*head[: 3 * (i % 4)], *rng.choices(vocabulary, k=rng.randrange(10, 60))])) for i in range(12)]
+    items += [(20, "three short words"), (21, "la " * 30), (22, items[0][1])]
+    texts = []
+    for i in range(120):
+        passage = items[i % len(items)][1].split()
+        for _ in range(i % 5):
+            at = rng.randrange(len(passage))
+            # words put in, left out or changed
+            passage[at : at + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(3))
+            passage = passage or ["la"]
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randrange(40)) + passage + rng.choices(vocabulary, k=rng.randrange(40))))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = collections.defaultdict(dict)
+    for r in decontamination.find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect():
+        found[r["doc_id"]][r["item_id"]] = max(r["similarity"], found[r["doc_id"]].get(r["item_id"], 0))
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(weighted_leaks(text, items), abs=1e-6)
+
+
 def test_every_copy_of_an_item_in_a_document_is_found(spark, corpus):
     item = " ".join(corpus[0][3][1].split()[:40])
     documents = spark.createDataFrame([(1, f"a {item} b c {item} d {item}")], "doc_id long, text string")
