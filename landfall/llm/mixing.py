@@ -57,9 +57,10 @@ def mix_documents(
     document is repeated ``copies`` times, 0 to ``epochs``. A source's repeated
     sizes miss its target by half a document at most. The same rows and
     seed give the same copies. Rows of size 0 get copies like any others;
-    repeated rows are separate documents. ``rows`` is read several times: pass
-    stored rows.
+    repeated rows are separate documents. Other columns are dropped. ``rows`` is
+    read several times: pass stored rows.
     """
+    rows = rows.select("doc_id", "source", "size")
     names = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     turns = F.array(*(F.lit(float(w)) for w in weights))
@@ -87,11 +88,12 @@ def mixed_documents_job(spark, tables_dir: str) -> DataFrame:
 def repeat_to_mix(documents: DataFrame) -> DataFrame:
     """Whole rows of ``documents``, each as many times as ``mix_documents`` says; some not at all.
 
-    Rows that are equal in doc_id, source and text get equal copies.
+    Rows that are equal in doc_id, source and text get equal copies. Other
+    columns stay as they are, whatever their names.
     """
     shared_dir(documents.sparkSession)
-    row = F.xxhash64("doc_id", "source", "text")
-    rows = documents.select("doc_id", "source", word_count("text").alias("size"), row.alias("_row")).checkpoint()
-    copies = mix_documents(rows).where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
-    repeated = documents.withColumn("_row", row).join(copies, "_row")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+    row_id = F.xxhash64("doc_id", "source", "text")
+    rows = documents.select(row_id.alias("doc_id"), "source", word_count("text").alias("size")).checkpoint()
+    copies = mix_documents(rows).where("copies > 0").groupBy(F.col("doc_id").alias("row_id")).agg(F.max("copies").alias("copies"))
+    repeated = documents.select(F.struct("*").alias("row"), row_id.alias("row_id")).join(copies, "row_id")
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -2,8 +2,10 @@
 
 Lines that start with ``>`` are quoted, and each further ``>`` is one level
 deeper. Paragraphs are normalised and hashed; a quoted paragraph's original is
-the earliest message of the mailbox that wrote it itself. A message answers
-the original of its shallowest quotes. Following the answers up gives each
+the earliest message of the mailbox that wrote it itself. Where nobody wrote it
+as a paragraph, its lines and sentences are looked up in the same way, so
+trimmed quotes find what they were cut from. A message answers the original of
+its shallowest quotes. Following the answers up gives each
 conversation, whose messages are returned without quotes, in reply order.
 
 Everything runs as DataFrame operations.
@@ -37,18 +39,35 @@ def unquoted(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.array_join(own, "\n"), r"\n(?:[ \t]*\n){2,}", "\n\n"), r"^\s+|\s+$", "")
 
 
+def _normal(text: Column) -> Column:
+    return F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+
+
 def _passages(messages: DataFrame) -> DataFrame:
-    """Every paragraph of every level, as a hash that ignores case, line breaks and spacing."""
+    """Every paragraph of every level, as a hash that ignores case, line breaks and spacing.
+
+    Its lines and sentences follow as passages that are not ``whole``, each
+    with the hash of the ``paragraph`` it belongs to.
+    """
     lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
     rows = messages.select("key", "mailbox", "sent", lines.alias("lines"))
     rows = rows.withColumn("level", F.explode(F.array_distinct(F.transform("lines", _level))))
     paragraphs = F.split(_at_level(F.col("lines"), F.col("level")), r"\n\s*\n")
-    normal = F.trim(F.lower(F.regexp_replace(F.col("paragraph"), r"\s+", " ")))
+    pieces = F.concat(F.split("_text", r"\n"), F.split(F.regexp_replace("_text", r"\s+", " "), r"(?<=[.!?]) "))
+    pieces = F.array_except(F.array_distinct(F.transform(pieces, _normal)), F.array(F.lit(""), "_normal"))
     return (
-        rows.select("key", "mailbox", "sent", "level", F.explode(paragraphs).alias("paragraph"))
-        .select("key", "sent", "level", "mailbox", normal.alias("paragraph"))
-        .where("paragraph <> ''")
-        .select("key", "sent", "level", F.xxhash64("mailbox", "paragraph").alias("passage"))
+        rows.select("key", "mailbox", "sent", "level", F.explode(paragraphs).alias("_text"))
+        .withColumn("_normal", _normal(F.col("_text")))
+        .where("_normal <> ''")
+        .withColumn("_passage", F.explode(F.concat(F.array("_normal"), pieces)))
+        .select(
+            "key",
+            "sent",
+            "level",
+            (F.col("_passage") == F.col("_normal")).alias("whole"),
+            F.xxhash64("mailbox", "_normal").alias("paragraph"),
+            F.xxhash64("mailbox", "_passage").alias("passage"),
+        )
         .distinct()
     )
 
@@ -60,7 +79,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     message_id, parent_id, sent, sender and text without quotes. Sorted by
     conversation_id, depth, sent and message_id, every message follows the one
     it answers. A message answers only earlier ones (by sent, NULL first, then
-    by a hash); quotes of nothing in the mailbox are ignored, and a message
+    by a hash); a quote of part of a paragraph counts where its level quotes no
+whole one. Quotes of nothing in the mailbox are ignored, and a message
     without known quotes opens a conversation. Rows of one message_id
     and mailbox count as one message, the smallest of them. Other columns are
     dropped. A NULL text is empty.
@@ -75,16 +95,19 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     single = messages.groupBy("mailbox", "message_id").agg(F.min(F.struct("sent", "sender", "text")).alias("_m"))
     single = stored(single.select(F.xxhash64("mailbox", "message_id").alias("key"), "mailbox", "message_id", "_m.*"), "messages")
     passages = stored(_passages(single), "passages")
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent", "key")).alias("original"))
+    me = F.struct("sent", "key")
+    originals = passages.where("level = 0").groupBy("passage").agg(F.min(F.when(F.col("whole"), me)).alias("wrote"), F.min(me).alias("held"))
+    quoted = passages.where("level > 0").join(originals, "passage").where(F.col("held") < me)
+    as_written = F.col("whole") & F.coalesce(F.col("wrote") < me, F.lit(False))
     quoted = (
-        passages.where("level > 0")
-        .join(originals, "passage")
-        .where(F.col("original") < F.struct("sent", "key"))
-        .groupBy("key", "level", "original")
-        .agg(F.count(F.lit(1)).alias("n"))
+        quoted.withColumn("exact", as_written)
+        .withColumn("original", F.when(F.col("exact"), F.col("wrote")).otherwise(F.col("held")))
+        .groupBy("key", "level", "exact", "original")
+        .agg(F.countDistinct("paragraph").alias("n_paragraphs"), F.count(F.lit(1)).alias("n"))
     )
-    # the shallowest level speaks first, then the message quoted most, then the latest
-    parents = quoted.groupBy("key").agg(F.max(F.struct(-F.col("level"), "n", "original")).alias("_best"))
+    # the shallowest level speaks first, then whole paragraphs, then the message quoted most, then the latest
+    rank = F.struct(-F.col("level"), "exact", "n_paragraphs", "n", "original")
+    parents = quoted.groupBy("key").agg(F.max(rank).alias("_best"))
     parents = parents.select("key", F.col("_best.original.key").alias("parent"))
 
     # each round doubles how far up a message has looked; those that have reached the top take no further part

@@ -38,42 +38,48 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFr
 
     ``group`` holds a 64-bit hash; rows of equal hash share a shard, NULL
     being a group too. Sizes must not be NULL. Repeated rows count each time. An existing
-    ``shard`` column is replaced. ``rows`` is read twice before its result is.
+    ``shard`` column is replaced; others stay, whatever their names. ``rows`` is read twice before its result is.
     """
-    rows = rows.drop("shard")
+    sized = rows.drop("shard").select(F.struct("*").alias("row"), F.coalesce(F.col(group), F.lit(0)).alias("group"), F.col(size).alias("size"))
+    return _scheduled(sized, shards).select("row.*", "shard")
+
+
+def _scheduled(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` (row, group, size) with their ``shard``."""
     parcels = shards * PARCELS
-    key = F.coalesce(F.col(group), F.lit(0))
-    groups = rows.groupBy(key.alias("_group")).agg(F.sum(size).alias("_size"))
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    alone = F.col("_size") * parcels > total
+    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    alone = F.col("size") * parcels > total
     items = (
-        groups.select(alone.alias("_alone"), F.when(alone, F.col("_group")).otherwise(F.pmod("_group", F.lit(parcels))).alias("_key"), "_size")
-        .groupBy("_alone", "_key")
-        .agg(F.sum("_size").alias("_size"))
+        groups.select(alone.alias("alone"), F.when(alone, F.col("group")).otherwise(F.pmod("group", F.lit(parcels))).alias("key"), "size")
+        .groupBy("alone", "key")
+        .agg(F.sum("size").alias("size"))
         .collect()
     )
-    placed = schedule([(r["_size"], r["_key"]) for r in items], shards)
+    placed = schedule([(r["size"], r["key"]) for r in items], shards)
     plan = rows.sparkSession.createDataFrame(
-        [(r["_alone"], r["_key"], s) for r, s in zip(items, placed, strict=True)], "_alone boolean, _key long, _shard int"
+        [(r["alone"], r["key"], s) for r, s in zip(items, placed, strict=True)], "alone boolean, key long, to long"
     )
     # at most 2 * parcels rows, whatever the input
-    own = F.broadcast(plan.where("_alone").select(F.col("_key").alias("_group"), F.col("_shard").alias("_own")))
-    shared = F.broadcast(plan.where("not _alone").select(F.col("_key").alias("_parcel"), "_shard"))
+    own = F.broadcast(plan.where("alone").select(F.col("key").alias("group"), F.col("to").alias("own")))
+    shared = F.broadcast(plan.where("not alone").select(F.col("key").alias("parcel"), F.col("to").alias("shared")))
     return (
-        rows.withColumn("_group", key)
-        .withColumn("_parcel", F.pmod("_group", F.lit(parcels)))
-        .join(own, "_group", "left")
-        .join(shared, "_parcel", "left")
-        .withColumn("shard", F.coalesce("_own", "_shard"))
-        .drop("_group", "_parcel", "_own", "_shard")
+        rows.withColumn("parcel", F.pmod("group", F.lit(parcels)))
+        .join(own, "group", "left")
+        .join(shared, "parcel", "left")
+        .select("row", F.coalesce("own", "shared").cast("int").alias("shard"))
     )
 
 
 def text_shards(documents: DataFrame, shards: int) -> DataFrame:
-    """``documents`` with a ``shard`` of near equal bytes; equal texts share one, a NULL text being empty."""
+    """``documents`` with a ``shard`` of near equal bytes; equal texts share one, a NULL text being empty.
+
+    An existing ``shard`` column is replaced; others stay, whatever their names.
+    """
     text = F.coalesce("text", F.lit(""))
-    sized = documents.withColumn("_text", F.xxhash64(text)).withColumn("_bytes", F.octet_length(text) + F.lit(ROW_BYTES).cast("long"))
-    return assign_shards(sized, "_text", "_bytes", shards).drop("_text", "_bytes")
+    size = F.octet_length(text) + F.lit(ROW_BYTES).cast("long")
+    sized = documents.drop("shard").select(F.struct("*").alias("row"), F.xxhash64(text).alias("group"), size.alias("size"))
+    return _scheduled(sized, shards).select("row.*", "shard")
 
 
 def sharded_documents_job(spark, tables_dir: str, shards: int = 40) -> DataFrame:

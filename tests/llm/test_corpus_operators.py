@@ -239,3 +239,33 @@ def test_one_text_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["_key"] for r in kept.collect()) == ["a", "b", "e", "g", "h", "h", "i"]
     assert similarity_join.one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_trimmed_quotes_find_their_paragraph(spark):
+    # invented mail, for this test only
+    mail = [
+        ("1", 1, "The build is slow.\nThe tests are slower. Can we cut\nthem in half?"),
+        ("2", 2, "Thanks."),
+        ("3", 3, "> The tests are slower. Can we cut\n\nYes."),
+        ("4", 4, "> Can we cut them in half?\n\nNo.\n\nThanks."),
+        ("5", 5, "> No.\n> Thanks.\n\nWhy not?"),
+        ("6", 6, "> > The build is slow.\n> Yes.\n\nIt is."),
+        ("7", 7, "> the build\n\nParts of sentences are not looked up."),
+    ]
+    mail = spark.createDataFrame(mail, "message_id string, sent int, text string")
+    linked = quotes.link_quotes(mail.selectExpr("'m' AS mailbox", "message_id", "sent", "'ann' AS sender", "text"))
+    parents = {r["message_id"]: r["parent_id"] for r in linked.collect()}
+    assert parents == {"1": None, "2": None, "3": "1", "4": "1", "5": "4", "6": "3", "7": None}
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["_row", "_copies", "row", "copies", "target", "_shard", "_own", "own", "group", "_leaking", "text_hash", "_text", "a.b"]
+    rows = [(i, f"some words of text {i}", "s", *range(len(names))) for i in range(20)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    item = spark.createDataFrame([(1, rows[3][1])], "item_id long, text string")
+    clean = decontamination.without_leaks(documents, item)
+    assert sorted(map(tuple, clean.collect())) == rows[:3] + rows[4:]
+    assert set(map(tuple, mixing.repeat_to_mix(documents).collect())) <= set(rows)
+    placed = sharding.text_shards(documents, 3)
+    assert placed.columns == [*documents.columns, "shard"]
+    assert sorted(tuple(r)[:-1] for r in placed.collect()) == rows
