@@ -246,7 +246,7 @@ def csv_export_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["snapshot", *contract.columns]
     rendered = responses.select(*[render_text(c).alias(c) for c in columns])
     path = f"{new_run_dir(spark, 'export')}/responses_csv"
-    export_csv(rendered, path, min_files=spark.sparkContext.defaultParallelism)
+    export_csv(rendered, path, min_files=spark.sparkContext.defaultParallelism, compression="gzip")
     return read_text_table(spark, path, columns)
 
 

@@ -2,7 +2,8 @@
 
 Fields holding commas, quotes or line breaks are quoted and inner quotes are
 doubled, so the reader gets every value back intact. The export keeps one
-part file per partition; a single file is written only on request.
+part file per partition, or several if compressed; a single file is written only
+on request.
 """
 
 from __future__ import annotations
@@ -16,20 +17,32 @@ from landfall.sources.records import cut_files
 from landfall.workspace import csv_piece_bytes, new_run_dir
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, min_files: int | None = None) -> None:
+#: Rows of a compressed file, which one task has to read from its start.
+COMPRESSED_ROWS = 100_000
+
+
+def export_csv(
+    df: DataFrame, path: str, single_file: bool = False, min_files: int | None = None, compression: str | None = None
+) -> None:
     """Write ``df`` as header CSV files in the export dialect; one file only with ``single_file``.
 
     Multi-line CSV is re-read one file per task, so with ``min_files`` a
     DataFrame of fewer partitions is first spread round-robin over that many;
     one that already has enough partitions is written as it is.
+    ``compression`` names a codec of Spark's CSV writer, such as gzip.
     """
     out = df
     if single_file:
         out = df.coalesce(1)
     elif min_files and df.rdd.getNumPartitions() < min_files:
         out = df.repartition(min_files)
+    writer = out.write
+    if compression:
+        writer = writer.option("compression", compression)
+        if not single_file:
+            writer = writer.option("maxRecordsPerFile", COMPRESSED_ROWS)
     (
-        out.write.option("header", True)
+        writer.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

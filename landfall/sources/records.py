@@ -189,12 +189,16 @@ def _scan_block(path: str, block: int, size: int, length: int) -> dict:
     return row | {"closes": scanners["outside"].closes, "toggles": scanners["outside"].toggles}
 
 
+#: Names of files that Spark decompresses while it reads them.
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+
+
 def cut_files(spark: SparkSession, paths: list[str] | str, folder: str, size: int) -> list[str]:
     """Paths to read instead of CSV files at ``paths``: those over ``size`` bytes are cut into pieces below ``folder``.
 
     Every block of a file is read by a task of its own, twice: to find the
     record ends, and to copy the records that start in it. Files that only
-    Spark can open stay whole.
+    Spark can open stay whole, and so do compressed ones.
     """
     from pyspark import cloudpickle
 
@@ -203,12 +207,13 @@ def cut_files(spark: SparkSession, paths: list[str] | str, folder: str, size: in
     for module in (sys.modules[__name__], files):
         cloudpickle.register_pickle_by_value(module)
     listed = spark.read.format("binaryFile").load(paths).select("path", "length")
-    large = listed.where(F.col("length") > size)
+    large = listed.where((F.col("length") > size) & ~F.lower("path").rlike(COMPRESSED))
     first = large.select("path").first()
     if first is None or not opens(first["path"]):
         return [paths] if isinstance(paths, str) else list(paths)
     blocks = large.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(length - 1) div {size}"))))
-    return _cut(spark, blocks, folder, size) + [r["path"] for r in listed.where(F.col("length") <= size).select("path").collect()]
+    whole = listed.join(large.select("path"), "path", "left_anti")
+    return _cut(spark, blocks, folder, size) + [r["path"] for r in whole.select("path").collect()]
 
 
 def _cut(spark: SparkSession, blocks: DataFrame, folder: str, size: int) -> list[str]:
