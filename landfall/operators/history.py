@@ -1,19 +1,32 @@
 """Comparing consecutive snapshots.
 
 Snapshot names carry a yyyyMMddHHmmss stamp, so name order is time order.
-Which snapshots hold a row is kept as bits of a few long columns, so that a
-comparison shuffles each wide row once: grouping on all compared columns treats
-NULLs as equal, and the OR of the bits is a fixed-width aggregate that every task
-applies to its own rows first.
+Rows are compared by fingerprints of 128 bits, so that a comparison shuffles a
+few numbers for each wide row. Which snapshots hold a row is kept as bits of a few
+long columns: the OR of the bits is a fixed-width aggregate that every task applies
+to its own rows first.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.keyfilter import LARGE, may_have_key_of
+from landfall.workspace import shared_dir
+
+#: Columns that ``fingerprint`` makes.
+FINGERPRINT = ["_hash0", "_hash1"]
+
+
+def fingerprint(columns: list[str]) -> list[Column]:
+    """Two longs that are equal for rows with equal ``columns``, NULLs being equal, and differ for others."""
+    # a hash skips NULLs, so it also takes where they are
+    values = [*columns, *[F.isnull(c) for c in columns]]
+    return [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(FINGERPRINT)]
+
 
 def snapshot_pairs(df: DataFrame, column: str = "snapshot") -> DataFrame:
     """(snapshot, previous) for every snapshot after the first.
@@ -45,7 +58,7 @@ def mask_columns(names: list[str]) -> list[str]:
 def presence_masks(df: DataFrame, names: list[str], by: list[str]) -> DataFrame:
     """(*by, m0, m1, ..., first): bit i of the mask is set when the group occurs in ``names[i]``.
 
-    ``first`` is the least such i. Any number of snapshots fits: each WORD_BITS
+    ``first`` and ``last`` are the least and greatest such i. Any number of snapshots fits: each WORD_BITS
     of them add a column.
     """
     index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, snapshot string")
@@ -54,7 +67,7 @@ def presence_masks(df: DataFrame, names: list[str], by: list[str]) -> DataFrame:
         F.bit_or(F.expr(f"CASE WHEN i div {WORD_BITS} = {w} THEN {bit} ELSE 0L END")).alias(m)
         for w, m in enumerate(mask_columns(names))
     ]
-    return df.join(F.broadcast(index), "snapshot").groupBy(*by).agg(*words, F.min("i").alias("first"))
+    return df.join(F.broadcast(index), "snapshot").groupBy(*by).agg(*words, F.min("i").alias("first"), F.max("i").alias("last"))
 
 
 def with_bits(condition: str, mask: str = "m") -> str:
@@ -102,7 +115,8 @@ def state_changes(df: DataFrame, key: str, compared: list[str], first_change: st
         compared_bits = sum(1 << b for b in range(WORD_BITS) if 1 <= w * WORD_BITS + b < len(names))
         carry = f"(shiftright(m{w - 1}, {WORD_BITS - 1}) & 1)" if w else "0L"
         moved.append(F.expr(f"({m} ^ (shiftleft({m}, 1) | {carry})) & {compared_bits}L"))
-    per_key = presence_masks(df, names, [key, *compared]).groupBy(key).agg(
+    tuples = df.select("snapshot", key, *fingerprint(compared))
+    per_key = presence_masks(tuples, names, [key, *FINGERPRINT]).groupBy(key).agg(
         *[F.bit_or(m).alias(m) for m in words], *[F.bit_or(c).alias(f"c{w}") for w, c in enumerate(moved)]
     )
     masks = per_key.select(key, F.array(*words).alias("m"), F.array(*[f"c{w}" for w in range(len(words))]).alias("c"))
