@@ -56,7 +56,7 @@ def mask_columns(names: list[str]) -> list[str]:
 
 
 def presence_masks(df: DataFrame, names: list[str], by: list[str]) -> DataFrame:
-    """(*by, m0, m1, ..., first): bit i of the mask is set when the group occurs in ``names[i]``.
+    """(*by, m0, m1, ..., first, last): bit i of the mask is set when the group occurs in ``names[i]``.
 
     ``first`` and ``last`` are the least and greatest such i. Any number of snapshots fits: each WORD_BITS
     of them add a column.
@@ -132,12 +132,28 @@ def validity_periods(df: DataFrame, columns: list[str]) -> DataFrame:
 
     ``valid_to`` is the first snapshot after the run, NULL for a run that
     reaches the newest one. A row that disappears and returns has several runs.
+
+    The columns are taken from the last snapshot that holds the row. For most
+    rows that is the newest, so most older rows are left out while they are
+    scanned, by the first column: it is best the one that names what a row is about.
     """
     names = snapshot_index(df)
-    masks = presence_masks(df, names, columns).select(*columns, F.array(*mask_columns(names)).alias("m"))
+    newest = F.lit(names[-1] if names else None)
+    name = F.array(*map(F.lit, names)).cast("array<string>")
+    key = ["snapshot", *FINGERPRINT]
+    about = F.col(columns[0]).alias("_about")
+    held = presence_masks(df.select("snapshot", about, *fingerprint(columns)), names, ["_about", *FINGERPRINT]).select(
+        F.get(name, F.col("last")).alias("snapshot"), "_about", *FINGERPRINT, F.array(*mask_columns(names)).alias("m")
+    )
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder
+    held = held.checkpoint()
+    ended = held.where(F.col("snapshot") != newest).select("snapshot", F.col("_about").alias(columns[0]))
+    needed = (F.col("snapshot") == newest) | may_have_key_of(ended, ["snapshot", columns[0]], LARGE)
+    texts = df.where(needed).select("snapshot", *columns, *fingerprint(columns))
+    # dealt before they are compared: a task that scans many wide rows need not hold them
+    masks = texts.repartition(*key).distinct().join(held, key).select(*columns, "m")
     every = f"sequence(0, {len(names)})"
     starts = F.expr(with_bits(f"filter({every}, i -> bit(i) AND (i = 0 OR NOT bit(i - 1)))")).alias("a")
     ends = F.expr(with_bits(f"filter({every}, i -> i > 0 AND bit(i - 1) AND NOT bit(i))")).alias("b")
     runs = masks.select(*columns, F.explode(F.arrays_zip(starts, ends)).alias("run"))
-    name = F.array(*map(F.lit, names)).cast("array<string>")
     return runs.select(F.get(name, F.col("run.a")).alias("valid_from"), F.get(name, F.col("run.b")).alias("valid_to"), *columns)
