@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import answer_items, render_text
 from landfall.operators.cohort import cohort
+from landfall.operators.history import FINGERPRINT, fingerprint
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.plans.staged import render_sql
 from landfall.sinks.tables import ParquetTable
@@ -79,18 +80,22 @@ def verify_response_load(responses: DataFrame, store: DataFrame) -> DataFrame:
     once, repeats included, so per respondent both sides must be the same
     multiset of rendered answers. ``problem`` says how they differ: 'missing'
     (nothing stored), 'unexpected' (nothing to store), 'different' rows, or the
-    same rows in other numbers of 'copies'.
+    same rows in other numbers of 'copies'. Answers are compared by fingerprints,
+    so that no task has to hold them.
     """
+    key = ["snapshot", "ResponseId", *FINGERPRINT]
     both = F.broadcast(responses.select("snapshot").distinct().join(store.select("snapshot").distinct(), "snapshot"))
-    expected = cohort(responses).select(
-        "snapshot", "ResponseId", *[render_text(c).alias(c) for c in RESPONSE_TABLE_COLUMNS],
-        F.lit(1).alias("expected"), F.lit(0).alias("stored"),
+    rendered = cohort(responses).select(
+        "snapshot", "ResponseId", *[render_text(c).alias(c) for c in RESPONSE_TABLE_COLUMNS]
+    )
+    expected = rendered.select(
+        "snapshot", "ResponseId", *fingerprint(RESPONSE_TABLE_COLUMNS), F.lit(1).alias("expected"), F.lit(0).alias("stored")
     )
     stored = store.where(F.col("ResponseId").isNotNull()).select(
-        "snapshot", "ResponseId", *RESPONSE_TABLE_COLUMNS, F.lit(0).alias("expected"), F.lit(1).alias("stored")
+        "snapshot", "ResponseId", *fingerprint(RESPONSE_TABLE_COLUMNS), F.lit(0).alias("expected"), F.lit(1).alias("stored")
     )
     rows = expected.unionByName(stored).join(both, "snapshot", "left_semi")
-    versions = rows.groupBy("snapshot", "ResponseId", *RESPONSE_TABLE_COLUMNS).agg(
+    versions = rows.groupBy(*key).agg(
         F.sum("expected").alias("expected"), F.sum("stored").alias("stored")
     )
     found = versions.groupBy("snapshot", "ResponseId").agg(
