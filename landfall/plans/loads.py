@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import render_text
 from landfall.operators.cohort import cohort, exclude_values, newest_snapshot, second_newest_snapshot
 from landfall.operators.conflicts import skip_conflicts
+from landfall.operators.keyfilter import LARGE, may_have_key_of
 from landfall.operators.limits import TableContract, checked_render, enforce_lengths, is_too_long
 from landfall.operators.serial import with_serial_ids
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
@@ -317,8 +318,10 @@ def history_backfill(responses: DataFrame, table: ParquetTable, contract: TableC
     rows = cohort(responses).where(F.col("ResponseId").isNotNull())
     first = rows.groupBy("ResponseId").agg(F.min("snapshot").alias("snapshot"))
     taken = table.read().select("ResponseId").where(F.col("ResponseId").isNotNull()).distinct()
-    firsts = rows.join(first, ["ResponseId", "snapshot"], "left_semi").join(taken, "ResponseId", "left_anti")
-    chosen = firsts.groupBy("ResponseId", "snapshot").agg(F.max(F.struct(*cols)).alias("v"))
+    new, key = first.join(taken, "ResponseId", "left_anti"), ["ResponseId", "snapshot"]
+    # most rows repeat a respondent of an earlier step: these are left out while they are scanned
+    firsts = rows.select(*key, *cols).where(may_have_key_of(new, key, LARGE)).join(new, key, "left_semi")
+    chosen = firsts.groupBy(*key).agg(F.max(F.struct(*cols)).alias("v"))
     plan = chosen.select("ResponseId", "snapshot", *[F.col(f"v.{c}").alias(c) for c in cols])
     shared_dir(plan.sparkSession)
     plan = plan.checkpoint(eager=True)
