@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.cohort import in_cohort
-from landfall.operators.repeats import rows_with_repeated_key, split_by_repeated_key
 from landfall.operators.history import (
+    FINGERPRINT,
+    fingerprint,
     per_snapshot_bits,
     presence_masks,
     snapshot_index,
@@ -15,6 +16,8 @@ from landfall.operators.history import (
     state_changes,
     validity_periods,
 )
+from landfall.operators.keyfilter import LARGE, may_have_key_of
+from landfall.operators.repeats import rows_with_repeated_key
 from landfall.plans.analytics import COHORT_PREDICATE_SQL
 from landfall.survey import ANSWER_COLUMNS
 from landfall.workspace import read_table
@@ -53,14 +56,19 @@ def question_catalog_diff(questions: DataFrame, newest_only: bool = False) -> Da
 def latest_response_versions(responses: DataFrame) -> DataFrame:
     """Distinct rows of each respondent's newest snapshot, withdrawn respondents included.
 
-    Exact repeats collapse before the join; the join on (ResponseId, snapshot)
-    is a semi join against one row per respondent, and adaptive execution
-    splits a respondent with an outsized share of rows.
+    All rows of the newest export are kept as they are. Older ones matter only
+    for respondents who have withdrawn since, so the others are left out while
+    they are scanned, and few wide rows are shuffled.
     """
-    cols = ["ResponseId", "snapshot", *ANSWER_COLUMNS]
-    rows = responses.select(*cols).distinct()
+    key = ["ResponseId", "snapshot"]
+    rows = responses.select(*key, *ANSWER_COLUMNS).where(F.col("ResponseId").isNotNull())
+    newest = responses.select(F.max("snapshot")).scalar()
     latest = responses.groupBy("ResponseId").agg(F.max("snapshot").alias("snapshot"))
-    return rows.join(latest, ["ResponseId", "snapshot"], "left_semi").select(*cols)
+    withdrawn = latest.where(F.col("snapshot") < newest)
+    older = rows.where((F.col("snapshot") < newest) & may_have_key_of(withdrawn, key, LARGE))
+    kept = rows.where(F.col("snapshot") == newest).unionByName(older.join(withdrawn, key, "left_semi"))
+    # dealt before repeats collapse: a task that scans many wide rows need not hold them
+    return kept.repartition(*kept.columns).distinct()
 
 
 def duplicate_export_rows(responses: DataFrame) -> DataFrame:
