@@ -143,31 +143,42 @@ def answer_edit_rates(responses: DataFrame, columns: list[str] = ANSWER_COLUMNS)
 
     A respondent is compared when it has exactly one distinct row in both the
     snapshot and the one before; an answer changed when the two values differ
-    (NULLs equal). Both sides hold one row per (snapshot, ResponseId), so the
-    join cannot gather a hot key; a hot key's many rows are grouped only
-    among the few repeated keys, with map-side partial aggregation.
+    (NULLs equal). Fingerprints of the rows tell which respondents edited
+    anything, and single answers are compared for these alone. At most one
+    fingerprint per snapshot is left of a respondent before its snapshots meet.
     """
-    # A key with one row is single; a repeated key is single when its
-    # smallest and greatest rows agree. Only repeated keys group wide rows.
-    rows = responses.select("snapshot", "ResponseId", F.struct(*columns).alias("a"))
-    once, repeated = split_by_repeated_key(rows, ["snapshot", "ResponseId"])
-    same = (
-        repeated.groupBy("snapshot", "ResponseId")
-        .agg(F.min("a").alias("a"), F.max("a").alias("z"))
-        .where(F.col("a") == F.col("z"))
-        .select("snapshot", "ResponseId", "a")
+    rows = responses.where(F.col("ResponseId").isNotNull()).select("snapshot", "ResponseId", *fingerprint(columns))
+    ends = rows.groupBy("ResponseId", "snapshot").agg(
+        *[F.min(h).alias(h) for h in FINGERPRINT], *[F.max(h).alias(f"{h}_max") for h in FINGERPRINT]
     )
-    single = once.unionByName(same)
-    pairs = snapshot_pairs(responses)
-    before = (
-        single.withColumnRenamed("snapshot", "previous")
-        .join(F.broadcast(pairs), "previous")
-        .select("snapshot", "ResponseId", F.col("a").alias("b"))
+    single = ends.where(" AND ".join(f"{h} = {h}_max" for h in FINGERPRINT)).select("ResponseId", "snapshot", *FINGERPRINT)
+    line = Window.partitionBy("ResponseId").orderBy("snapshot")
+    edited = F.expr(" OR ".join(f"{h} <> {h}_before" for h in FINGERPRINT))
+    both = (
+        single.select(
+            "*", F.lag("snapshot").over(line).alias("seen"), *[F.lag(h).over(line).alias(f"{h}_before") for h in FINGERPRINT]
+        )
+        .join(F.broadcast(snapshot_pairs(responses)), "snapshot")
+        .where(F.col("seen") == F.col("previous"))
+        .select("ResponseId", "snapshot", "previous", edited.alias("edited"))
     )
-    both = single.join(before, ["snapshot", "ResponseId"])
-    counts = both.groupBy("snapshot").agg(
-        F.count(F.lit(1)).alias("compared"),
-        *[F.count_if(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).alias(f"c{i}") for i, c in enumerate(columns)],
+    compared = both.groupBy("snapshot").agg(F.count(F.lit(1)).alias("compared"))
+    # Both rows of each edit, told apart by the snapshot that holds them.
+    sides = both.where("edited").select("ResponseId", "snapshot", F.explode(F.array("snapshot", "previous")).alias("held"))
+    answers = [f"c{i}" for i in range(len(columns))]
+    held = responses.select(
+        "ResponseId", F.col("snapshot").alias("held"),
+        *[F.xxhash64(c, F.isnull(c)).alias(name) for c, name in zip(columns, answers, strict=True)],
+    ).where(may_have_key_of(sides, ["ResponseId", "held"], LARGE))
+    edits = (
+        held.join(sides, ["ResponseId", "held"])
+        .groupBy("ResponseId", "snapshot")
+        .agg(*[(F.min(c) != F.max(c)).alias(c) for c in answers])
+        .groupBy("snapshot")
+        .agg(*[F.count_if(c).alias(c) for c in answers])
+    )
+    counts = compared.join(edits, "snapshot", "left").select(
+        "snapshot", "compared", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in answers]
     )
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("changed")) for i, c in enumerate(columns)])
     out = counts.select("snapshot", "compared", F.explode(entries).alias("e"))
