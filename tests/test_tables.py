@@ -118,3 +118,20 @@ def test_failed_write_publishes_nothing(spark):
         table.append(questions(spark, "b").withColumn("question", F.raise_error(F.lit("made-up failure")).cast("string")))
     table.append(questions(spark, "c"))
     assert names(table.read()) == ["a", "c"]
+
+
+def test_each_version_is_read_once_for_its_greatest_id_and_snapshots(spark, monkeypatch):
+    stored = spark.createDataFrame([(7, "s0"), (8, None)], "response_id long, snapshot string")
+    path = new_run_dir(spark, "stored")
+    stored.write.parquet(path)
+    table = response_table(spark, new_run_dir(spark, "once"), TableContract.responses())
+    table.start_from(path)
+    read, versions = table._read, []
+    monkeypatch.setattr(table, "_read", lambda numbers: versions.extend(numbers) or read(numbers))
+    for n in range(3):
+        assert table.max_value("response_id") == 8 + n
+        table.append(spark.createDataFrame([(9 + n, f"a b:{n}.zip")], "response_id long, snapshot string"))
+    assert versions == [1, 2, 3]
+    assert [table.has_partition(s) for s in ("s0", "a b:0.zip", "a b:2.zip", "a b:3.zip")] == [True, True, True, False]
+    table.overwrite(stored.where("response_id = 7"))
+    assert table.max_value("response_id") == 7 and not table.has_partition("a b:0.zip")
