@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,20 +221,18 @@ def fit_forest(
 
 def _labelled_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Whether it is ``good``, and the forest features, of every labelled document that passes the base rules."""
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).select("doc_id", "quality")
 
     def make(batch: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         counts, features = rule_statistics(texts)
         use = ~base_failed(counts)
-        return pa.RecordBatch.from_pydict(
-            {
-                "good": pc.equal(batch.column("quality").filter(pa.array(use)), 1),
-                "features": pa.array(list(features[use]), pa.list_(pa.float64())),
-            }
-        )
-
-    labelled = documents.select("doc_id", "text").join(known, "doc_id")
-    return map_texts(labelled, "text", make, "good boolean, features array<double>")
+        ids = batch.column("doc_id").filter(pa.array(use))
+        return pa.RecordBatch.from_arrays([ids, pa.array(list(features[use]), pa.list_(pa.float64()))], names=["doc_id", "features"])
+
+    # texts stay where they are: the join moves their statistics only
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+    schema = T.StructType([documents.schema["doc_id"], T.StructField("features", T.ArrayType(T.DoubleType()))])
+    rows = map_texts(documents.select("doc_id", "text"), "text", make, schema)
+    return rows.join(known, "doc_id").select((F.col("quality") == 1).alias("good"), "features")
 
 
 def _tally(rows: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
