@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.limits import TableContract
 from landfall.plans.loads import append_responses, fresh_targets, overlapping_loads_job, replace_under_readers_job, response_table
+from landfall.sinks import tables as sink
 from landfall.sinks.tables import ParquetTable, question_table_schema, response_table_schema
 from landfall.workspace import new_run_dir
 
@@ -120,6 +121,15 @@ def test_failed_write_publishes_nothing(spark):
     assert names(table.read()) == ["a", "c"]
 
 
+def test_a_folder_made_while_it_is_listed_counts_as_empty(spark, monkeypatch):
+    class Racing:
+        def get_file_info(self, selector):
+            raise FileNotFoundError(selector.base_dir)
+
+    monkeypatch.setattr(sink, "filesystem", lambda uri: (Racing(), uri))
+    assert ParquetTable(spark, "/made-up", question_table_schema()).versions() == []
+
+
 def test_each_version_is_read_once_for_its_greatest_id_and_snapshots(spark, monkeypatch):
     stored = spark.createDataFrame([(7, "s0"), (8, None)], "response_id long, snapshot string")
     path = new_run_dir(spark, "stored")
