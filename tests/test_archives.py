@@ -204,6 +204,16 @@ def test_newest_archive_must_be_usable(spark):
         L.extract_newest(spark, archives)
 
 
+def test_an_archive_read_alone_is_parsed_by_several_tasks(spark):
+    rows = [answer_row(i, DevType=f"{i} " * 300) for i in range(3000)]
+    data = zip_bytes({QUESTION_MEMBER: QUESTIONS, RESPONSE_MEMBER: response_csv(rows)})
+    archives = spark.createDataFrame(landing_rows({"data_20240101000000.zip": (data, T0)}), LANDING_SCHEMA)
+    _, extracted = L.extract_newest(spark, archives)
+    records = extracted.records(RESPONSE_MEMBER)
+    assert records.rdd.getNumPartitions() > 1
+    assert records.count() == 3000
+
+
 def test_cut_members_scan_like_whole_ones(spark, extracted):
     archives, whole = extracted
     cut = L.ExtractedArchives(spark, archives, chunk_bytes=40)

@@ -27,6 +27,18 @@ def files_below(folder):
     return sorted(f"{d}/{f}" for d, _, found in os.walk(folder.removeprefix("file:")) for f in found if f.endswith(".parquet"))
 
 
+def test_a_failed_check_before_publishing_leaves_the_table_as_it_was(spark):
+    table = fresh_targets(spark).questions
+    table.overwrite(questions(spark, "old"))
+
+    def fail():
+        raise ValueError("made-up failure")
+
+    with pytest.raises(ValueError, match="made-up failure"):
+        table.overwrite(questions(spark, "new"), before_publishing=fail)
+    assert names(table.read()) == ["old"]
+
+
 def test_existing_files_are_a_base_and_stay_as_they_are(spark, tmp_path):
     response = response_table_schema().fieldNames()
     base = spark.range(1, 4).select(*[(F.col("id") if c == "response_id" else F.lit("s0" if c == "snapshot" else None).cast("string")).alias(c) for c in response])
