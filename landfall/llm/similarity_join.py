@@ -221,6 +221,16 @@ def _strangers(placed: DataFrame) -> DataFrame:
     return before.where("_before <> component").select("part_id", "neighbour").distinct()
 
 
+def _folded(placed: DataFrame) -> DataFrame:
+    """``placed`` (key, part_id, component) with one key for all those at which the same parts stand.
+
+    The new key is a hash of these parts. Should two sets of parts have the same
+    one, their parts meet as well, so no pair is lost.
+    """
+    members = F.bit_xor(F.xxhash64("part_id")).over(Window.partitionBy("key"))
+    return placed.select(members.alias("key"), "part_id", "component").distinct()
+
+
 def _may_be_similar(percent: int):
     """Whether the sizes and lanes of two parts, of which one has prefixed columns, allow for similar sets."""
     differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in _LANE_NAMES), F.lit(0))
@@ -289,18 +299,22 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
         ends = {"_least": F.min("component").over(at_key), "_most": F.max("component").over(at_key)}
         return placed.withColumns(ends).where("_least < _most").select("key", "part_id", "component")
 
+    def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+        """The components that more ``links`` leave. Each known one takes part with one link per member."""
+        known = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return connected_components(known.unionByName(links))
+
     links = similar(index.where("neighbour <> part_id").select("part_id", "neighbour").distinct(), "neighbours")
-    apart = grouped(connected_components(links))
-    links = links.unionByName(similar(_strangers(apart), "strangers"))
     components = connected_components(links)
+    components = joined(components, similar(_strangers(grouped(components)), "strangers"))
 
-    apart = grouped(components)
+    apart = stored(_folded(grouped(components)), "apart")
     left = apart.join(facts, "part_id")
     right = left.withColumnsRenamed({c: f"_{c}" for c in left.columns})
     across = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
     rest = verified(_pairs(left.join(right, across & _may_be_similar(percent))), "rest")
     if not rest.isEmpty():
-        components = connected_components(links.unionByName(rest))
+        components = joined(components, rest)
 
     placed = sets.withColumnRenamed("set_id", "node").join(components, "node", "left")
     placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
