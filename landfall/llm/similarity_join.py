@@ -42,6 +42,8 @@ _CHUNK = 1 << 14
 #: From this percentage on, so few shingles differ that similar sets share a pair of neighbours.
 PAIRS_FROM = 75
 FREQUENT = 2.0
+#: So many keys of a part tell whether it has met another one before; most pairs then meet once, not at each key.
+_FIRST_KEYS = 4
 _LANES = 8
 _LANE_NAMES = [f"lane{i}" for i in range(_LANES)]
 
@@ -231,6 +233,16 @@ def _folded(placed: DataFrame) -> DataFrame:
     return placed.select(members.alias("key"), "part_id", "component").distinct()
 
 
+def _first_keys(placed: DataFrame) -> DataFrame:
+    """The few smallest keys of each part: part_id, first_keys."""
+    return placed.groupBy("part_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _FIRST_KEYS).alias("first_keys"))
+
+
+def _not_met_before():
+    """False where two parts, of which one has prefixed columns, surely share a smaller key than this one."""
+    return F.coalesce(F.array_min(F.array_intersect("first_keys", "_first_keys")), F.col("key")) >= F.col("key")
+
+
 def _may_be_similar(percent: int):
     """Whether the sizes and lanes of two parts, of which one has prefixed columns, allow for similar sets."""
     differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in _LANE_NAMES), F.lit(0))
@@ -309,10 +321,10 @@ def similar_groups(documents: DataFrame, length: int = SHINGLE, percent: int = P
     components = joined(components, similar(_strangers(grouped(components)), "strangers"))
 
     apart = stored(_folded(grouped(components)), "apart")
-    left = apart.join(facts, "part_id")
+    left = apart.join(facts.join(_first_keys(apart), "part_id"), "part_id")
     right = left.withColumnsRenamed({c: f"_{c}" for c in left.columns})
     across = (F.col("key") == F.col("_key")) & (F.col("component") < F.col("_component"))
-    rest = verified(_pairs(left.join(right, across & _may_be_similar(percent))), "rest")
+    rest = verified(_pairs(left.join(right, across & _may_be_similar(percent) & _not_met_before())), "rest")
     if not rest.isEmpty():
         components = joined(components, rest)
 

@@ -76,6 +76,19 @@ def test_low_thresholds_keep_a_shared_key(percent):
         assert len(common) == size or len(np.intersect1d(*keys))
 
 
+def test_parts_that_share_many_keys_meet_once(spark):
+    # parts 1 and 2 share all keys, part 3 has the even ones only
+    rows = [(key, part, part) for key in range(40) for part in (1, 2, 3) if part < 3 or key % 2 == 0]
+    placed = spark.createDataFrame(rows, "key long, part_id long, component long")
+    folded = similarity_join._folded(placed)
+    assert folded.count() == 5
+    for table in (placed, folded):
+        left = table.join(similarity_join._first_keys(table), "part_id")
+        right = left.toDF(*[f"_{c}" for c in left.columns])
+        met = left.join(right, (left["key"] == right["_key"]) & (left["component"] < right["_component"]) & similarity_join._not_met_before())
+        assert sorted((r["part_id"], r["_part_id"]) for r in met.collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
